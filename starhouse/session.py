@@ -1,30 +1,42 @@
 """Where jobs keep intermediate and published data.
 
 Everything a job writes lives under the shared folder the cluster names in
-``spark.checkpoint.dir``, so it survives the loss of any executor. Nothing is
-written to a machine-local temporary folder.
+``spark.checkpoint.dir``, so it survives the loss of any executor. A session
+in local mode that names no folder gets a fresh one on the local disk, which
+is shared by all of its executor threads; a cluster session must name one.
 """
 
 from __future__ import annotations
 
+import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+_LOCK = threading.Lock()
+
+
+def _checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        folder = spark.sparkContext.getCheckpointDir()
+    except Exception:  # Spark Connect sessions have no SparkContext
+        folder = None
+    return folder or spark.conf.get("spark.checkpoint.dir", None)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises if the session names none."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        try:
-            folder = spark.sparkContext.getCheckpointDir()
-        except Exception:  # Spark Connect sessions have no SparkContext
-            folder = None
-    if not folder:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder every executor can reach "
-            "(HDFS, object storage or a shared mount) before running warehouse jobs"
-        )
+    """The session's checkpoint folder (see the module docstring)."""
+    with _LOCK:
+        folder = _checkpoint_dir(spark)
+        if not folder:
+            if not spark.sparkContext.master.startswith("local"):
+                raise RuntimeError(
+                    "set spark.checkpoint.dir to a folder every executor can reach "
+                    "(HDFS, object storage or a shared mount) before running warehouse jobs"
+                )
+            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starhouse-"))
+            folder = _checkpoint_dir(spark)
     return folder.rstrip("/")
 
 

@@ -30,6 +30,7 @@ class Warehouse:
     databases: dict[str, str] = field(
         default_factory=lambda: {layer: layer for layer in LAYERS}
     )
+    _published: dict[tuple[str, str], str] = field(default_factory=dict, repr=False)
 
     def qualified(self, layer: str, name: str) -> str:
         return f"{self.databases[layer]}.{name}"
@@ -57,6 +58,7 @@ class Warehouse:
         df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         rows = int(observation.get["rows"])
         self.publish(layer, name, path, comment)
+        self._published[(layer, name)] = path
         return rows
 
     def publish(self, layer: str, name: str, path: str, comment: str | None = None) -> None:
@@ -79,8 +81,15 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'{clause}")
 
     def table(self, layer: str, name: str) -> DataFrame:
+        """The table as this warehouse last wrote it, else as the catalog publishes it."""
+        path = self._published.get((layer, name))
+        if path is not None:
+            return self.spark.read.parquet(path)
         return self.spark.table(self.qualified(layer, name))
 
+    def has_table(self, layer: str, name: str) -> bool:
+        return (layer, name) in self._published or self.spark.catalog.tableExists(self.qualified(layer, name))
+
     def row_count(self, layer: str, name: str) -> int:
         return self.table(layer, name).count()
 
