@@ -105,13 +105,14 @@ def load_silver(
     warehouse: Warehouse, as_of: date = DEFAULT_AS_OF, loaded_at: datetime = DEFAULT_LOADED_AT
 ) -> list[AuditRow]:
     """Rebuild the six silver tables from bronze with the cleansing rules."""
-    def steps():
-        for name in SILVER_LOAD_ORDER:
-            def build(name=name):
-                return SilverTables.from_raw(bronze_tables(warehouse), as_of, loaded_at).by_table()[name]
-            yield name, build
+    tables: dict[str, DataFrame] = {}
 
-    return load_tables(warehouse, "silver", steps())
+    def build(name: str) -> DataFrame:
+        if not tables:
+            tables.update(SilverTables.from_raw(bronze_tables(warehouse), as_of, loaded_at).by_table())
+        return tables[name]
+
+    return load_tables(warehouse, "silver", [(name, lambda name=name: build(name)) for name in SILVER_LOAD_ORDER])
 
 
 def build_gold(warehouse: Warehouse, as_of: date = DEFAULT_AS_OF) -> list[AuditRow]:
