@@ -22,16 +22,38 @@ from starhouse.plans.analytics import dated, spending_segment
 from starhouse.schemas import column_names
 
 
-def _per_key(fact: DataFrame, key: str, other_key: str, distinct_name: str, *extra: Column) -> DataFrame:
-    return dated(fact).groupBy(key).agg(
-        F.count_distinct("order_number").alias("total_orders"),
-        F.sum("sales_amount").alias("total_sales"),
-        F.sum("quantity").alias("total_quantity"),
-        F.count_distinct(other_key).alias(distinct_name),
-        F.min("order_date").alias("_first_order"),
-        F.max("order_date").alias("_last_order"),
-        *extra,
+def _per_key(
+    fact: DataFrame, key: str, other_key: str, distinct_name: str, selling_price: bool = False
+) -> DataFrame:
+    """Per ``key`` of the dated lines: distinct orders, sums, first and last order, distinct ``other_key``.
+
+    Lines are first reduced to one row per (key, order), then to one row per
+    key; distinct ``other_key`` values come from distinct (key, other_key)
+    pairs. Both paths shuffle partially aggregated rows spread over orders or
+    pairs, so a key holding a large share of the lines is split across tasks.
+    With ``selling_price`` the mean of sales / quantity over the lines is added.
+    """
+    lines = dated(fact)
+    unit_price = F.try_divide(F.col("sales_amount"), F.col("quantity"))
+    per_order = lines.groupBy(key, "order_number").agg(
+        F.sum("sales_amount").alias("_sales"),
+        F.sum("quantity").alias("_quantity"),
+        F.min("order_date").alias("_first"),
+        F.max("order_date").alias("_last"),
+        *([F.sum(unit_price).alias("_price_sum"), F.count(unit_price).alias("_price_n")] if selling_price else []),
+    )
+    totals = per_order.groupBy(key).agg(
+        F.count("order_number").alias("total_orders"),
+        F.sum("_sales").alias("total_sales"),
+        F.sum("_quantity").alias("total_quantity"),
+        F.min("_first").alias("_first_order"),
+        F.max("_last").alias("_last_order"),
+        *([(F.sum("_price_sum") / F.sum("_price_n")).alias("avg_selling_price")] if selling_price else []),
     )
+    others = (
+        lines.select(key, other_key).distinct().groupBy(key).agg(F.count(other_key).alias(distinct_name))
+    )
+    return totals.join(others, totals[key].eqNullSafe(others[key]), "left").drop(others[key])
 
 
 def age_group(age: Column) -> Column:
@@ -99,8 +121,8 @@ def product_segment(total_sales: Column) -> Column:
     )
 
 
-def _product_rows(fact: DataFrame, prod: DataFrame, *extra: Column) -> DataFrame:
-    per_key = _per_key(fact, "product_key", "customer_key", "total_customers", *extra)
+def _product_rows(fact: DataFrame, prod: DataFrame, selling_price: bool = False) -> DataFrame:
+    per_key = _per_key(fact, "product_key", "customer_key", "total_customers", selling_price)
     attrs = prod.select(
         F.col("product_key").alias("_dim_key"), "product_name", "category", "subcategory", "cost"
     )
@@ -143,9 +165,7 @@ def catalog_segment(total_sales: Column) -> Column:
 
 def report_products_catalog(fact: DataFrame, prod: DataFrame, as_of: date) -> DataFrame:
     """The product report in its documented catalog form: cost, average selling price, three tiers."""
-    rows = _product_rows(
-        fact, prod, F.avg(F.try_divide(F.col("sales_amount"), F.col("quantity"))).alias("avg_selling_price")
-    )
+    rows = _product_rows(fact, prod, selling_price=True)
     lifespan, orders, sales = F.col("lifespan"), F.col("total_orders"), F.col("total_sales")
     return rows.select(
         F.col("_dim_key").alias("product_key"),
