@@ -72,13 +72,13 @@ def orphans(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     including the NULL key that all unmatched lines share.
     """
     marked = fact
-    lines = fact.count()
     flags = []
     for i, (key, dim) in enumerate(dims.items()):
         flag = f"_found_{i}"
         keys = dim.select(F.col(key).alias(f"_dim_key_{i}"), F.lit(True).alias(flag))
-        heavy = heavy_keys(fact, key, total=lines)
-        marked = skew_safe_join(marked, keys, key, f"_dim_key_{i}", "left", heavy).drop(f"_dim_key_{i}")
+        marked = skew_safe_join(
+            marked, keys, key, f"_dim_key_{i}", "left", lambda key=key: heavy_keys(fact, key)
+        ).drop(f"_dim_key_{i}")
         flags.append(flag)
     missing = F.lit(False)
     for flag in flags:

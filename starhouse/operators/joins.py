@@ -9,18 +9,33 @@ are repeated once per salt value. Every left row still meets exactly the right
 rows of its key, so the result equals the plain join.
 
 Heavy keys are found from a bounded sample of the left key column. Which keys
-are salted only affects balance, never the result.
+are salted only affects balance, never the result. When the right side is
+counted and fits under the session's broadcast threshold, it is broadcast
+instead: the left side is then not shuffled at all, so no key can be hot.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 200_000  # rows of the left key column inspected to find heavy keys
 HEAVY_SHARE = 0.01  # a key with at least this share of the sample is salted
 MAX_HEAVY_KEYS = 100  # at most 1 / HEAVY_SHARE keys can pass; the cap only bounds the list
 SALTS = 64  # tasks a heavy key is spread over
+BYTES_PER_KEY_ROW = 32  # a broadcast key row: join key and one or two small columns
+
+_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def broadcast_row_limit(spark: SparkSession) -> int:
+    """Rows of a narrow key table that fit under ``spark.sql.autoBroadcastJoinThreshold``."""
+    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b")).strip().lower()
+    digits = text.rstrip("abcdefghijklmnopqrstuvwxyz")
+    threshold = int(digits) * _UNITS.get(text[len(digits):] or "b", 1)
+    return max(0, threshold // BYTES_PER_KEY_ROW)
 
 
 def heavy_keys(
@@ -59,19 +74,29 @@ def skew_safe_join(
     left_key: str,
     right_key: str,
     how: str = "left",
-    heavy: list | None = None,
+    heavy: list | Callable[[], list] | None = None,
     salts: int = SALTS,
+    right_rows: int | None = None,
 ) -> DataFrame:
     """``left.join(right, left[left_key] == right[right_key], how)`` with heavy keys spread.
 
     ``how`` is 'left' or 'inner'. Right columns must not clash with left ones.
-    ``heavy`` overrides the sampled heavy-key list. NULL left keys never match
-    and are always spread, so they never pile up in one task either.
+    ``heavy`` overrides the sampled heavy-key list (a list, or a function
+    giving it, called only when salting is needed). NULL left keys never
+    match and are always spread, so they never pile up in one task either.
+    ``right_rows`` is the row count of ``right`` when the caller knows it.
     """
     if how not in ("left", "inner"):
         raise ValueError("skew_safe_join supports 'left' and 'inner'")
+    if right_rows is None:
+        right_rows = right.count()
+    if right_rows <= broadcast_row_limit(left.sparkSession):
+        # Counted, so its size is bounded: broadcast it and leave the left side in place.
+        return left.join(F.broadcast(right), F.col(left_key) == F.col(right_key), how)
     if heavy is None:
         heavy = heavy_keys(left, left_key)
+    elif callable(heavy):
+        heavy = heavy()
     lk, rk = F.col(left_key), F.col(right_key)
     hot_left = lk.isNull()
     hot_right = F.lit(False)

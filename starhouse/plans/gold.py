@@ -90,11 +90,19 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     """
     prod = products.select(F.col("product_number").alias("_product_number"), "product_key")
     cust = customers.select(F.col("customer_id").alias("_customer_id"), "customer_key")
-    lines = sales.count()
-    heavy_products = heavy_keys(sales, "sls_prd_key", total=lines)
-    heavy_customers = heavy_keys(sales, "sls_cust_id", total=lines)
-    with_product = skew_safe_join(sales, prod, "sls_prd_key", "_product_number", "left", heavy_products)
-    with_both = skew_safe_join(with_product, cust, "sls_cust_id", "_customer_id", "left", heavy_customers)
+    lines: list[int] = []
+
+    def heavy(key: str):
+        def find() -> list:
+            if not lines:
+                lines.append(sales.count())
+            return heavy_keys(sales, key, total=lines[0])
+        return find
+
+    # Heavy keys are sampled from the silver lines; the second join's left side
+    # is the first join's output, whose key distribution is the same.
+    with_product = skew_safe_join(sales, prod, "sls_prd_key", "_product_number", "left", heavy("sls_prd_key"))
+    with_both = skew_safe_join(with_product, cust, "sls_cust_id", "_customer_id", "left", heavy("sls_cust_id"))
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
@@ -117,10 +125,17 @@ class GoldTables:
     fact_sales: DataFrame
 
     @classmethod
-    def build(cls, silver: SilverTables, buckets: int | None = None) -> "GoldTables":
-        customers = dim_customers(silver.customers, silver.demographics, silver.locations, buckets)
-        products = dim_products(silver.products, silver.categories, buckets)
-        return cls(customers, products, fact_sales(silver.sales, products, customers))
+    def build(cls, spark: SparkSession, silver: SilverTables, folder: str, buckets: int | None = None) -> "GoldTables":
+        """Write both dimensions, then the fact from the written dimensions, under ``folder``."""
+        def write(name: str, df: DataFrame) -> DataFrame:
+            path = f"{folder.rstrip('/')}/{name}"
+            df.write.mode("errorifexists").parquet(path)
+            return spark.read.parquet(path)
+
+        customers = write("dim_customers", dim_customers(
+            silver.customers, silver.demographics, silver.locations, buckets))
+        products = write("dim_products", dim_products(silver.products, silver.categories, buckets))
+        return cls(customers, products, write("fact_sales", fact_sales(silver.sales, products, customers)))
 
     def by_name(self) -> dict[str, DataFrame]:
         return {
@@ -128,12 +143,3 @@ class GoldTables:
             "dim_products": self.dim_products,
             "fact_sales": self.fact_sales,
         }
-
-    def materialize(self, spark: SparkSession, folder: str) -> "GoldTables":
-        """Write the three tables under ``folder`` and return them read back from there."""
-        written = {}
-        for name, df in self.by_name().items():
-            path = f"{folder.rstrip('/')}/{name}"
-            df.write.mode("errorifexists").parquet(path)
-            written[name] = spark.read.parquet(path)
-        return GoldTables(**written)

@@ -1,9 +1,9 @@
 """One warehouse snapshot built from a folder of raw extracts.
 
 Bronze is the typed extracts, silver their cleaned form, and gold the star
-schema and both reports. Gold is written once to the session's shared folder
-and read back, so every query sees the same surrogate keys (keys are only
-stable within one snapshot) and none repeats the build.
+schema and both reports. Silver and gold are written once to the session's
+shared folder and read back, so every query sees the same surrogate keys
+(keys are only stable within one snapshot) and none repeats the build.
 """
 
 from __future__ import annotations
@@ -61,14 +61,21 @@ class SalesModel:
 
     @property
     def silver(self) -> SilverTables:
+        """The silver tables, written once to the snapshot folder and read back."""
         if self._silver is None:
-            self._silver = SilverTables.from_raw(self.bronze, self.as_of, self.loaded_at)
+            built = SilverTables.from_raw(self.bronze, self.as_of, self.loaded_at).by_table()
+            written = {}
+            for name, df in built.items():
+                path = f"{self.folder}/silver/{name}"
+                df.write.mode("errorifexists").parquet(path)
+                written[name] = self.spark.read.parquet(path)
+            self._silver = SilverTables.from_tables(written)
         return self._silver
 
     @property
     def gold(self) -> GoldTables:
         if self._gold is None:
-            self._gold = GoldTables.build(self.silver).materialize(self.spark, f"{self.folder}/gold")
+            self._gold = GoldTables.build(self.spark, self.silver, f"{self.folder}/gold")
         return self._gold
 
     def reports(self, as_of: date | None = None) -> tuple[DataFrame, DataFrame]:

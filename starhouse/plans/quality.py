@@ -23,6 +23,8 @@ from starhouse.operators.checks import (
     untrimmed_values,
     value_counts,
 )
+from starhouse.functions.dates import int_date_in_range
+from starhouse.functions.text import strip_spaces
 from starhouse.plans.analytics import dated
 from starhouse.plans.model import WarehouseLayers
 
@@ -69,17 +71,20 @@ def check_unique(w: WarehouseLayers) -> DataFrame:
     ])
 
 
-def check_whitespace(w: WarehouseLayers) -> DataFrame:
-    """Silver text values with spaces at either end, one row per table row."""
+def _whitespace_targets(w: WarehouseLayers) -> list[tuple[str, DataFrame, str]]:
     cats = w.silver.categories
-    targets = [
+    return [
         ("silver.crm_cust_info.cst_key", w.silver.customers, "cst_key"),
         ("silver.crm_prd_info.prd_nm", w.silver.products, "prd_nm"),
         ("silver.erp_px_cat_g1v2.cat", cats, "cat"),
         ("silver.erp_px_cat_g1v2.subcat", cats, "subcat"),
         ("silver.erp_px_cat_g1v2.maintenance", cats, "maintenance"),
     ]
-    return _union([_labelled(t, untrimmed_values(df, c)) for t, df, c in targets])
+
+
+def check_whitespace(w: WarehouseLayers) -> DataFrame:
+    """Silver text values with spaces at either end, one row per table row."""
+    return _union([_labelled(t, untrimmed_values(df, c)) for t, df, c in _whitespace_targets(w)])
 
 
 def value_domain(w: WarehouseLayers) -> DataFrame:
@@ -103,18 +108,31 @@ def value_domain(w: WarehouseLayers) -> DataFrame:
     return _union(frames)
 
 
-def _counts(rows: list[tuple[str, DataFrame, Column]]) -> DataFrame:
-    """One (target, violations) row per entry, zero included, from one aggregate per entry."""
-    return _union([
-        df.agg(F.count_if(F.coalesce(failing, F.lit(False))).alias("violations")).select(
-            F.lit(target).alias("target"), "violations"
-        )
-        for target, df, failing in rows
-    ])
+def _count_rules(rules: list[tuple[str, str, DataFrame, Column]]) -> DataFrame:
+    """(check, target, violations) per (check, target, table, failing) rule, zero included.
+
+    Rules on the same DataFrame share a single aggregate pass of ``count_if`` columns.
+    """
+    by_table: dict[int, tuple[DataFrame, list[tuple[str, str, Column]]]] = {}
+    for check, target, df, failing in rules:
+        by_table.setdefault(id(df), (df, []))[1].append((check, target, failing))
+    frames = []
+    for df, table_rules in by_table.values():
+        names = [f"_v{i}" for i in range(len(table_rules))]
+        counts = df.agg(*[
+            F.count_if(F.coalesce(failing, F.lit(False))).alias(n) for n, (_, _, failing) in zip(names, table_rules)
+        ])
+        triples = ", ".join(f"'{c}', '{t}', {n}" for n, (c, t, _) in zip(names, table_rules))
+        frames.append(counts.selectExpr(f"stack({len(table_rules)}, {triples}) AS (check, target, violations)"))
+    return _union(frames)
 
 
-def check_non_negative(w: WarehouseLayers) -> DataFrame:
-    """Missing or negative cost and report averages; negative recency or lifespan (NULL passes)."""
+def _counts(rules: list[tuple[str, DataFrame, Column]]) -> DataFrame:
+    """(target, violations) per (target, table, failing) rule, one pass per table."""
+    return _count_rules([("", t, df, c) for t, df, c in rules]).drop("check")
+
+
+def _non_negative_rules(w: WarehouseLayers) -> list[tuple[str, DataFrame, Column]]:
     def missing_or_negative(c: str) -> Column:
         return F.col(c).isNull() | (F.col(c) < 0)
 
@@ -122,7 +140,7 @@ def check_non_negative(w: WarehouseLayers) -> DataFrame:
         return F.col(c) < 0
 
     rc, rp = w.report_customers, w.report_products
-    return _counts([
+    return [
         ("silver.crm_prd_info.prd_cost", w.silver.products, missing_or_negative("prd_cost")),
         ("report_customers.avg_order_value", rc, missing_or_negative("avg_order_value")),
         ("report_customers.avg_monthly_spend", rc, missing_or_negative("avg_monthly_spend")),
@@ -133,20 +151,29 @@ def check_non_negative(w: WarehouseLayers) -> DataFrame:
         ("report_customers.lifespan", rc, negative("lifespan")),
         ("report_products.recency", rp, negative("recency")),
         ("report_products.lifespan", rp, negative("lifespan")),
-    ])
+    ]
 
 
-def check_date_order(w: WarehouseLayers) -> DataFrame:
-    """Product versions ending before they start; sales lines ordered after shipping or due date."""
+def check_non_negative(w: WarehouseLayers) -> DataFrame:
+    """Missing or negative cost and report averages; negative recency or lifespan (NULL passes)."""
+    return _counts(_non_negative_rules(w))
+
+
+def _date_order_rules(w: WarehouseLayers) -> list[tuple[str, DataFrame, Column]]:
     s = F.col
-    return _counts([
+    return [
         ("silver.crm_prd_info", w.silver.products, s("prd_end_dt") < s("prd_start_dt")),
         (
             "silver.crm_sales_details",
             w.silver.sales,
             (s("sls_order_dt") > s("sls_ship_dt")) | (s("sls_order_dt") > s("sls_due_dt")),
         ),
-    ])
+    ]
+
+
+def check_date_order(w: WarehouseLayers) -> DataFrame:
+    """Product versions ending before they start; sales lines ordered after shipping or due date."""
+    return _counts(_date_order_rules(w))
 
 
 def check_int_dates(w: WarehouseLayers) -> DataFrame:
@@ -175,28 +202,40 @@ def check_date_range(w: WarehouseLayers, as_of: date | None = None) -> DataFrame
 
 
 def reconcile(w: WarehouseLayers) -> DataFrame:
-    """Row counts and sales totals of silver, the fact and both reports, side by side."""
+    """Row counts and sales totals of silver, the fact and both reports, side by side.
+
+    One pass over the fact and one over each other table; the small results
+    are combined as scalar subqueries and stacked into five rows.
+    """
     fact = w.gold.fact_sales
-    lines = dated(fact)
-    rc, rp = w.report_customers, w.report_products
+    is_dated = F.col("order_date").isNotNull()
+    stats = fact.agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.count_distinct(F.when(is_dated, F.col("customer_key"))).alias("dated_customers"),
+        F.count_distinct(F.when(is_dated, F.col("product_key"))).alias("dated_products"),
+        F.sum(F.when(is_dated, F.col("sales_amount"))).alias("dated_sales"),
+    )
+
+    def rows_and_sales(report: DataFrame) -> Column:
+        return report.agg(F.struct(F.count(F.lit(1)).alias("rows"), F.sum("total_sales").alias("sales"))).scalar()
 
-    count = F.count(F.lit(1))
+    combined = stats.select(
+        "*",
+        w.silver.sales.agg(F.count(F.lit(1))).scalar().alias("silver_rows"),
+        rows_and_sales(w.report_customers).alias("rc"),
+        rows_and_sales(w.report_products).alias("rp"),
+    )
     pairs = [
-        ("fact_vs_silver_rows", fact, count, w.silver.sales, count),
-        ("report_customers_rows", rc, count, lines, F.count_distinct("customer_key")),
-        ("report_customers_sales", rc, F.sum("total_sales"), lines, F.sum("sales_amount")),
-        ("report_products_rows", rp, count, lines, F.count_distinct("product_key")),
-        ("report_products_sales", rp, F.sum("total_sales"), lines, F.sum("sales_amount")),
+        ("fact_vs_silver_rows", "fact_rows", "silver_rows"),
+        ("report_customers_rows", "rc.rows", "dated_customers"),
+        ("report_customers_sales", "rc.sales", "dated_sales"),
+        ("report_products_rows", "rp.rows", "dated_products"),
+        ("report_products_sales", "rp.sales", "dated_sales"),
     ]
-    rows = []
-    for target, left, left_agg, right, right_agg in pairs:
-        row = left.agg(left_agg.cast("bigint").alias("left_value")).select(
-            F.lit(target).alias("target"),
-            "left_value",
-            right.agg(right_agg.cast("bigint")).scalar().alias("right_value"),
-        )
-        rows.append(row.withColumn("difference", F.col("left_value") - F.col("right_value")))
-    return _union(rows)
+    stacked = ", ".join(f"'{t}', CAST({left} AS BIGINT), CAST({right} AS BIGINT)" for t, left, right in pairs)
+    return combined.selectExpr(
+        f"stack({len(pairs)}, {stacked}) AS (target, left_value, right_value)"
+    ).withColumn("difference", F.col("left_value") - F.col("right_value"))
 
 
 def check_orphans(w: WarehouseLayers) -> DataFrame:
@@ -208,16 +247,17 @@ def check_orphans(w: WarehouseLayers) -> DataFrame:
     return _labelled("fact_sales", found.select("order_number", "product_key", "customer_key"))
 
 
+def _missing_key_rules(w: WarehouseLayers) -> list[tuple[str, DataFrame, Column]]:
+    fact = w.gold.fact_sales
+    return [
+        ("fact_sales.product_key", fact, F.col("product_key").isNull()),
+        ("fact_sales.customer_key", fact, F.col("customer_key").isNull()),
+    ]
+
+
 def missing_key_counts(w: WarehouseLayers) -> DataFrame:
     """Fact lines with a NULL product key and with a NULL customer key, from one fact pass."""
-    counts = w.gold.fact_sales.agg(
-        F.count_if(F.col("product_key").isNull()).alias("fact_sales.product_key"),
-        F.count_if(F.col("customer_key").isNull()).alias("fact_sales.customer_key"),
-    )
-    return counts.selectExpr(
-        "stack(2, 'fact_sales.product_key', `fact_sales.product_key`, "
-        "'fact_sales.customer_key', `fact_sales.customer_key`) AS (target, violations)"
-    )
+    return _counts(_missing_key_rules(w))
 
 
 def segment_distribution(w: WarehouseLayers) -> DataFrame:
@@ -292,31 +332,56 @@ def _violations(check: str, findings: DataFrame) -> DataFrame:
     return out.select(F.lit(check).alias("check"), "*")
 
 
+def _row_rules(w: WarehouseLayers) -> dict[str, list[tuple[str, DataFrame, Column]]]:
+    """Checks whose violations are row counts, as (target, table, failing condition) rules."""
+    raw_sales = w.bronze["crm_sales_details"]
+    return {
+        "check_whitespace": [
+            (t, df, F.col(c) != strip_spaces(F.col(c))) for t, df, c in _whitespace_targets(w)
+        ],
+        "check_non_negative": _non_negative_rules(w),
+        "check_date_order": _date_order_rules(w),
+        "check_int_dates": [
+            (f"bronze.crm_sales_details.{c}", raw_sales, F.col(c).isNotNull() & ~int_date_in_range(F.col(c)))
+            for c in ("sls_due_dt", "sls_order_dt")
+        ],
+        "missing_key_counts": _missing_key_rules(w),
+    }
+
+
 def quality_report(w: WarehouseLayers) -> DataFrame:
-    """One row per check target: violations and 'pass', 'fail' or 'review'."""
-    checks = {
+    """One row per check target: violations and 'pass', 'fail' or 'review'.
+
+    Row-count checks share one aggregate pass per table; the grouping checks
+    run once each; all results are stacked and joined to the target list.
+    """
+    grouped = {
         "check_primary_key": check_primary_key,
         "check_unique": check_unique,
-        "check_whitespace": check_whitespace,
         "value_domain": value_domain,
-        "check_non_negative": check_non_negative,
-        "check_date_order": check_date_order,
-        "check_int_dates": check_int_dates,
         "check_amounts": check_amounts,
         "check_date_range": check_date_range,
         "reconcile": reconcile,
         "check_orphans": check_orphans,
-        "missing_key_counts": missing_key_counts,
         "segment_distribution": segment_distribution,
     }
-    found = _union([_violations(name, fn(w)) for name, fn in checks.items()])
+    frames = [_violations(name, fn(w)) for name, fn in grouped.items()]
+    rules = [
+        (check, target, df, failing)
+        for check, check_rules in _row_rules(w).items()
+        for target, df, failing in check_rules
+    ]
+    counted = _count_rules(rules).select(
+        "check", "target", F.col("violations").cast("bigint"), F.lit(0).cast("bigint").alias("disallowed")
+    )
+    found = _union(frames + [counted])
     spark = w.gold.fact_sales.sparkSession
     labels = spark.createDataFrame(
         [(i, check, target) for i, (check, target) in enumerate(
             [(c, t) for c, ts in SUITE_TARGETS for t in ts])],
         "position int, check string, target string",
     )
-    joined = labels.join(found, ["check", "target"], "left")
+    joined = labels.join(F.broadcast(found), ["check", "target"], "left")
     violations = F.coalesce(F.col("violations"), F.lit(0)).cast("bigint")
     outcome = (
         F.when((F.col("target") == "dim_customers.gender") & (F.col("check") == "value_domain"),

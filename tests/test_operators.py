@@ -53,10 +53,22 @@ def test_skew_safe_join_equals_plain_join(spark):
                                   "rk bigint, name string")
     for how in ("left", "inner"):
         plain = left.join(right, F.col("k") == F.col("rk"), how).collect()
-        spread = skew_safe_join(left, right, "k", "rk", how, heavy=[1, 2], salts=8).collect()
+        # A right side counted as huge forces the salted shuffle join instead of a broadcast.
+        spread = skew_safe_join(left, right, "k", "rk", how, heavy=[1, 2], salts=8, right_rows=10**12).collect()
         assert sorted(map(tuple, plain), key=repr) == sorted(map(tuple, spread), key=repr)
-    sampled = skew_safe_join(left, right, "k", "rk", "left").count()
-    assert sampled == left.join(right, F.col("k") == F.col("rk"), "left").count()
+        broadcast = skew_safe_join(left, right, "k", "rk", how).collect()
+        assert sorted(map(tuple, plain), key=repr) == sorted(map(tuple, broadcast), key=repr)
+    sampled = skew_safe_join(left, right, "k", "rk", "left", right_rows=10**12)
+    assert "_salt" not in sampled.columns
+    assert sampled.count() == left.join(right, F.col("k") == F.col("rk"), "left").count()
+
+
+def test_heavy_keys_finds_the_dominant_key(spark):
+    from starhouse.operators.joins import heavy_keys
+
+    rows = [(7 if i % 3 == 0 else i, i) for i in range(30000)]
+    df = spark.createDataFrame(rows, "k bigint, i bigint")
+    assert heavy_keys(df, "k", sample_rows=5000) == [7]
 
 
 def test_month_and_year_boundaries(spark):
