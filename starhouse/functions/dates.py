@@ -44,25 +44,20 @@ def parse_int_date(
     With ``guard`` a value failing :func:`int_date_in_range` becomes NULL. A value
     that reaches parsing but is no calendar date (not eight digits, or no such
     month or day) raises, unless ``on_error='null'``. The date is built from
-    integer arithmetic, which is several times faster than parsing text, and the
-    check is explicit, so it does not depend on the session's ANSI setting.
+    integer arithmetic, which is several times faster than parsing text; the
+    expression is kept small (each part appears once) so the generated code
+    stays compact, and the check does not depend on the session's ANSI setting.
     """
     if on_error not in ("fail", "null"):
         raise ValueError("on_error must be 'fail' or 'null'")
     year = F.floor(value / 10000).cast("int")
     month = (F.floor(value / 100) % 100).cast("int")
     day = (value % 100).cast("int")
-    plausible = value.between(10000101, 99991231) & month.between(1, 12)
-    month_length = F.when(plausible, F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
-    valid = plausible & day.between(F.lit(1), month_length)
-    parsed = F.when(valid, F.make_date(year, month, day))
+    midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
+    parsed = F.when(value.between(10000101, 99991231), midnight.cast("date"))
     if on_error == "fail":
-        parsed = F.when(
-            value.isNotNull() & ~F.coalesce(valid, F.lit(False)),
-            F.raise_error(
-                F.concat(F.lit(f"unparsable {label}: "), value.cast("string"))
-            ).cast("date"),
-        ).otherwise(parsed)
+        failure = F.raise_error(F.concat(F.lit(f"unparsable {label}: "), value.cast("string"))).cast("date")
+        parsed = F.coalesce(parsed, F.when(value.isNotNull(), failure))
     if guard:
         parsed = F.when(int_date_in_range(value), parsed)
     return parsed
