@@ -1,6 +1,6 @@
 """Declared table layouts of the three warehouse layers.
 
-Every column is nullable and lower-case. Column order is part of the contract:
+Every column is nullable and lower-case. Column order is part of each layout:
 CSV extracts bind by position, and the profiling jobs report positions.
 """
 
