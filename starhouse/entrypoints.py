@@ -230,6 +230,14 @@ def monthly_customers_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     return analytics.monthly_customers_approx(_gold(spark, sf_dir).fact_sales)
 
 
+def customer_cohorts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return analytics.customer_cohorts(_gold(spark, sf_dir).fact_sales)
+
+
+def ship_delay_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return analytics.ship_delay_distribution(_gold(spark, sf_dir).fact_sales)
+
+
 # Reports
 def report_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return model_for(spark, sf_dir).reports(DEFAULT_AS_OF)[0]

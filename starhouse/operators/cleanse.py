@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.functions.dates import date_literal, parse_int_date
+from starhouse.functions.dates import date_literal, parse_int_date, timestamp_ntz_literal
 from starhouse.functions.text import strip_spaces
 
 
@@ -164,3 +164,8 @@ def derive_validity(
 ) -> DataFrame:
     """Replace ``end`` with :func:`validity_end`; the source's end date is discarded."""
     return df.withColumn(end, validity_end(keys, start, tie_breakers))
+
+
+def with_load_time(df: DataFrame, loaded_at) -> DataFrame:
+    """Stamp every row with ``dwh_create_date``, the load time as a timestamp without time zone."""
+    return df.withColumn("dwh_create_date", timestamp_ntz_literal(loaded_at))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.dates import month_boundaries
 from starhouse.functions.numeric import exact_quotient, ratio
 from starhouse.functions.ordering import asc_last, desc_first
+from starhouse.operators.joins import skew_safe_join
 from starhouse.plans.explore import per_dimension
 
 MIN_MONTHS = 12
@@ -197,3 +198,59 @@ def monthly_customers_approx(fact: DataFrame, relative_error: float = 0.01) -> D
         )
         .orderBy("order_month")
     )
+
+
+def customer_cohorts(fact: DataFrame) -> DataFrame:
+    """Retention by acquisition month: customers active and sales per cohort and month offset.
+
+    A customer's cohort is the month of their first dated order. For each
+    cohort and each month boundary count since it, ``active_customers`` is the
+    number of the cohort's customers with a dated line in that month,
+    ``total_sales`` their sales, and ``retention_pct`` the active share of the
+    cohort, exact and rounded to 2 places. Lines without a customer are left
+    out. Each line meets its customer's cohort through a skew-safe join, so a
+    customer with a large share of the lines does not land in one task.
+    """
+    lines = dated(fact).where(F.col("customer_key").isNotNull()).select(
+        "customer_key", F.trunc("order_date", "month").alias("order_month"), "sales_amount"
+    )
+    firsts = lines.groupBy(F.col("customer_key").alias("_cohort_key")).agg(
+        F.min("order_month").alias("cohort_month")
+    )
+    joined = skew_safe_join(lines, firsts, "customer_key", "_cohort_key", "inner")
+    cells = joined.groupBy(
+        "cohort_month", month_boundaries(F.col("cohort_month"), F.col("order_month")).alias("months_since")
+    ).agg(
+        F.count_distinct("customer_key").alias("active_customers"),
+        F.sum("sales_amount").alias("total_sales"),
+    )
+    sizes = firsts.groupBy(F.col("cohort_month").alias("_size_month")).agg(F.count(F.lit(1)).alias("cohort_size"))
+    return (
+        cells.join(sizes, F.col("cohort_month") == F.col("_size_month"), "inner")
+        .select(
+            "cohort_month",
+            "months_since",
+            "cohort_size",
+            "active_customers",
+            "total_sales",
+            ratio(F.col("active_customers") * 100, F.col("cohort_size")).alias("retention_pct"),
+        )
+        .orderBy("cohort_month", "months_since")
+    )
+
+
+def ship_delay_distribution(fact: DataFrame) -> DataFrame:
+    """Sales lines per whole-day gap from order to shipping, with each gap's share of the lines.
+
+    Only lines with both dates count; a negative gap is a line shipped before
+    it was ordered. ``pct_of_lines`` is exact and rounded to 2 places.
+    """
+    gaps = fact.where(F.col("order_date").isNotNull() & F.col("shipping_date").isNotNull()).groupBy(
+        F.datediff("shipping_date", "order_date").alias("ship_delay_days")
+    ).agg(F.count(F.lit(1)).alias("order_lines"))
+    total = gaps.agg(F.sum("order_lines")).scalar()
+    return gaps.select(
+        "ship_delay_days",
+        "order_lines",
+        ratio(F.col("order_lines") * 100, total).alias("pct_of_lines"),
+    ).orderBy("ship_delay_days")

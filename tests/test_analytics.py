@@ -104,3 +104,29 @@ def test_ranked_customers_by_orders(spark):
     assert levels == {3: 1, 4: 2}
     dist = {r.total_orders: r.customers for r in ranking.order_count_distribution(fact).collect()}
     assert dist == {3: 2, 1: 2, 2: 1}
+
+
+def test_customer_cohorts_by_hand(spark):
+    fact = _fact(spark, [
+        ("o1", 1, 1, D(2020, 1, 5), 10, 1, 10), ("o2", 1, 1, D(2020, 3, 5), 20, 1, 20),
+        ("o3", 1, 2, D(2020, 1, 9), 5, 1, 5), ("o4", 1, 3, D(2020, 2, 1), 7, 1, 7),
+        ("o5", 1, 3, D(2020, 3, 1), 1, 1, 1), ("o6", 1, None, D(2020, 1, 1), 99, 1, 99),
+        ("o7", 1, 2, None, 50, 1, 50),
+    ])
+    got = [tuple(r) for r in analytics.customer_cohorts(fact).collect()]
+    assert got == [
+        (D(2020, 1, 1), 0, 2, 2, 15, 100.0),
+        (D(2020, 1, 1), 2, 2, 1, 20, 50.0),
+        (D(2020, 2, 1), 0, 1, 1, 7, 100.0),
+        (D(2020, 2, 1), 1, 1, 1, 1, 100.0),
+    ]
+
+
+def test_ship_delay_distribution_by_hand(spark):
+    rows = [("o1", 1, 1, D(2020, 1, 1), D(2020, 1, 8), D(2020, 1, 9), 1, 1, 1),
+            ("o2", 1, 1, D(2020, 1, 1), D(2020, 1, 8), D(2020, 1, 9), 1, 1, 1),
+            ("o3", 1, 1, D(2020, 1, 10), D(2020, 1, 7), D(2020, 1, 9), 1, 1, 1),
+            ("o4", 1, 1, None, D(2020, 1, 7), D(2020, 1, 9), 1, 1, 1)]
+    fact = spark.createDataFrame(rows, schema("gold", "fact_sales"))
+    got = [tuple(r) for r in analytics.ship_delay_distribution(fact).collect()]
+    assert got == [(-3, 1, 33.33), (7, 2, 66.67)]
