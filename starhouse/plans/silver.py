@@ -25,6 +25,7 @@ from starhouse.operators.cleanse import (
     without_prefix,
 )
 from starhouse.schemas import column_names
+from starhouse.sources.readers import spread
 
 DEFAULT_AS_OF = date(2025, 7, 1)
 DEFAULT_LOADED_AT = datetime(2025, 7, 1, 0, 0, 0)
@@ -82,9 +83,12 @@ def silver_categories(raw: DataFrame, loaded_at: datetime = DEFAULT_LOADED_AT) -
 def silver_sales(raw: DataFrame, loaded_at: datetime = DEFAULT_LOADED_AT) -> DataFrame:
     """Dates parsed (order date guarded) and amounts repaired; no line is dropped.
 
-    This is a single projection with no shuffle, so it also runs unchanged on
-    a streaming DataFrame.
+    This is a single projection, so it also runs unchanged on a streaming
+    DataFrame. The cleaning is CPU-heavy, so a batch input read by fewer
+    tasks than the session has cores is spread first (see
+    :func:`starhouse.sources.readers.spread`).
     """
+    raw = spread(raw)
     sales, price = repaired_amounts(F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price"))
     return raw.select(
         "sls_ord_num",

@@ -64,6 +64,27 @@ def conform(df: DataFrame, table_schema: T.StructType, label: str = "table") ->
     return df.select(out)
 
 
+def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """``df`` spread over at least ``parallelism`` partitions (default: the session's).
+
+    An extract stored as one large file or row group is read by a single task,
+    and every narrow step after it would stay single-threaded. Such inputs are
+    redistributed once; inputs already split into enough partitions, as large
+    extracts of many files are, are returned unchanged, without a shuffle.
+    """
+    spark = df.sparkSession
+    if parallelism is None:
+        try:
+            parallelism = spark.sparkContext.defaultParallelism
+        except Exception:  # Spark Connect sessions have no SparkContext
+            return df
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(parallelism) if partitions < parallelism else df
+
+
 def read_extract(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw extract under its declared bronze schema."""
     table_schema = schema("bronze", name)
