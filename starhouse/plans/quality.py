@@ -25,7 +25,6 @@ from starhouse.operators.checks import (
 )
 from starhouse.functions.dates import int_date_in_range
 from starhouse.functions.text import strip_spaces
-from starhouse.plans.analytics import dated
 from starhouse.plans.model import WarehouseLayers
 
 EARLIEST_BIRTHDATE = date(1924, 1, 1)
