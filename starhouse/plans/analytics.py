@@ -89,14 +89,17 @@ def product_performance(fact: DataFrame, prod: DataFrame) -> DataFrame:
         .agg(F.sum("_sales").alias("current_sales"))
     )
     per_name = Window.partitionBy("product_name")
-    mean = exact_quotient(F.sum("current_sales").over(per_name), F.count("current_sales").over(per_name))
+    total = F.sum("current_sales").over(per_name)
+    years = F.count("current_sales").over(per_name)
     prior = F.lag("current_sales").over(per_name.orderBy("order_year"))
+    # diff_avg = current - total / years, computed as one correctly rounded division
+    # of exact integers, (current * years - total) / years.
     out = yearly.select(
         "order_year",
         "product_name",
         "current_sales",
-        F.round(mean, 2).cast("double").alias("avg_sales"),
-        (F.col("current_sales") - mean).cast("double").alias("diff_avg"),
+        F.round(exact_quotient(total, years), 2).cast("double").alias("avg_sales"),
+        ((F.col("current_sales").cast("decimal(38,0)") * years - total).cast("double") / years).alias("diff_avg"),
         prior.alias("py_sales"),
     ).withColumn("diff_py", F.col("current_sales") - F.col("py_sales"))
     return out.select(
