@@ -31,12 +31,15 @@ class Warehouse:
         default_factory=lambda: {layer: layer for layer in LAYERS}
     )
     _published: dict[tuple[str, str], str] = field(default_factory=dict, repr=False)
+    _databases_ready: set[str] = field(default_factory=set, repr=False)
 
     def qualified(self, layer: str, name: str) -> str:
         return f"{self.databases[layer]}.{name}"
 
     def _ensure_database(self, layer: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.databases[layer]}")
+        if layer not in self._databases_ready:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.databases[layer]}")
+            self._databases_ready.add(layer)
 
     def refresh_table(
         self,
@@ -57,17 +60,28 @@ class Warehouse:
         observation = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:6]}")
         df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         rows = int(observation.get["rows"])
-        self.publish(layer, name, path, comment)
+        self.publish(layer, name, path, comment, df.schema)
         self._published[(layer, name)] = path
         return rows
 
-    def publish(self, layer: str, name: str, path: str, comment: str | None = None) -> None:
-        """Point the catalog table ``layer.name`` at the Parquet folder ``path``."""
+    def publish(
+        self,
+        layer: str,
+        name: str,
+        path: str,
+        comment: str | None = None,
+        written: T.StructType | None = None,
+    ) -> None:
+        """Point the catalog table ``layer.name`` at the Parquet folder ``path``.
+
+        ``written`` is the schema of the files at ``path`` when the caller knows it.
+        """
         self._ensure_database(layer)
         qualified = self.qualified(layer, name)
         if self.spark.catalog.tableExists(qualified):
             current = self.spark.table(qualified).schema
-            written = self.spark.read.parquet(path).schema
+            if written is None:
+                written = self.spark.read.parquet(path).schema
             if [(f.name, f.dataType) for f in current] == [(f.name, f.dataType) for f in written]:
                 self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
                 self.spark.sql(f"REFRESH TABLE {qualified}")
