@@ -1,4 +1,7 @@
-"""Trends, segments and reports on hand-built star tables."""
+"""Trends, segments and reports on hand-built star tables.
+
+All customers, names and sales here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Cleansing rules on hand-written rows, including the awkward ones."""
+"""Cleansing rules on hand-written rows, including the awkward ones.
+
+All customers, names, keys and codes here are made up for the tests.
+"""
 
 from __future__ import annotations
 

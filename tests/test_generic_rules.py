@@ -1,4 +1,7 @@
-"""The generic cleansing and check operators on small rows with NULLs, repeats and edge values."""
+"""The generic cleansing and check operators on small rows with NULLs, repeats and edge values.
+
+All rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -43,6 +43,7 @@ def test_bronze_round_trip_and_rerun(spark, data_dir):
 
 def test_type_mismatch_fails_the_table_and_stops_the_load(spark, data_dir):
     folder = tempfile.mkdtemp(prefix="src-")
+    # A deliberately corrupted copy of the extracts, made up for the test: some customer ids become text.
     for name in BRONZE_LOAD_ORDER:
         df = spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
         if name == "crm_sales_details":
@@ -96,6 +97,7 @@ def test_full_refresh_reports_every_stage_and_target(spark, data_dir):
 
 def test_csv_source_quoting_and_nulls(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
+    # Made-up CSV extracts for the test; the second file has a text value in an integer column.
     path = os.path.join(folder, "px_cat_g1v2.csv")
     with open(path, "w") as fh:
         fh.write('id,cat,subcat,maintenance\n"a ""b"", c",,"",Yes\nX1,Bikes,Road,\n')
