@@ -8,8 +8,9 @@ get a salt derived from a hash of the row, and the few right rows of that key
 are repeated once per salt value. Every left row still meets exactly the right
 rows of its key, so the result equals the plain join.
 
-Heavy keys are found from a bounded sample of the left key column. Which keys
-are salted only affects balance, never the result. When the right side is
+Heavy keys are found from a bounded sample of the left key column; the
+sample only decides which keys to salt, and every row of the left side is
+joined. Which keys are salted only affects balance, never the result. When the right side is
 counted and fits under the session's broadcast threshold, it is broadcast
 instead: the left side is then not shuffled at all, so no key can be hot.
 """
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 200_000  # rows of the left key column inspected to find heavy keys
 HEAVY_SHARE = 0.01  # a key with at least this share of the sample is salted
-MAX_HEAVY_KEYS = 100  # at most 1 / HEAVY_SHARE keys can pass; the cap only bounds the list
+MAX_HEAVY_KEYS = 100  # at most 1 / HEAVY_SHARE keys can pass; any key beyond it still joins exactly, unsalted
 SALTS = 64  # tasks a heavy key is spread over
 BYTES_PER_KEY_ROW = 32  # a broadcast key row: join key and one or two small columns
 
