@@ -238,6 +238,10 @@ def ship_delay_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     return analytics.ship_delay_distribution(_gold(spark, sf_dir).fact_sales)
 
 
+def product_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return analytics.product_version_history(model_for(spark, sf_dir).silver.products)
+
+
 # Reports
 def report_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return model_for(spark, sf_dir).reports(DEFAULT_AS_OF)[0]

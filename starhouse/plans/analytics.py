@@ -257,3 +257,27 @@ def ship_delay_distribution(fact: DataFrame) -> DataFrame:
         "order_lines",
         ratio(F.col("order_lines") * 100, total).alias("pct_of_lines"),
     ).orderBy("ship_delay_days")
+
+
+def product_version_history(products: DataFrame) -> DataFrame:
+    """Every silver product version with its number, validity window and whether it is current.
+
+    Versions of one product key (category id and product number) are numbered
+    1, 2, ... by start date, then version id; ``valid_to`` is the derived end
+    date, NULL for the current version, and ``days_valid`` the length of a
+    closed window in days. Runs as one window partitioned by product key.
+    """
+    per_key = Window.partitionBy("cat_id", "prd_key").orderBy(
+        F.col("prd_start_dt").asc_nulls_last(), F.col("prd_id").asc_nulls_last()
+    )
+    return products.select(
+        "prd_id",
+        "cat_id",
+        "prd_key",
+        "prd_nm",
+        F.row_number().over(per_key).alias("version"),
+        F.col("prd_start_dt").alias("valid_from"),
+        F.col("prd_end_dt").alias("valid_to"),
+        F.col("prd_end_dt").isNull().alias("is_current"),
+        (F.datediff("prd_end_dt", "prd_start_dt") + 1).alias("days_valid"),
+    ).orderBy("cat_id", "prd_key", "version")

@@ -121,3 +121,17 @@ def test_unparsable_dates_fail_the_job(spark):
         silver.silver_sales(_sales(spark, [20230230])).collect()
     with pytest.raises(Exception, match="unparsable sls_due_dt"):
         silver.silver_sales(_sales(spark, [20230101], due=0)).collect()
+
+
+def test_product_version_history(spark):
+    from starhouse.plans.analytics import product_version_history
+
+    rows = [
+        (10, "CO-RF-FR-R92B-58", "Frame", 1, "m", dt.datetime(2011, 7, 1), None),
+        (11, "CO-RF-FR-R92B-58", "Frame", 1, "m", dt.datetime(2012, 7, 1), None),
+        (12, "AB-CD-FR-R92B-58", "Other", 7, None, dt.datetime(2013, 1, 1), None),
+    ]
+    products = silver.silver_products(_raw(spark, "crm_prd_info", rows))
+    got = [tuple(r) for r in product_version_history(products)
+           .select("prd_id", "version", "valid_to", "is_current", "days_valid").collect()]
+    assert got == [(12, 1, None, True, None), (10, 1, dt.date(2012, 6, 30), False, 366), (11, 2, None, True, None)]
