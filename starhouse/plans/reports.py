@@ -27,10 +27,11 @@ def _per_key(
 ) -> DataFrame:
     """Per ``key`` of the dated lines: distinct orders, sums, first and last order, distinct ``other_key``.
 
-    Lines are first reduced to one row per (key, order), then to one row per
-    key; distinct ``other_key`` values come from distinct (key, other_key)
-    pairs. Both paths shuffle partially aggregated rows spread over orders or
-    pairs, so a key holding a large share of the lines is split across tasks.
+    Lines are reduced to one row per (key, order) and, separately, to the
+    distinct (key, other_key) pairs; both shuffle partially aggregated rows
+    spread over orders or pairs, so a key holding a large share of the lines
+    is split across tasks. The two results are stacked and grouped once by
+    key, so no join is needed and the NULL key is simply one more group.
     With ``selling_price`` the mean of sales / quantity over the lines is added.
     """
     lines = dated(fact)
@@ -40,20 +41,36 @@ def _per_key(
         F.sum("quantity").alias("_quantity"),
         F.min("order_date").alias("_first"),
         F.max("order_date").alias("_last"),
-        *([F.sum(unit_price).alias("_price_sum"), F.count(unit_price).alias("_price_n")] if selling_price else []),
+        F.sum(unit_price).alias("_price_sum"),
+        F.count(unit_price).alias("_price_n"),
+    ).select(
+        key,
+        F.col("order_number").isNotNull().cast("bigint").alias("_orders"),
+        F.lit(0).cast("bigint").alias("_others"),
+        "_sales", "_quantity", "_first", "_last", "_price_sum", "_price_n",
     )
-    totals = per_order.groupBy(key).agg(
-        F.count("order_number").alias("total_orders"),
+    pairs = lines.select(key, other_key).distinct().select(
+        key,
+        F.lit(0).cast("bigint").alias("_orders"),
+        F.col(other_key).isNotNull().cast("bigint").alias("_others"),
+        F.lit(None).cast("bigint").alias("_sales"),
+        F.lit(None).cast("bigint").alias("_quantity"),
+        F.lit(None).cast("date").alias("_first"),
+        F.lit(None).cast("date").alias("_last"),
+        F.lit(None).cast("double").alias("_price_sum"),
+        F.lit(None).cast("bigint").alias("_price_n"),
+    )
+    measures = [
+        F.sum("_orders").alias("total_orders"),
         F.sum("_sales").alias("total_sales"),
         F.sum("_quantity").alias("total_quantity"),
         F.min("_first").alias("_first_order"),
         F.max("_last").alias("_last_order"),
-        *([(F.sum("_price_sum") / F.sum("_price_n")).alias("avg_selling_price")] if selling_price else []),
-    )
-    others = (
-        lines.select(key, other_key).distinct().groupBy(key).agg(F.count(other_key).alias(distinct_name))
-    )
-    return totals.join(others, totals[key].eqNullSafe(others[key]), "left").drop(others[key])
+        F.sum("_others").alias(distinct_name),
+    ]
+    if selling_price:
+        measures.append((F.sum("_price_sum") / F.sum("_price_n")).alias("avg_selling_price"))
+    return per_order.unionByName(pairs).groupBy(key).agg(*measures)
 
 
 def age_group(age: Column) -> Column:
