@@ -2,37 +2,79 @@
 
 from __future__ import annotations
 
-import re
-
 import pytest
 
 from starhouse import entrypoints as jobs
 
+# Inputs a window may gather into one task: a top-n, or rows aggregated per month, year or key bucket.
+BOUNDED_NODES = {"TakeOrderedAndProject", "GlobalLimit", "CollectLimit"}
+BOUNDED_GROUPS = ("order_month", "order_year", "_bucket")
+
+
+def _children(node):
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return [node.executedPlan()]
+    if name.endswith("QueryStage"):
+        return [node.plan()]
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+def _walk(node):
+    yield node
+    for child in _children(node):
+        yield from _walk(child)
+
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def _bounded(node) -> bool:
+    for n in _walk(node):
+        name = n.nodeName()
+        if name in BOUNDED_NODES:
+            return True
+        if name in ("HashAggregate", "ObjectHashAggregate", "SortAggregate"):
+            described = n.groupingExpressions().toString() + n.output().toString()
+            if any(g in described for g in BOUNDED_GROUPS):
+                return True
+    return False
 
 
-@pytest.mark.parametrize("name", [
+JOBS = [
     "report_customers", "report_products", "top_products_ranked", "top_customers_dense",
-    "lowest_order_levels", "revenue_by_customer", "product_performance", "fact_sales", "check_orphans",
-])
-def test_no_python_udf_and_no_unpartitioned_window_over_rows(spark, data_dir, name):
+    "lowest_order_levels", "rank_comparison", "revenue_by_customer", "product_performance",
+    "cumulative_sales", "ytd_sales", "customer_cohorts", "check_orphans", "quality_report",
+]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_no_python_udf_and_no_unbounded_single_task_window(spark, data_dir, name):
     df = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
     df.collect()
-    plan = _plan(df)
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    for line in plan.splitlines():
-        if re.search(r"\bWindow \[", line) and "windowspecdefinition(" in line:
-            spec = line.split("windowspecdefinition(", 1)[1]
-            # An unpartitioned window may only run over a bounded input (top-n rows or per-bucket offsets).
-            assert not spec.startswith(("customer_key", "order_number")), line
+    root = df._jdf.queryExecution().executedPlan()
+    assert sum(1 for _ in _walk(root)) > 3, "plan walk did not reach the operators"
+    for node in _walk(root):
+        assert node.nodeName() not in ("BatchEvalPython", "ArrowEvalPython"), name
+        if node.nodeName() == "Window" and node.partitionSpec().isEmpty():
+            assert _bounded(node), f"{name}: unpartitioned window over unbounded input\n{node}"
+
+
+def test_surrogate_keys_number_within_buckets(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from starhouse.operators.keys import surrogate_key
+
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/crm_cust_info.parquet").select("cst_id", "cst_key")
+    keyed = surrogate_key(rows, [F.col("cst_id").asc_nulls_last(), F.col("cst_key").asc_nulls_last()], "k")
+    keyed.collect()
+    windows = [n for n in _walk(keyed._jdf.queryExecution().executedPlan()) if n.nodeName() == "Window"]
+    assert windows and all(not w.partitionSpec().isEmpty() for w in windows if "row_number" in w.toString())
 
 
 def test_scan_prunes_columns(spark, data_dir):
     df = jobs.sales_trend(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
-    assert scans and all("ReadSchema: struct<customer_key:bigint,order_date:date,sales_amount:bigint,quantity:bigint>"
-                         in s or "order_date" in s for s in scans)
-    assert all("product_key" not in s.split("ReadSchema:")[1] for s in scans if "ReadSchema:" in s)
+    assert scans
+    for scan in scans:
+        read = scan.split("ReadSchema:")[1] if "ReadSchema:" in scan else scan
+        assert "product_key" not in read and "price" not in read
