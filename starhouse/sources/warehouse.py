@@ -83,7 +83,7 @@ class Warehouse:
             if written is None:
                 written = self.spark.read.parquet(path).schema
             if [(f.name, f.dataType) for f in current] == [(f.name, f.dataType) for f in written]:
-                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_sql_string(path)}")
                 self.spark.sql(f"REFRESH TABLE {qualified}")
                 if comment is not None:
                     self.spark.sql(
@@ -92,7 +92,7 @@ class Warehouse:
                 return
             self.spark.sql(f"DROP TABLE {qualified}")
         clause = f" COMMENT {_sql_string(comment)}" if comment is not None else ""
-        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'{clause}")
+        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION {_sql_string(path)}{clause}")
 
     def table(self, layer: str, name: str) -> DataFrame:
         """The table as this warehouse last wrote it, else as the catalog publishes it."""
