@@ -65,11 +65,12 @@ def dates_outside(df: DataFrame, col: str, earliest: date, latest: date) -> Data
     return df.where((c < date_literal(earliest)) | (c > date_literal(latest))).select(col).distinct()
 
 
-def orphans(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+def orphans(fact: DataFrame, dims: Mapping[str, DataFrame], spread_by: list[str] | None = None) -> DataFrame:
     """Fact rows whose key in ``dims`` (key column -> dimension) is NULL or has no dimension row.
 
     Each dimension must be unique on its key. Both joins spread heavy keys,
-    including the NULL key that all unmatched lines share.
+    including the NULL key that all unmatched lines share; ``spread_by`` names
+    the fact columns hashed into the salt (see :func:`skew_safe_join`).
     """
     marked = fact
     flags = []
@@ -77,7 +78,7 @@ def orphans(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
         flag = f"_found_{i}"
         keys = dim.select(F.col(key).alias(f"_dim_key_{i}"), F.lit(True).alias(flag))
         marked = skew_safe_join(
-            marked, keys, key, f"_dim_key_{i}", "left", lambda key=key: heavy_keys(fact, key)
+            marked, keys, key, f"_dim_key_{i}", "left", lambda key=key: heavy_keys(fact, key), spread_by=spread_by
         ).drop(f"_dim_key_{i}")
         flags.append(flag)
     missing = F.lit(False)

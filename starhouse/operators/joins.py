@@ -78,6 +78,7 @@ def skew_safe_join(
     heavy: list | Callable[[], list] | None = None,
     salts: int = SALTS,
     right_rows: int | None = None,
+    spread_by: list[str] | None = None,
 ) -> DataFrame:
     """``left.join(right, left[left_key] == right[right_key], how)`` with heavy keys spread.
 
@@ -86,6 +87,8 @@ def skew_safe_join(
     giving it, called only when salting is needed). NULL left keys never
     match and are always spread, so they never pile up in one task either.
     ``right_rows`` is the row count of ``right`` when the caller knows it.
+    ``spread_by`` names the left columns hashed into the salt (default: all);
+    naming columns the query reads anyway keeps unused columns out of the scan.
     """
     if how not in ("left", "inner"):
         raise ValueError("skew_safe_join supports 'left' and 'inner'")
@@ -104,7 +107,7 @@ def skew_safe_join(
     if heavy:
         hot_left = hot_left | lk.isin(heavy)
         hot_right = rk.isin(heavy)
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in (spread_by or left.columns)]), F.lit(salts))
     salted_left = left.withColumn("_salt", F.when(hot_left, spread).otherwise(F.lit(0)))
     salted_right = right.withColumn(
         "_salt",

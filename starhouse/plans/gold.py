@@ -101,8 +101,14 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
 
     # Heavy keys are sampled from the silver lines; the second join's left side
     # is the first join's output, whose key distribution is the same.
-    with_product = skew_safe_join(sales, prod, "sls_prd_key", "_product_number", "left", heavy("sls_prd_key"))
-    with_both = skew_safe_join(with_product, cust, "sls_cust_id", "_customer_id", "left", heavy("sls_cust_id"))
+    # The salt hashes the order number and product, which vary within any heavy key.
+    spread_by = ["sls_ord_num", "sls_prd_key"]
+    with_product = skew_safe_join(
+        sales, prod, "sls_prd_key", "_product_number", "left", heavy("sls_prd_key"), spread_by=spread_by
+    )
+    with_both = skew_safe_join(
+        with_product, cust, "sls_cust_id", "_customer_id", "left", heavy("sls_cust_id"), spread_by=spread_by
+    )
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

@@ -242,6 +242,7 @@ def check_orphans(w: WarehouseLayers) -> DataFrame:
     found = orphans(
         w.gold.fact_sales,
         {"product_key": w.gold.dim_products, "customer_key": w.gold.dim_customers},
+        spread_by=["order_number", "product_key", "customer_key"],
     )
     return _labelled("fact_sales", found.select("order_number", "product_key", "customer_key"))
 
