@@ -4,7 +4,7 @@ In a sort-merge join every row of one key goes to one task. When a single key
 holds a large share of the left side (a reseller account with a tenth of all
 sales lines, or the NULL key of unmatched lines), that task does a large share
 of the work. :func:`skew_safe_join` spreads such keys: left rows of a heavy key
-get a salt derived from a hash of the row, and the few right rows of that key
+get a salt derived from a hash of some of its columns, and the few right rows of that key
 are repeated once per salt value. Every left row still meets exactly the right
 rows of its key, so the result equals the plain join.
 
