@@ -86,3 +86,13 @@ def test_ratio_rounds_half_away_from_zero_exactly(spark):
 
     df = spark.createDataFrame([(201, 200), (1, 8), (-1, 8), (5, 0), (None, 3)], "a bigint, b bigint")
     assert [r[0] for r in df.select(ratio(F.col("a"), F.col("b"))).collect()] == [1.01, 0.13, -0.13, None, None]
+
+
+def test_spread_only_redistributes_narrow_inputs(spark):
+    from starhouse.sources.readers import spread
+
+    narrow = spark.range(1000).coalesce(1)
+    wide = spark.range(1000).repartition(8)
+    assert spread(narrow, 4).rdd.getNumPartitions() == 4
+    assert spread(wide, 4) is wide
+    assert sorted(r.id for r in spread(narrow, 4).collect()) == list(range(1000))
