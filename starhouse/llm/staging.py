@@ -1,0 +1,15 @@
+"""Intermediate tables in the session's shared folder: they cut lineage and survive lost executors."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from starhouse.session import new_folder
+
+
+def staged(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back."""
+    spark = df.sparkSession
+    folder = new_folder(spark, kind)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
