@@ -8,7 +8,8 @@ and checks use the reference date ``DEFAULT_AS_OF``.
 
 from __future__ import annotations
 
-import threading
+import hashlib
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,10 +21,12 @@ from starhouse.plans.loads import (
     load_bronze,
     load_silver,
     refresh_warehouse,
+    require_ok,
 )
 from starhouse.plans.model import model_for
 from starhouse.plans.silver import DEFAULT_AS_OF, DEFAULT_LOADED_AT
-from starhouse.session import new_folder
+from starhouse.schemas import schema
+from starhouse.session import new_folder, shared_folder
 from starhouse.sources.readers import RawSources
 from starhouse.sources.warehouse import Warehouse
 from starhouse.streaming import start_silver_sales_stream
@@ -34,7 +37,7 @@ def _gold(spark: SparkSession, sf_dir: str):
 
 
 def _layers(spark: SparkSession, sf_dir: str):
-    return model_for(spark, sf_dir).layers(DEFAULT_AS_OF)
+    return model_for(spark, sf_dir).layers()
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
@@ -243,21 +246,21 @@ def product_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # Reports
-def report_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return model_for(spark, sf_dir).reports(DEFAULT_AS_OF)[0]
+def report_customers(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return model_for(spark, sf_dir, as_of).layers().report_customers
 
 
-def report_products(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return model_for(spark, sf_dir).reports(DEFAULT_AS_OF)[1]
+def report_products(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return model_for(spark, sf_dir, as_of).layers().report_products
 
 
-def report_products_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
+def report_products_catalog(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     g = _gold(spark, sf_dir)
-    return reports.report_products_catalog(g.fact_sales, g.dim_products, DEFAULT_AS_OF)
+    return reports.report_products_catalog(g.fact_sales, g.dim_products, as_of)
 
 
-def report_customers_top_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.report_customers_top_sales(report_customers(spark, sf_dir))
+def report_customers_top_sales(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return reports.report_customers_top_sales(report_customers(spark, sf_dir, as_of))
 
 
 # Data quality
@@ -318,47 +321,41 @@ def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # Loads
-def bronze_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the extracts of ``sf_dir`` into a fresh bronze layer; returns the audit."""
-    return audit_frame(spark, load_bronze(_new_warehouse(spark), RawSources(sf_dir)))
+def bronze_load(spark: SparkSession, sf_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Load the extracts of ``sf_dir`` into a fresh bronze layer; returns the audit, failures included."""
+    return audit_frame(spark, load_bronze(_new_warehouse(spark), RawSources(sf_dir, fmt)))
 
 
-def silver_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load bronze, then rebuild silver from it; returns the silver audit."""
+def silver_load(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF,
+                loaded_at: datetime = DEFAULT_LOADED_AT, fmt: str = "parquet") -> DataFrame:
+    """Load bronze, then rebuild silver from it; returns the silver audit. A bronze failure raises."""
     warehouse = _new_warehouse(spark)
-    bronze = load_bronze(warehouse, RawSources(sf_dir))
-    if any(a.status != "ok" for a in bronze):
-        return audit_frame(spark, [])
-    return audit_frame(spark, load_silver(warehouse, DEFAULT_AS_OF, DEFAULT_LOADED_AT))
+    require_ok(load_bronze(warehouse, RawSources(sf_dir, fmt)))
+    return audit_frame(spark, load_silver(warehouse, as_of, loaded_at))
 
 
-def gold_build(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load bronze and silver, then build and publish gold; returns one row per gold object."""
+def gold_build(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF,
+               loaded_at: datetime = DEFAULT_LOADED_AT, fmt: str = "parquet") -> DataFrame:
+    """Load bronze and silver, build and publish gold; one row per gold object. Any failure raises."""
     warehouse = _new_warehouse(spark)
-    for step in (lambda: load_bronze(warehouse, RawSources(sf_dir)),
-                 lambda: load_silver(warehouse, DEFAULT_AS_OF, DEFAULT_LOADED_AT)):
-        if any(a.status != "ok" for a in step()):
-            return gold_frame(spark, [])
-    return gold_frame(spark, [a for a in build_gold(warehouse, DEFAULT_AS_OF) if a.status == "ok"])
+    require_ok(load_bronze(warehouse, RawSources(sf_dir, fmt)))
+    require_ok(load_silver(warehouse, as_of, loaded_at))
+    return gold_frame(spark, require_ok(build_gold(warehouse, as_of)))
 
 
-def warehouse_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+def warehouse_refresh(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF,
+                      loaded_at: datetime = DEFAULT_LOADED_AT, fmt: str = "parquet") -> DataFrame:
     """The whole refresh into a fresh warehouse: bronze, silver, gold, then the quality suite."""
-    return refresh_warehouse(_new_warehouse(spark), RawSources(sf_dir), DEFAULT_AS_OF, DEFAULT_LOADED_AT)
-
-
-_REFRESHED: dict[tuple, Warehouse] = {}
-_REFRESH_LOCK = threading.Lock()
+    return refresh_warehouse(_new_warehouse(spark), RawSources(sf_dir, fmt), as_of, loaded_at)
 
 
 def _refreshed(spark: SparkSession, sf_dir: str) -> Warehouse:
-    key = (id(spark), sf_dir.rstrip("/"))
-    with _REFRESH_LOCK:
-        if key not in _REFRESHED:
-            warehouse = _new_warehouse(spark)
-            refresh_warehouse(warehouse, RawSources(sf_dir), DEFAULT_AS_OF, DEFAULT_LOADED_AT).collect()
-            _REFRESHED[key] = warehouse
-        return _REFRESHED[key]
+    """A warehouse fully loaded from ``sf_dir``; any failure raises."""
+    warehouse = _new_warehouse(spark)
+    require_ok(load_bronze(warehouse, RawSources(sf_dir)))
+    require_ok(load_silver(warehouse))
+    require_ok(build_gold(warehouse))
+    return warehouse
 
 
 def table_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -371,11 +368,17 @@ def column_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # Streaming
 def silver_sales_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the sales extract of ``sf_dir`` into a fresh silver sales table; returns the table."""
-    folder = new_folder(spark, "stream")
-    query = start_silver_sales_stream(
-        spark, sf_dir, f"{folder}/silver/crm_sales_details", f"{folder}/_checkpoint",
-        file_pattern="crm_sales_details*.parquet",
-    )
-    query.awaitTermination()
-    return spark.read.parquet(f"{folder}/silver/crm_sales_details")
+    """Append what is new in the sales extract of ``sf_dir`` to its silver sales table; returns the table.
+
+    Table and progress lie in one place per extract, so a second call adds only new files.
+    """
+    extract = RawSources(sf_dir).path("crm_sales_details")
+    folder = f"{shared_folder(spark)}/starhouse/stream-{hashlib.sha256(extract.encode()).hexdigest()[:16]}"
+    table = f"{folder}/crm_sales_details"
+    # A stream reads folders: that of the extract's parts, or the one in which a single file lies.
+    path = spark._jvm.org.apache.hadoop.fs.Path(extract)
+    single = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isFile()
+    start_silver_sales_stream(
+        spark, sf_dir if single else extract, table, f"{folder}/progress",
+        file_pattern=path.getName() if single else "*.parquet").awaitTermination()
+    return spark.read.schema(schema("silver", "crm_sales_details")).parquet(table)

@@ -3,70 +3,37 @@
 In a sort-merge join every row of one key goes to one task. When a single key
 holds a large share of the left side (a reseller account with a tenth of all
 sales lines, or the NULL key of unmatched lines), that task does a large share
-of the work. :func:`skew_safe_join` spreads such keys: left rows of a heavy key
-get a salt derived from a hash of some of its columns, and the few right rows of that key
-are repeated once per salt value. Every left row still meets exactly the right
-rows of its key, so the result equals the plain join.
-
-Heavy keys are found from a bounded sample of the left key column; the
-sample only decides which keys to salt, and every row of the left side is
-joined. Which keys are salted only affects balance, never the result. When the right side is
-counted and fits under the session's broadcast threshold, it is broadcast
-instead: the left side is then not shuffled at all, so no key can be hot.
+of the work. :func:`skew_safe_join` counts the rows of every key and gives a key
+of more than ``target_rows`` rows as many salts as keep each of its groups
+below that. The few right rows of such a key are repeated once per salt, so
+every left row meets exactly the right rows of its key, as in the plain join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_ROWS = 200_000  # rows of the left key column inspected to find heavy keys
-HEAVY_SHARE = 0.01  # a key with at least this share of the sample is salted
-MAX_HEAVY_KEYS = 100  # at most 1 / HEAVY_SHARE keys can pass; any key beyond it still joins exactly, unsalted
-SALTS = 64  # tasks a heavy key is spread over
-BYTES_PER_KEY_ROW = 32  # a broadcast key row: join key and one or two small columns
-
-_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+TARGET_ROWS = 5_000_000
 
 
-def broadcast_row_limit(spark: SparkSession) -> int:
-    """Rows of a narrow key table that fit under ``spark.sql.autoBroadcastJoinThreshold``."""
-    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b")).strip().lower()
-    digits = text.rstrip("abcdefghijklmnopqrstuvwxyz")
-    threshold = int(digits) * _UNITS.get(text[len(digits):] or "b", 1)
-    return max(0, threshold // BYTES_PER_KEY_ROW)
+def heavy_keys(df: DataFrame, key: str, target_rows: int = TARGET_ROWS) -> DataFrame:
+    """Keys of more than ``target_rows`` rows, with their number of salts: _heavy, _salts.
 
+    At most rows / target_rows keys qualify. Twice the salts that equal groups
+    would need leave room for an uneven hash.
+    """
+    return (df.groupBy(F.col(key).alias("_heavy")).agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") > target_rows)
+            .select("_heavy", F.ceil(2 * F.col("_rows") / target_rows).cast("int").alias("_salts")))
 
-def heavy_keys(
-    df: DataFrame,
-    key: str,
-    sample_rows: int = SAMPLE_ROWS,
-    share: float = HEAVY_SHARE,
-    total: int | None = None,
-) -> list:
-    """Non-NULL values of ``key`` holding at least ``share`` of a sample of ``df``.
 
-    ``total`` is the row count of ``df`` when the caller already knows it.
-    """
-    if total is None:
-        total = df.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, sample_rows / total)
-    sample = df.select(key).sample(fraction=fraction, seed=17) if fraction < 1.0 else df.select(key)
-    threshold = max(2.0, share * sample_rows * min(1.0, total / sample_rows))
-    rows = (
-        sample.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= threshold)
-        .orderBy(F.col("count").desc())
-        .limit(MAX_HEAVY_KEYS)
-        .collect()
-    )
-    return [r[0] for r in rows]
+def salted(df: DataFrame, key: str, heavy: DataFrame, spread_by: list[str] | None = None) -> DataFrame:
+    """``df`` with ``_salt``: below the key's number of salts for heavy keys, else 0."""
+    hashed = F.xxhash64(*[F.col(c) for c in (spread_by or df.columns)])
+    return (df.join(F.broadcast(heavy), F.col(key).eqNullSafe(F.col("_heavy")), "left")
+            .withColumn("_salt", F.coalesce(F.pmod(hashed, F.col("_salts")), F.lit(0)).cast("int"))
+            .drop("_heavy", "_salts"))
 
 
 def skew_safe_join(
@@ -75,47 +42,22 @@ def skew_safe_join(
     left_key: str,
     right_key: str,
     how: str = "left",
-    heavy: list | Callable[[], list] | None = None,
-    salts: int = SALTS,
-    right_rows: int | None = None,
+    target_rows: int = TARGET_ROWS,
     spread_by: list[str] | None = None,
 ) -> DataFrame:
     """``left.join(right, left[left_key] == right[right_key], how)`` with heavy keys spread.
 
     ``how`` is 'left' or 'inner'. Right columns must not clash with left ones.
-    ``heavy`` overrides the sampled heavy-key list (a list, or a function
-    giving it, called only when salting is needed). NULL left keys never
-    match and are always spread, so they never pile up in one task either.
-    ``right_rows`` is the row count of ``right`` when the caller knows it.
     ``spread_by`` names the left columns hashed into the salt (default: all);
     naming columns the query reads anyway keeps unused columns out of the scan.
+    Whether a small right side is broadcast is left to Spark.
     """
     if how not in ("left", "inner"):
         raise ValueError("skew_safe_join supports 'left' and 'inner'")
-    if right_rows is None:
-        right_rows = right.count()
-    if right_rows <= broadcast_row_limit(left.sparkSession):
-        # Counted, so its size is bounded: broadcast it and leave the left side in place.
-        return left.join(F.broadcast(right), F.col(left_key) == F.col(right_key), how)
-    if heavy is None:
-        heavy = heavy_keys(left, left_key)
-    elif callable(heavy):
-        heavy = heavy()
-    lk, rk = F.col(left_key), F.col(right_key)
-    hot_left = lk.isNull()
-    hot_right = F.lit(False)
-    if heavy:
-        hot_left = hot_left | lk.isin(heavy)
-        hot_right = rk.isin(heavy)
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in (spread_by or left.columns)]), F.lit(salts))
-    salted_left = left.withColumn("_salt", F.when(hot_left, spread).otherwise(F.lit(0)))
-    salted_right = right.withColumn(
-        "_salt",
-        F.explode(F.when(hot_right, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    ).withColumnRenamed("_salt", "_rsalt")
-    joined = salted_left.join(
-        salted_right,
-        (F.col(left_key) == F.col(right_key)) & (F.col("_salt") == F.col("_rsalt")),
-        how,
-    )
-    return joined.drop("_salt", "_rsalt")
+    heavy = heavy_keys(left, left_key, target_rows)
+    repeated = (
+        right.join(F.broadcast(heavy), F.col(right_key) == F.col("_heavy"), "left")
+        .withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
+        .drop("_heavy", "_salts"))
+    same = (F.col(left_key) == F.col(right_key)) & (F.col("_salt") == F.col("_rsalt"))
+    return salted(left, left_key, heavy, spread_by).join(repeated, same, how).drop("_salt", "_rsalt")

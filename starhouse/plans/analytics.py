@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from starhouse.functions.dates import month_boundaries
 from starhouse.functions.numeric import exact_quotient, ratio
 from starhouse.functions.ordering import asc_last, desc_first
-from starhouse.operators.joins import skew_safe_join
 from starhouse.plans.explore import per_dimension
 
 MIN_MONTHS = 12
@@ -61,7 +60,8 @@ def cumulative_sales(fact: DataFrame, window: int = 3) -> DataFrame:
         "order_month",
         "monthly_sales",
         F.sum("monthly_sales").over(by_month.rowsBetween(Window.unboundedPreceding, 0)).alias("running_total_sales"),
-        F.round(F.avg("_avg_price").over(by_month.rowsBetween(-(window - 1), 0)), 2)
+        # The first rounding takes out what the cut-off monthly means lack, so that an exact half stays one.
+        F.round(F.round(F.avg("_avg_price").over(by_month.rowsBetween(-(window - 1), 0)), 16), 2)
         .cast("double")
         .alias("moving_avg_price_3m"),
     ).orderBy("order_month")
@@ -211,25 +211,20 @@ def customer_cohorts(fact: DataFrame) -> DataFrame:
     number of the cohort's customers with a dated line in that month,
     ``total_sales`` their sales, and ``retention_pct`` the active share of the
     cohort, exact and rounded to 2 places. Lines without a customer are left
-    out. Each line meets its customer's cohort through a skew-safe join, so a
-    customer with a large share of the lines does not land in one task.
+    out. Lines are summed per customer and month first, so a customer has at most
+    one row per month when their first month is found.
     """
-    lines = dated(fact).where(F.col("customer_key").isNotNull()).select(
-        "customer_key", F.trunc("order_date", "month").alias("order_month"), "sales_amount"
-    )
-    firsts = lines.groupBy(F.col("customer_key").alias("_cohort_key")).agg(
-        F.min("order_month").alias("cohort_month")
-    )
-    joined = skew_safe_join(lines, firsts, "customer_key", "_cohort_key", "inner")
-    cells = joined.groupBy(
+    months = dated(fact).where(F.col("customer_key").isNotNull()).groupBy(
+        "customer_key", F.trunc("order_date", "month").alias("order_month")
+    ).agg(F.sum("sales_amount").alias("sales"))
+    first = F.min("order_month").over(Window.partitionBy("customer_key"))
+    cells = months.withColumn("cohort_month", first).groupBy(
         "cohort_month", month_boundaries(F.col("cohort_month"), F.col("order_month")).alias("months_since")
-    ).agg(
-        F.count_distinct("customer_key").alias("active_customers"),
-        F.sum("sales_amount").alias("total_sales"),
-    )
-    sizes = firsts.groupBy(F.col("cohort_month").alias("_size_month")).agg(F.count(F.lit(1)).alias("cohort_size"))
+    ).agg(F.count(F.lit(1)).alias("active_customers"), F.sum("sales").alias("total_sales"))
+    # In its first month every customer of a cohort is active.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
     return (
-        cells.join(sizes, F.col("cohort_month") == F.col("_size_month"), "inner")
+        cells.withColumn("cohort_size", size)
         .select(
             "cohort_month",
             "months_since",

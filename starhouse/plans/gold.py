@@ -8,14 +8,13 @@ joins spread heavy keys over several tasks.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.operators.joins import heavy_keys, skew_safe_join
+from starhouse.operators.joins import skew_safe_join
 from starhouse.operators.keys import prefer_source, surrogate_key
-from starhouse.plans.silver import SilverTables
 from starhouse.schemas import column_names
 
 
@@ -90,25 +89,10 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     """
     prod = products.select(F.col("product_number").alias("_product_number"), "product_key")
     cust = customers.select(F.col("customer_id").alias("_customer_id"), "customer_key")
-    lines: list[int] = []
-
-    def heavy(key: str):
-        def find() -> list:
-            if not lines:
-                lines.append(sales.count())
-            return heavy_keys(sales, key, total=lines[0])
-        return find
-
-    # Heavy keys are sampled from the silver lines; the second join's left side
-    # is the first join's output, whose key distribution is the same.
     # The salt hashes the order number and product, which vary within any heavy key.
     spread_by = ["sls_ord_num", "sls_prd_key"]
-    with_product = skew_safe_join(
-        sales, prod, "sls_prd_key", "_product_number", "left", heavy("sls_prd_key"), spread_by=spread_by
-    )
-    with_both = skew_safe_join(
-        with_product, cust, "sls_cust_id", "_customer_id", "left", heavy("sls_cust_id"), spread_by=spread_by
-    )
+    with_product = skew_safe_join(sales, prod, "sls_prd_key", "_product_number", "left", spread_by=spread_by)
+    with_both = skew_safe_join(with_product, cust, "sls_cust_id", "_customer_id", "left", spread_by=spread_by)
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
@@ -122,30 +106,20 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     )
 
 
-@dataclass
 class GoldTables:
-    """The star schema of one silver snapshot."""
-
-    dim_customers: DataFrame
-    dim_products: DataFrame
-    fact_sales: DataFrame
-
-    @classmethod
-    def build(cls, spark: SparkSession, silver: SilverTables, folder: str, buckets: int | None = None) -> "GoldTables":
-        """Write both dimensions, then the fact from the written dimensions, under ``folder``."""
-        def write(name: str, df: DataFrame) -> DataFrame:
-            path = f"{folder.rstrip('/')}/{name}"
-            df.write.mode("errorifexists").parquet(path)
-            return spark.read.parquet(path)
-
-        customers = write("dim_customers", dim_customers(
-            silver.customers, silver.demographics, silver.locations, buckets))
-        products = write("dim_products", dim_products(silver.products, silver.categories, buckets))
-        return cls(customers, products, write("fact_sales", fact_sales(silver.sales, products, customers)))
-
-    def by_name(self) -> dict[str, DataFrame]:
-        return {
-            "dim_customers": self.dim_customers,
-            "dim_products": self.dim_products,
-            "fact_sales": self.fact_sales,
-        }
+    """The star schema of one silver snapshot, each table fetched when it is first asked for."""
+
+    def __init__(self, table: Callable[[str], DataFrame]):
+        self.table = table
+
+    @property
+    def dim_customers(self) -> DataFrame:
+        return self.table("dim_customers")
+
+    @property
+    def dim_products(self) -> DataFrame:
+        return self.table("dim_products")
+
+    @property
+    def fact_sales(self) -> DataFrame:
+        return self.table("fact_sales")

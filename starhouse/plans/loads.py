@@ -16,7 +16,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.plans.gold import GoldTables, dim_customers, dim_products, fact_sales
+from starhouse.plans.gold import dim_customers, dim_products, fact_sales
 from starhouse.plans.model import WarehouseLayers
 from starhouse.plans.quality import quality_report
 from starhouse.plans.reports import report_customers, report_products
@@ -46,9 +46,16 @@ class AuditRow:
     seconds: int
 
 
-def _message(error: Exception) -> str:
-    lines = [line.strip() for line in str(error).splitlines() if line.strip()]
-    return (lines[0] if lines else type(error).__name__)[:1000]
+class LoadError(RuntimeError):
+    """A load stopped at a table; the message holds the table's whole error."""
+
+
+def require_ok(audit: list[AuditRow]) -> list[AuditRow]:
+    """``audit``, or a LoadError naming its failed table."""
+    for a in audit:
+        if a.status != "ok":
+            raise LoadError(f"{a.layer}.{a.table_name} failed: {a.error}")
+    return audit
 
 
 def _rows_now(warehouse: Warehouse, layer: str, name: str) -> int:
@@ -72,7 +79,7 @@ def load_tables(
             audit.append(AuditRow(layer, name, rows, "ok", None, int(time.monotonic() - started)))
         except Exception as error:  # the audit row records the failure, then the load stops
             audit.append(AuditRow(
-                layer, name, _rows_now(warehouse, layer, name), "failed", _message(error),
+                layer, name, _rows_now(warehouse, layer, name), "failed", str(error) or type(error).__name__,
                 int(time.monotonic() - started),
             ))
             break
@@ -98,21 +105,16 @@ def bronze_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def silver_tables(warehouse: Warehouse) -> SilverTables:
-    return SilverTables.from_tables({name: warehouse.table("silver", name) for name in SILVER_LOAD_ORDER})
+    return SilverTables(lambda name: warehouse.table("silver", name))
 
 
 def load_silver(
     warehouse: Warehouse, as_of: date = DEFAULT_AS_OF, loaded_at: datetime = DEFAULT_LOADED_AT
 ) -> list[AuditRow]:
     """Rebuild the six silver tables from bronze with the cleansing rules."""
-    tables: dict[str, DataFrame] = {}
-
-    def build(name: str) -> DataFrame:
-        if not tables:
-            tables.update(SilverTables.from_raw(bronze_tables(warehouse), as_of, loaded_at).by_table())
-        return tables[name]
-
-    return load_tables(warehouse, "silver", [(name, lambda name=name: build(name)) for name in SILVER_LOAD_ORDER])
+    tables = SilverTables.from_raw(bronze_tables(warehouse), as_of, loaded_at)
+    return load_tables(
+        warehouse, "silver", [(name, lambda name=name: tables.table(name)) for name in SILVER_LOAD_ORDER])
 
 
 def build_gold(warehouse: Warehouse, as_of: date = DEFAULT_AS_OF) -> list[AuditRow]:
@@ -144,15 +146,8 @@ def gold_frame(spark: SparkSession, audit: list[AuditRow]) -> DataFrame:
 
 def warehouse_layers(warehouse: Warehouse, as_of: date = DEFAULT_AS_OF) -> WarehouseLayers:
     """The published tables of every layer, as the quality suite reads them."""
-    gold = GoldTables(
-        warehouse.table("gold", "dim_customers"),
-        warehouse.table("gold", "dim_products"),
-        warehouse.table("gold", "fact_sales"),
-    )
     return WarehouseLayers(
-        bronze_tables(warehouse), silver_tables(warehouse), gold,
-        warehouse.table("gold", "report_customers"), warehouse.table("gold", "report_products"), as_of,
-    )
+        bronze_tables(warehouse), silver_tables(warehouse), lambda name: warehouse.table("gold", name), as_of)
 
 
 def refresh_warehouse(

@@ -1,103 +1,93 @@
-"""One warehouse snapshot built from a folder of raw extracts.
+"""One warehouse snapshot over a folder of raw extracts, built table by table on demand.
 
 Bronze is the typed extracts, silver their cleaned form, and gold the star
-schema and both reports. Silver and gold are written once to the session's
-shared folder and read back, so every query sees the same surrogate keys
-(keys are only stable within one snapshot) and none repeats the build.
+schema and both reports. A table is built when a query first asks for it, from
+the tables it needs and no others, written to the session's shared folder and
+read back, so every query sees the same surrogate keys (keys are only stable
+within one snapshot) and none repeats the build.
 """
 
 from __future__ import annotations
 
 import threading
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.plans.gold import GoldTables
+from starhouse.plans.gold import GoldTables, dim_customers, dim_products, fact_sales
 from starhouse.plans.reports import report_customers, report_products
 from starhouse.plans.silver import DEFAULT_AS_OF, DEFAULT_LOADED_AT, SilverTables
 from starhouse.session import new_folder
 from starhouse.sources.readers import RawSources
 
 
-@dataclass
 class WarehouseLayers:
-    """DataFrames of every layer of one snapshot; reports use ``as_of``."""
+    """DataFrames of every layer of one snapshot, fetched on demand; reports use ``as_of``."""
 
-    bronze: dict[str, DataFrame]
-    silver: SilverTables
-    gold: GoldTables
-    report_customers: DataFrame
-    report_products: DataFrame
-    as_of: date = DEFAULT_AS_OF
-
-
-@dataclass
-class SalesModel:
-    """Lazily built layers over one set of raw extracts."""
-
-    spark: SparkSession
-    sources: RawSources
-    as_of: date = DEFAULT_AS_OF
-    loaded_at: datetime = DEFAULT_LOADED_AT
-    _bronze: dict[str, DataFrame] | None = None
-    _silver: SilverTables | None = None
-    _gold: GoldTables | None = None
-    _reports: dict[date, tuple[DataFrame, DataFrame]] = field(default_factory=dict)
-    _folder: str | None = None
+    def __init__(self, bronze: Mapping[str, DataFrame], silver: SilverTables,
+                 gold_table: Callable[[str], DataFrame], as_of: date = DEFAULT_AS_OF):
+        self.bronze, self.silver, self.gold, self.as_of = bronze, silver, GoldTables(gold_table), as_of
 
     @property
-    def folder(self) -> str:
-        if self._folder is None:
-            self._folder = new_folder(self.spark, "snapshot")
-        return self._folder
+    def report_customers(self) -> DataFrame:
+        return self.gold.table("report_customers")
 
     @property
-    def bronze(self) -> dict[str, DataFrame]:
-        if self._bronze is None:
-            self._bronze = self.sources.read_all(self.spark)
-        return self._bronze
+    def report_products(self) -> DataFrame:
+        return self.gold.table("report_products")
 
-    @property
-    def silver(self) -> SilverTables:
-        """The silver tables, written once to the snapshot folder and read back."""
-        if self._silver is None:
-            built = SilverTables.from_raw(self.bronze, self.as_of, self.loaded_at).by_table()
-            written = {}
-            for name, df in built.items():
-                path = f"{self.folder}/silver/{name}"
-                df.write.mode("errorifexists").parquet(path)
-                written[name] = self.spark.read.parquet(path)
-            self._silver = SilverTables.from_tables(written)
-        return self._silver
 
-    @property
-    def gold(self) -> GoldTables:
-        if self._gold is None:
-            self._gold = GoldTables.build(self.spark, self.silver, f"{self.folder}/gold")
-        return self._gold
-
-    def reports(self, as_of: date | None = None) -> tuple[DataFrame, DataFrame]:
-        """(report_customers, report_products) at ``as_of``, written once per date."""
-        as_of = as_of or self.as_of
-        if as_of not in self._reports:
-            gold = self.gold
-            built = {
-                "report_customers": report_customers(gold.fact_sales, gold.dim_customers, as_of),
-                "report_products": report_products(gold.fact_sales, gold.dim_products, as_of),
-            }
-            read = []
-            for name, df in built.items():
-                path = f"{self.folder}/reports-{as_of.isoformat()}/{name}"
-                df.write.mode("errorifexists").parquet(path)
-                read.append(self.spark.read.parquet(path))
-            self._reports[as_of] = (read[0], read[1])
-        return self._reports[as_of]
-
-    def layers(self, as_of: date | None = None) -> WarehouseLayers:
-        customers, products = self.reports(as_of)
-        return WarehouseLayers(self.bronze, self.silver, self.gold, customers, products, as_of or self.as_of)
+class RawTables(dict):
+    """Typed extracts by name, opened when first asked for."""
+
+    def __init__(self, spark: SparkSession, sources: RawSources):
+        super().__init__()
+        self.spark, self.sources = spark, sources
+
+    def __missing__(self, name: str) -> DataFrame:
+        self[name] = table = self.sources.read(self.spark, name)
+        return table
+
+
+class SalesModel:
+    """The layers over one set of raw extracts."""
+
+    def __init__(self, spark: SparkSession, sources: RawSources,
+                 as_of: date = DEFAULT_AS_OF, loaded_at: datetime = DEFAULT_LOADED_AT):
+        self.spark, self.as_of = spark, as_of
+        self.bronze = RawTables(spark, sources)
+        cleaned = SilverTables.from_raw(self.bronze, as_of, loaded_at)
+        self.silver = SilverTables(lambda name: self._written(f"silver-{name}", lambda: cleaned.table(name)))
+        self.gold = GoldTables(lambda name: self._written(f"gold-{name}", lambda: self._build_gold(name)))
+        self._tables: dict[str, DataFrame] = {}
+        self._lock = threading.RLock()
+
+    def _written(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table, written once. A failed attempt leaves nothing behind that a second one would meet."""
+        with self._lock:
+            if name not in self._tables:
+                path = new_folder(self.spark, name)
+                build().write.parquet(path)
+                self._tables[name] = self.spark.read.parquet(path)
+            return self._tables[name]
+
+    def _build_gold(self, name: str) -> DataFrame:
+        silver, gold = self.silver, self.gold
+        if name == "dim_customers":
+            return dim_customers(silver.customers, silver.demographics, silver.locations)
+        if name == "dim_products":
+            return dim_products(silver.products, silver.categories)
+        if name == "fact_sales":
+            return fact_sales(silver.sales, gold.dim_products, gold.dim_customers)
+        if name == "report_customers":
+            return report_customers(gold.fact_sales, gold.dim_customers, self.as_of)
+        if name == "report_products":
+            return report_products(gold.fact_sales, gold.dim_products, self.as_of)
+        raise KeyError(name)
+
+    def layers(self) -> WarehouseLayers:
+        return WarehouseLayers(self.bronze, self.silver, self.gold.table, self.as_of)
 
 
 _MODELS: dict[tuple, SalesModel] = {}

@@ -247,6 +247,15 @@ def check_orphans(w: WarehouseLayers) -> DataFrame:
     return _labelled("fact_sales", found.select("order_number", "product_key", "customer_key"))
 
 
+def _orphan_count(w: WarehouseLayers) -> DataFrame:
+    """The number of rows of :func:`check_orphans`, from line counts per pair of keys."""
+    pairs = w.gold.fact_sales.groupBy("product_key", "customer_key").agg(F.count(F.lit(1)).alias("lines"))
+    lost = orphans(pairs, {"product_key": w.gold.dim_products, "customer_key": w.gold.dim_customers})
+    return lost.agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("violations")).select(
+        F.lit("check_orphans").alias("check"), F.lit("fact_sales").alias("target"),
+        F.col("violations").cast("bigint"), F.lit(0).cast("bigint").alias("disallowed"))
+
+
 def _missing_key_rules(w: WarehouseLayers) -> list[tuple[str, DataFrame, Column]]:
     fact = w.gold.fact_sales
     return [
@@ -362,7 +371,6 @@ def quality_report(w: WarehouseLayers) -> DataFrame:
         "check_amounts": check_amounts,
         "check_date_range": check_date_range,
         "reconcile": reconcile,
-        "check_orphans": check_orphans,
         "segment_distribution": segment_distribution,
     }
     frames = [_violations(name, fn(w)) for name, fn in grouped.items()]
@@ -374,7 +382,7 @@ def quality_report(w: WarehouseLayers) -> DataFrame:
     counted = _count_rules(rules).select(
         "check", "target", F.col("violations").cast("bigint"), F.lit(0).cast("bigint").alias("disallowed")
     )
-    found = _union(frames + [counted])
+    found = _union([*frames, counted, _orphan_count(w)])
     spark = w.gold.fact_sales.sparkSession
     labels = spark.createDataFrame(
         [(i, check, target) for i, (check, target) in enumerate(

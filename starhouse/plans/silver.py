@@ -7,7 +7,7 @@ customers (latest row per id) and products (validity per key) shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +24,7 @@ from starhouse.operators.cleanse import (
     validity_end,
     without_prefix,
 )
-from starhouse.schemas import column_names
-from starhouse.sources.readers import spread
+from starhouse.schemas import SILVER_LOAD_ORDER, column_names
 
 DEFAULT_AS_OF = date(2025, 7, 1)
 DEFAULT_LOADED_AT = datetime(2025, 7, 1, 0, 0, 0)
@@ -84,11 +83,8 @@ def silver_sales(raw: DataFrame, loaded_at: datetime = DEFAULT_LOADED_AT) -> Dat
     """Dates parsed (order date guarded) and amounts repaired; no line is dropped.
 
     This is a single projection, so it also runs unchanged on a streaming
-    DataFrame. The cleaning is CPU-heavy, so a batch input read by fewer
-    tasks than the session has cores is spread first (see
-    :func:`starhouse.sources.readers.spread`).
+    DataFrame.
     """
-    raw = spread(raw)
     sales, price = repaired_amounts(F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price"))
     return raw.select(
         "sls_ord_num",
@@ -152,51 +148,53 @@ def silver_products(raw: DataFrame, loaded_at: datetime = DEFAULT_LOADED_AT) ->
     )
 
 
-@dataclass
 class SilverTables:
-    """The six silver DataFrames of one load."""
+    """The six silver DataFrames of one load, each built when it is first asked for."""
 
-    customers: DataFrame
-    categories: DataFrame
-    sales: DataFrame
-    demographics: DataFrame
-    locations: DataFrame
-    products: DataFrame
+    def __init__(self, table: Callable[[str], DataFrame]):
+        self.table = table
 
     @classmethod
     def from_raw(
         cls,
-        raw: dict[str, DataFrame],
+        raw: Mapping[str, DataFrame],
         as_of: date = DEFAULT_AS_OF,
         loaded_at: datetime = DEFAULT_LOADED_AT,
     ) -> "SilverTables":
-        return cls(
-            customers=silver_customers(raw["crm_cust_info"], loaded_at),
-            categories=silver_categories(raw["erp_px_cat_g1v2"], loaded_at),
-            sales=silver_sales(raw["crm_sales_details"], loaded_at),
-            demographics=silver_demographics(raw["erp_cust_az12"], as_of, loaded_at),
-            locations=silver_locations(raw["erp_loc_a101"], loaded_at),
-            products=silver_products(raw["crm_prd_info"], loaded_at),
-        )
+        clean = {
+            "crm_cust_info": lambda df: silver_customers(df, loaded_at),
+            "erp_px_cat_g1v2": lambda df: silver_categories(df, loaded_at),
+            "crm_sales_details": lambda df: silver_sales(df, loaded_at),
+            "erp_cust_az12": lambda df: silver_demographics(df, as_of, loaded_at),
+            "erp_loc_a101": lambda df: silver_locations(df, loaded_at),
+            "crm_prd_info": lambda df: silver_products(df, loaded_at),
+        }
+        return cls(lambda name: clean[name](raw[name]))
 
     def by_table(self) -> dict[str, DataFrame]:
         """Silver DataFrames under their table names, in load order."""
-        return {
-            "crm_cust_info": self.customers,
-            "erp_px_cat_g1v2": self.categories,
-            "crm_sales_details": self.sales,
-            "erp_cust_az12": self.demographics,
-            "erp_loc_a101": self.locations,
-            "crm_prd_info": self.products,
-        }
+        return {name: self.table(name) for name in SILVER_LOAD_ORDER}
 
-    @classmethod
-    def from_tables(cls, tables: dict[str, DataFrame]) -> "SilverTables":
-        return cls(
-            customers=tables["crm_cust_info"],
-            categories=tables["erp_px_cat_g1v2"],
-            sales=tables["crm_sales_details"],
-            demographics=tables["erp_cust_az12"],
-            locations=tables["erp_loc_a101"],
-            products=tables["crm_prd_info"],
-        )
+    @property
+    def customers(self) -> DataFrame:
+        return self.table("crm_cust_info")
+
+    @property
+    def categories(self) -> DataFrame:
+        return self.table("erp_px_cat_g1v2")
+
+    @property
+    def sales(self) -> DataFrame:
+        return self.table("crm_sales_details")
+
+    @property
+    def demographics(self) -> DataFrame:
+        return self.table("erp_cust_az12")
+
+    @property
+    def locations(self) -> DataFrame:
+        return self.table("erp_loc_a101")
+
+    @property
+    def products(self) -> DataFrame:
+        return self.table("crm_prd_info")

@@ -38,8 +38,9 @@ def read_source(spark: SparkSession, path: str, table_schema: T.StructType) -> D
 def conform(df: DataFrame, table_schema: T.StructType, label: str = "table") -> DataFrame:
     """Select the declared columns by name, in declared order and types.
 
-    A missing column fails at once. A column stored with another type is cast,
-    and any value the cast cannot represent raises when the data is read.
+    A missing column fails at once. A column stored with another type is cast, and
+    any value that the cast loses or changes, such as 1.5 for a bigint or a time
+    of day for a date, raises when the data is read.
     """
     present = {f.name.lower(): f for f in df.schema.fields}
     out = []
@@ -50,8 +51,11 @@ def conform(df: DataFrame, table_schema: T.StructType, label: str = "table") ->
         c = F.col(source.name)
         if source.dataType != field.dataType:
             cast = c.try_cast(field.dataType)
+            lost = cast.isNull()
+            if not isinstance(source.dataType, T.StringType):
+                lost = lost | (cast.try_cast(source.dataType) != c)
             c = F.when(
-                c.isNotNull() & cast.isNull(),
+                c.isNotNull() & lost,
                 F.raise_error(
                     F.concat(
                         F.lit(f"{label}.{field.name}: value does not fit "
@@ -64,27 +68,6 @@ def conform(df: DataFrame, table_schema: T.StructType, label: str = "table") ->
     return df.select(out)
 
 
-def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
-    """``df`` spread over at least ``parallelism`` partitions (default: the session's).
-
-    An extract stored as one large file or row group is read by a single task,
-    and every narrow step after it would stay single-threaded. Such inputs are
-    redistributed once; inputs already split into enough partitions, as large
-    extracts of many files are, are returned unchanged, without a shuffle.
-    """
-    spark = df.sparkSession
-    if parallelism is None:
-        try:
-            parallelism = spark.sparkContext.defaultParallelism
-        except Exception:  # Spark Connect sessions have no SparkContext
-            return df
-    try:
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(parallelism) if partitions < parallelism else df
-
-
 def read_extract(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw extract under its declared bronze schema."""
     table_schema = schema("bronze", name)

@@ -95,14 +95,23 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION {_sql_string(path)}{clause}")
 
     def table(self, layer: str, name: str) -> DataFrame:
-        """The table as this warehouse last wrote it, else as the catalog publishes it."""
-        path = self._published.get((layer, name))
-        if path is not None:
-            return self.spark.read.parquet(path)
-        return self.spark.table(self.qualified(layer, name))
+        """The table as this warehouse last wrote it, in this session or an earlier one."""
+        path = self._published.get((layer, name)) or self._catalog_path(layer, name)
+        if path is None:
+            raise LookupError(f"{self.qualified(layer, name)} has not been written to {self.root}")
+        return self.spark.read.parquet(path)
+
+    def _catalog_path(self, layer: str, name: str) -> str | None:
+        """Where the catalog's table lies, if it is under this warehouse's root."""
+        qualified = self.qualified(layer, name)
+        if not self.spark.catalog.tableExists(qualified):
+            return None
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where("col_name = 'Location'").first()
+        folder = self.root.split(":", 1)[-1].strip("/") + "/"
+        return described.data_type if described and folder in described.data_type else None
 
     def has_table(self, layer: str, name: str) -> bool:
-        return (layer, name) in self._published or self.spark.catalog.tableExists(self.qualified(layer, name))
+        return (layer, name) in self._published or self._catalog_path(layer, name) is not None
 
     def row_count(self, layer: str, name: str) -> int:
         return self.table(layer, name).count()

@@ -53,22 +53,20 @@ def test_skew_safe_join_equals_plain_join(spark):
                                   "rk bigint, name string")
     for how in ("left", "inner"):
         plain = left.join(right, F.col("k") == F.col("rk"), how).collect()
-        # A right side counted as huge forces the salted shuffle join instead of a broadcast.
-        spread = skew_safe_join(left, right, "k", "rk", how, heavy=[1, 2], salts=8, right_rows=10**12).collect()
-        assert sorted(map(tuple, plain), key=repr) == sorted(map(tuple, spread), key=repr)
-        broadcast = skew_safe_join(left, right, "k", "rk", how).collect()
-        assert sorted(map(tuple, plain), key=repr) == sorted(map(tuple, broadcast), key=repr)
-    sampled = skew_safe_join(left, right, "k", "rk", "left", right_rows=10**12)
-    assert "_salt" not in sampled.columns
-    assert sampled.count() == left.join(right, F.col("k") == F.col("rk"), "left").count()
+        for target in (50, 10**6):
+            spread = skew_safe_join(left, right, "k", "rk", how, target_rows=target)
+            assert spread.columns == ["k", "i", "rk", "name"]
+            assert sorted(map(tuple, plain), key=repr) == sorted(map(tuple, spread.collect()), key=repr)
 
 
-def test_heavy_keys_finds_the_dominant_key(spark):
-    from starhouse.operators.joins import heavy_keys
+def test_no_salted_group_exceeds_the_target(spark):
+    from starhouse.operators.joins import heavy_keys, salted
 
-    rows = [(7 if i % 3 == 0 else i, i) for i in range(30000)]
+    rows = [(None if i % 5 == 0 else 7 if i % 3 == 0 else i, i) for i in range(30000)]
     df = spark.createDataFrame(rows, "k bigint, i bigint")
-    assert heavy_keys(df, "k", sample_rows=5000) == [7]
+    groups = salted(df, "k", heavy_keys(df, "k", 500)).groupBy("k", "_salt").count().collect()
+    assert max(g["count"] for g in groups) <= 500
+    assert sum(g["count"] for g in groups) == 30000
 
 
 def test_month_and_year_boundaries(spark):
@@ -86,13 +84,3 @@ def test_ratio_rounds_half_away_from_zero_exactly(spark):
 
     df = spark.createDataFrame([(201, 200), (1, 8), (-1, 8), (5, 0), (None, 3)], "a bigint, b bigint")
     assert [r[0] for r in df.select(ratio(F.col("a"), F.col("b"))).collect()] == [1.01, 0.13, -0.13, None, None]
-
-
-def test_spread_only_redistributes_narrow_inputs(spark):
-    from starhouse.sources.readers import spread
-
-    narrow = spark.range(1000).coalesce(1)
-    wide = spark.range(1000).repartition(8)
-    assert spread(narrow, 4).rdd.getNumPartitions() == 4
-    assert spread(wide, 4) is wide
-    assert sorted(r.id for r in spread(narrow, 4).collect()) == list(range(1000))
