@@ -21,22 +21,22 @@ mit | mit | mit license
 mit | mit | (mit|expat) (style |type )?licen[cs]e
 mit-0 | attribution | mit no attribution( license)?
 apache | apache | apache license
-apache-1.0 | apache | apache( software)? license (version |v )?1 0
-apache-1.1 | apache | apache( software)? license (version |v )?1 1
-apache-2.0 | apache | apache( software)? license (version |v )?2( 0)?
+apache-1.0 | apache | apache( software)? license (version |v ?)?1 0
+apache-1.1 | apache | apache( software)? license (version |v ?)?1 1
+apache-2.0 | apache | apache( software)? license (version |v ?)?2( 0)?
 gpl | general | general public license
-gpl-1.0 | general | (gnu )?general public license (version |v )1( 0)?
-gpl-2.0 | general | (gnu )?general public license (version |v )2( 0)?
-gpl-3.0 | general | (gnu )?general public license (version |v )3( 0)?
+gpl-1.0 | general | (gnu )?general public license (version |v ?)1( 0)?
+gpl-2.0 | general | (gnu )?general public license (version |v ?)2( 0)?
+gpl-3.0 | general | (gnu )?general public license (version |v ?)3( 0)?
 gpl-2.0 | gplv2 | (gnu )?gplv2
 gpl-3.0 | gplv3 | (gnu )?gplv3
 lgpl | lesser | (gnu )?lesser general public license
-lgpl-2.1 | lesser | (gnu )?lesser general public license (version |v )2 1
-lgpl-3.0 | lesser | (gnu )?lesser general public license (version |v )3( 0)?
-lgpl-2.0 | library | (gnu )?library general public license( (version |v )2( 0)?)?
+lgpl-2.1 | lesser | (gnu )?lesser general public license (version |v ?)2 1
+lgpl-3.0 | lesser | (gnu )?lesser general public license (version |v ?)3( 0)?
+lgpl-2.0 | library | (gnu )?library general public license( (version |v ?)2( 0)?)?
 agpl | affero | (gnu )?affero general public license
-agpl-3.0 | affero | (gnu )?affero general public license (version |v )3( 0)?
-gfdl | documentation | (gnu )?free documentation license( (version |v )1 [1-3])?
+agpl-3.0 | affero | (gnu )?affero general public license (version |v ?)3( 0)?
+gfdl | documentation | (gnu )?free documentation license( (version |v ?)1 [1-3])?
 bsd | bsd | bsd (style )?license
 bsd-2-clause | bsd | ((simplified|freebsd|2 clause|two clause) bsd|bsd (2|two) clause)( license)?
 bsd-3-clause | bsd | ((new|modified|revised|3 clause|three clause) bsd|bsd (3|three) clause)( license)?
@@ -44,21 +44,21 @@ bsd-4-clause | bsd | ((original|4 clause|four clause) bsd|bsd (4|four) clause)(
 0bsd | bsd | (zero clause bsd|bsd zero clause|0 clause bsd)( license)?
 isc | isc | isc license
 mpl | mozilla | mozilla public license
-mpl-1.1 | mozilla | mozilla public license (version |v )?1 1
-mpl-2.0 | mozilla | mozilla public license (version |v )?2( 0)?
-epl-1.0 | eclipse | eclipse public license (version |v )?1( 0)?
-epl-2.0 | eclipse | eclipse public license (version |v )?2( 0)?
-edl-1.0 | eclipse | eclipse distribution license( (version |v )?1( 0)?)?
-cddl-1.0 | cddl | cddl( (version |v )?1 0)?
+mpl-1.1 | mozilla | mozilla public license (version |v ?)?1 1
+mpl-2.0 | mozilla | mozilla public license (version |v ?)?2( 0)?
+epl-1.0 | eclipse | eclipse public license (version |v ?)?1( 0)?
+epl-2.0 | eclipse | eclipse public license (version |v ?)?2( 0)?
+edl-1.0 | eclipse | eclipse distribution license( (version |v ?)?1( 0)?)?
+cddl-1.0 | cddl | cddl( (version |v ?)?1 0)?
 cddl | distribution | common development and distribution license
-cpl-1.0 | common | common public license( (version |v )?1( 0)?)?
-eupl-1.2 | european | european union public licen[cs]e( (version |v )?1 [12])?
+cpl-1.0 | common | common public license( (version |v ?)?1( 0)?)?
+eupl-1.2 | european | european union public licen[cs]e( (version |v ?)?1 [12])?
 cecill | cecill | cecill( free software)?( license)?( agreement)?
-artistic-2.0 | artistic | artistic license (version |v )?2( 0)?
+artistic-2.0 | artistic | artistic license (version |v ?)?2( 0)?
 artistic | artistic | artistic license
 zlib | zlib | zlib( libpng)? license
 libpng | libpng | libpng license
-boost-1.0 | boost | boost software license( (version |v )?1( 0)?)?
+boost-1.0 | boost | boost software license( (version |v ?)?1( 0)?)?
 unlicense | unlicense | (the )?unlicense
 wtfpl | wtfpl | wtfpl
 cc0 | cc0 | cc0( 1 0)?( universal)?
@@ -75,21 +75,21 @@ cc-by-nc-nd | cc | cc by nc nd( [34] 0)?
 cc-by-nd | cc | cc by nd( [34] 0)?
 creative-commons | creative | creative commons( public)? licen[cs]e
 public-domain | domain | (released|placed|dedicated) (in|into|to) the public domain
-psf-2.0 | python | python software foundation license( (version |v )?2)?
-php-3.01 | php | php license( (version |v )?3 01?)?
+psf-2.0 | python | python software foundation license( (version |v ?)?2)?
+php-3.01 | php | php license( (version |v ?)?3 01?)?
 ruby | ruby | ruby license
-ofl-1.1 | font | (sil )?open font license( (version |v )?1 1)?
+ofl-1.1 | font | (sil )?open font license( (version |v ?)?1 1)?
 openssl | openssl | openssl license
 postgresql | postgresql | postgresql licen[cs]e
 ncsa | ncsa | (university of illinois )?ncsa( open source)? license
-upl-1.0 | universal | universal permissive license( (version |v )?1( 0)?)?
+upl-1.0 | universal | universal permissive license( (version |v ?)?1( 0)?)?
 ms-pl | microsoft | microsoft public license
 ms-rl | microsoft | microsoft reciprocal license
-odbl-1.0 | database | open (data commons open )?database license( (version |v )?1( 0)?)?
-odc-by-1.0 | commons | open data commons attribution license( (version |v )?1( 0)?)?
-bsl-1.1 | business | business source license( (version |v )?1 1)?
-sspl-1.0 | server | server side public license( (version |v )?1)?
-elastic-2.0 | elastic | elastic license( (version |v )?2( 0)?)?
+odbl-1.0 | database | open (data commons open )?database license( (version |v ?)?1( 0)?)?
+odc-by-1.0 | commons | open data commons attribution license( (version |v ?)?1( 0)?)?
+bsl-1.1 | business | business source license( (version |v ?)?1 1)?
+sspl-1.0 | server | server side public license( (version |v ?)?1)?
+elastic-2.0 | elastic | elastic license( (version |v ?)?2( 0)?)?
 openrail | responsible | (open )?responsible ai license
 proprietary | rights | all rights reserved
 """.strip()

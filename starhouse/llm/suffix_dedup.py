@@ -97,11 +97,12 @@ def _scan(length: int):
 def _shard(length: int):
     """Repeated passages of whole shards. Rows come sorted by key; a shard holds all rows of its keys."""
     def repeats(digests: list, texts: list[bytes]) -> pa.RecordBatch:
-        # 0xFF is not in UTF-8, so no passage with an end of text inside can repeat.
         own = repeated_starts(np.frombuffer(b"\xff".join(texts), np.uint8), length)
         out, at = ([], [], []), 0
         for digest, text in zip(digests, texts, strict=True):
-            edges = np.flatnonzero(np.diff(own[at:at + len(text)].astype(np.int8), prepend=0, append=0))
+            # Only starts with a whole passage before the end of their text count.
+            starts = own[at:at + len(text) - length + 1].astype(np.int8)
+            edges = np.flatnonzero(np.diff(starts, prepend=0, append=0))
             for values, more in zip(out, ([digest] * (len(edges) // 2), edges[::2].tolist(), edges[1::2].tolist()), strict=True):
                 values.extend(more)
             at += len(text) + 1
