@@ -13,7 +13,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.plans import analytics, explore, inventory, quality, ranking, reports
+from starhouse.plans import analytics, explore, inventory, products, quality, ranking, reports
+from starhouse.plans.incremental import update_silver_sales
 from starhouse.plans.loads import (
     audit_frame,
     build_gold,
@@ -24,6 +25,7 @@ from starhouse.plans.loads import (
     require_ok,
 )
 from starhouse.plans.model import model_for
+from starhouse.plans.quarantine import load_sound_sales
 from starhouse.plans.silver import DEFAULT_AS_OF, DEFAULT_LOADED_AT
 from starhouse.schemas import schema
 from starhouse.session import new_folder, shared_folder
@@ -224,6 +226,20 @@ def customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     return analytics.customer_segments(_gold(spark, sf_dir).fact_sales)
 
 
+def segment_migration(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return analytics.segment_migration(_gold(spark, sf_dir).fact_sales)
+
+
+def product_margin(spark: SparkSession, sf_dir: str) -> DataFrame:
+    silver = model_for(spark, sf_dir).silver
+    return products.product_margin(silver.sales, silver.products)
+
+
+def bought_together(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
+    silver = model_for(spark, sf_dir).silver
+    return products.bought_together(silver.sales, silver.products, n)
+
+
 def category_share(spark: SparkSession, sf_dir: str) -> DataFrame:
     g = _gold(spark, sf_dir)
     return analytics.category_share(g.fact_sales, g.dim_products)
@@ -349,6 +365,24 @@ def warehouse_refresh(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS
     return refresh_warehouse(_new_warehouse(spark), RawSources(sf_dir, fmt), as_of, loaded_at)
 
 
+def sales_quarantine(spark: SparkSession, sf_dir: str, loaded_at: datetime = DEFAULT_LOADED_AT) -> DataFrame:
+    """Load the sound sales lines of ``sf_dir``; returns the others with the rules they break."""
+    model = model_for(spark, sf_dir)
+    return load_sound_sales(
+        _new_warehouse(spark), model.bronze["crm_sales_details"], model.silver.products, model.silver.customers, loaded_at)
+
+
+def _table_for(spark: SparkSession, source: str, kind: str) -> str:
+    """The folder under the shared one that always belongs to ``source``."""
+    return f"{shared_folder(spark)}/starhouse/{kind}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
+def incremental_silver_sales(spark: SparkSession, sf_dir: str, loaded_at: datetime = DEFAULT_LOADED_AT) -> DataFrame:
+    """Clean the sales files that landed in ``sf_dir`` since the last call; returns the whole table."""
+    landing = f"{sf_dir.rstrip('/')}/crm_sales_landing.parquet"
+    return update_silver_sales(spark.read.parquet(landing), _table_for(spark, landing, "sales-by-file"), loaded_at)
+
+
 def _refreshed(spark: SparkSession, sf_dir: str) -> Warehouse:
     """A warehouse fully loaded from ``sf_dir``; any failure raises."""
     warehouse = _new_warehouse(spark)
@@ -373,7 +407,7 @@ def silver_sales_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     Table and progress lie in one place per extract, so a second call adds only new files.
     """
     extract = RawSources(sf_dir).path("crm_sales_details")
-    folder = f"{shared_folder(spark)}/starhouse/stream-{hashlib.sha256(extract.encode()).hexdigest()[:16]}"
+    folder = _table_for(spark, extract, "stream")
     table = f"{folder}/crm_sales_details"
     # A stream reads folders: that of the extract's parts, or the one in which a single file lies.
     path = spark._jvm.org.apache.hadoop.fs.Path(extract)

@@ -161,6 +161,37 @@ def customer_segments(fact: DataFrame, min_months: int = MIN_MONTHS, vip_spend:
     )
 
 
+def segment_migration(fact: DataFrame, min_months: int = MIN_MONTHS, vip_spend: int = VIP_SPEND) -> DataFrame:
+    """Customers by spending segment at the end of each year and of the year before.
+
+    A segment at a year's end counts the customer's lines up to then. Every year
+    from the first order to the last is listed; a customer appears in the year of
+    the first order, from no segment, and in each year after it. Lines are summed
+    per customer and year first, so windows and repeats stay within a customer's years.
+    """
+    lines = dated(fact).where(F.col("customer_key").isNotNull())
+    last_year = lines.agg(F.year(F.max("order_date"))).scalar()
+    years = lines.groupBy("customer_key", F.year("order_date").alias("active_year")).agg(
+        F.sum("sales_amount").alias("sales"), F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+    by_year = Window.partitionBy("customer_key").orderBy("active_year")
+    so_far = by_year.rowsBetween(Window.unboundedPreceding, 0)
+    segment = spending_segment(
+        month_boundaries(F.min("first").over(so_far), F.max("last").over(so_far)), F.sum("sales").over(so_far),
+        min_months, vip_spend)
+    until = F.coalesce(F.lead("active_year").over(by_year) - 1, last_year)
+    return (
+        years.select("customer_key", "active_year", segment.alias("to_segment"), until.alias("until"))
+        .withColumn("before", F.lag("to_segment").over(by_year))
+        .withColumn("order_year", F.explode(F.sequence("active_year", "until")))
+        # In years without orders the segment stays.
+        .withColumn("from_segment", F.when(F.col("order_year") == F.col("active_year"), F.col("before"))
+                    .otherwise(F.col("to_segment")))
+        .groupBy("order_year", "from_segment", "to_segment")
+        .agg(F.count(F.lit(1)).alias("customers"))
+        .orderBy("order_year", "from_segment", "to_segment")
+    )
+
+
 def category_share(fact: DataFrame, prod: DataFrame) -> DataFrame:
     """Category sales, overall sales, exact percentage share and a printable label, over all lines."""
     totals = per_dimension(

@@ -7,7 +7,7 @@ customers (latest row per id) and products (validity per key) shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -79,14 +79,15 @@ def silver_categories(raw: DataFrame, loaded_at: datetime = DEFAULT_LOADED_AT) -
     )
 
 
-def silver_sales(raw: DataFrame, loaded_at: datetime = DEFAULT_LOADED_AT) -> DataFrame:
+def silver_sales(raw: DataFrame, loaded_at: datetime = DEFAULT_LOADED_AT, keep: Sequence[str] = ()) -> DataFrame:
     """Dates parsed (order date guarded) and amounts repaired; no line is dropped.
 
     This is a single projection, so it also runs unchanged on a streaming
-    DataFrame.
+    DataFrame. Columns named in ``keep`` come first, unchanged.
     """
     sales, price = repaired_amounts(F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price"))
     return raw.select(
+        *keep,
         "sls_ord_num",
         "sls_prd_key",
         "sls_cust_id",

@@ -12,7 +12,7 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCK = threading.Lock()
 
@@ -43,3 +43,10 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, kind: str) -> str:
     """A fresh, unique folder path under the shared folder (not yet created)."""
     return f"{shared_folder(spark)}/starhouse/{kind}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back: cuts lineage and survives lost executors."""
+    folder = new_folder(df.sparkSession, kind)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
