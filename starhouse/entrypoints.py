@@ -17,6 +17,7 @@ from starhouse.plans import analytics, explore, inventory, products, quality, ra
 from starhouse.plans.incremental import update_silver_sales
 from starhouse.plans.loads import (
     audit_frame,
+    bronze_tables,
     build_gold,
     gold_frame,
     load_bronze,
@@ -147,53 +148,53 @@ def revenue_by_customer(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # Ranking
-def top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+def top_products(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
     g = _gold(spark, sf_dir)
-    return ranking.top_products(g.fact_sales, g.dim_products)
+    return ranking.top_products(g.fact_sales, g.dim_products, n)
 
 
-def top_products_ranked(spark: SparkSession, sf_dir: str) -> DataFrame:
+def top_products_ranked(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
     g = _gold(spark, sf_dir)
-    return ranking.top_products_ranked(g.fact_sales, g.dim_products)
+    return ranking.top_products_ranked(g.fact_sales, g.dim_products, n)
 
 
-def bottom_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+def bottom_products(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
     g = _gold(spark, sf_dir)
-    return ranking.bottom_products(g.fact_sales, g.dim_products)
+    return ranking.bottom_products(g.fact_sales, g.dim_products, n)
 
 
-def bottom_products_ranked(spark: SparkSession, sf_dir: str) -> DataFrame:
+def bottom_products_ranked(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
     g = _gold(spark, sf_dir)
-    return ranking.bottom_products_ranked(g.fact_sales, g.dim_products)
+    return ranking.bottom_products_ranked(g.fact_sales, g.dim_products, n)
 
 
-def top_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
+def top_customers(spark: SparkSession, sf_dir: str, n: int = 10) -> DataFrame:
     g = _gold(spark, sf_dir)
-    return ranking.top_customers(g.fact_sales, g.dim_customers)
+    return ranking.top_customers(g.fact_sales, g.dim_customers, n)
 
 
-def top_customers_dense(spark: SparkSession, sf_dir: str) -> DataFrame:
+def top_customers_dense(spark: SparkSession, sf_dir: str, n: int = 10) -> DataFrame:
     g = _gold(spark, sf_dir)
-    return ranking.top_customers_dense(g.fact_sales, g.dim_customers)
+    return ranking.top_customers_dense(g.fact_sales, g.dim_customers, n)
 
 
-def fewest_orders_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
+def fewest_orders_customers(spark: SparkSession, sf_dir: str, n: int = 3) -> DataFrame:
     g = _gold(spark, sf_dir)
-    return ranking.fewest_orders_customers(g.fact_sales, g.dim_customers)
+    return ranking.fewest_orders_customers(g.fact_sales, g.dim_customers, n)
 
 
-def lowest_order_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
+def lowest_order_levels(spark: SparkSession, sf_dir: str, n: int = 3) -> DataFrame:
     g = _gold(spark, sf_dir)
-    return ranking.lowest_order_levels(g.fact_sales, g.dim_customers)
+    return ranking.lowest_order_levels(g.fact_sales, g.dim_customers, n)
 
 
 def order_count_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ranking.order_count_distribution(_gold(spark, sf_dir).fact_sales)
 
 
-def rank_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rank_comparison(spark: SparkSession, sf_dir: str, n: int = 20) -> DataFrame:
     g = _gold(spark, sf_dir)
-    return ranking.rank_comparison(g.fact_sales, g.dim_customers)
+    return ranking.rank_comparison(g.fact_sales, g.dim_customers, n)
 
 
 # Trends, performance, segmentation
@@ -342,6 +343,13 @@ def bronze_load(spark: SparkSession, sf_dir: str, fmt: str = "parquet") -> DataF
     return audit_frame(spark, load_bronze(_new_warehouse(spark), RawSources(sf_dir, fmt)))
 
 
+def bronze_profile(spark: SparkSession, sf_dir: str, fmt: str = "csv") -> DataFrame:
+    """Load the extracts of ``sf_dir`` into bronze and profile every column of what arrived. A failure raises."""
+    warehouse = _new_warehouse(spark)
+    require_ok(load_bronze(warehouse, RawSources(sf_dir, fmt)))
+    return inventory.column_profile(bronze_tables(warehouse))
+
+
 def silver_load(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF,
                 loaded_at: datetime = DEFAULT_LOADED_AT, fmt: str = "parquet") -> DataFrame:
     """Load bronze, then rebuild silver from it; returns the silver audit. A bronze failure raises."""
@@ -405,6 +413,7 @@ def silver_sales_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append what is new in the sales extract of ``sf_dir`` to its silver sales table; returns the table.
 
     Table and progress lie in one place per extract, so a second call adds only new files.
+    The table can be read by name as ``silver.sales_stream``.
     """
     extract = RawSources(sf_dir).path("crm_sales_details")
     folder = _table_for(spark, extract, "stream")
@@ -415,4 +424,5 @@ def silver_sales_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     start_silver_sales_stream(
         spark, sf_dir if single else extract, table, f"{folder}/progress",
         file_pattern=path.getName() if single else "*.parquet").awaitTermination()
+    Warehouse(spark, folder).publish("silver", "sales_stream", table)
     return spark.read.schema(schema("silver", "crm_sales_details")).parquet(table)

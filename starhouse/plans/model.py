@@ -101,11 +101,12 @@ def model_for(
     loaded_at: datetime = DEFAULT_LOADED_AT,
     fmt: str = "parquet",
 ) -> SalesModel:
-    """The session's model over the extracts in ``directory`` (built on first use)."""
-    key = (id(spark), directory.rstrip("/"), fmt, as_of, loaded_at)
+    """The session's model over the extracts in ``directory``, built on first use and after an extract changed."""
+    sources = RawSources(directory.rstrip("/"), fmt)
+    key = (id(spark), sources, sources.changed_at(spark), as_of, loaded_at)
     with _LOCK:
         model = _MODELS.get(key)
         if model is None:
-            model = SalesModel(spark, RawSources(directory.rstrip("/"), fmt), as_of, loaded_at)
+            model = SalesModel(spark, sources, as_of, loaded_at)
             _MODELS[key] = model
         return model

@@ -16,12 +16,18 @@ from pyspark.sql import types as T
 from starhouse.schemas import BRONZE_LOAD_ORDER, SOURCE_FILES, schema
 
 
+# Spark replaces unquoted empty fields by this before it turns them into NULL: a private-use character, which no extract holds.
+_NO_VALUE = "\ue000"
+
+
 def read_source(spark: SparkSession, path: str, table_schema: T.StructType) -> DataFrame:
     """Positional CSV scan with one header row.
 
     Fields may be quoted with ``"``; a doubled quote inside a quoted field is a
     literal quote. An unquoted empty field is NULL and a quoted empty field is
-    ''. A malformed row or a value of the wrong type fails the read.
+    ''. Text may hold line breaks, so each file is read by one task; large
+    extracts should come as folders of files. A malformed row or a value of the
+    wrong type fails the read.
     """
     return (
         spark.read.schema(table_schema)
@@ -29,12 +35,24 @@ def read_source(spark: SparkSession, path: str, table_schema: T.StructType) -> D
         .option("enforceSchema", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", "\\N")
+        .option("nullValue", _NO_VALUE)
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .csv(path)
     )
 
 
+def write_source(df: DataFrame, path: str) -> None:
+    """Write CSV files that :func:`read_source` reads back value for value."""
+    (
+        df.write.option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
 def conform(df: DataFrame, table_schema: T.StructType, label: str = "table") -> DataFrame:
     """Select the declared columns by name, in declared order and types.
 
@@ -94,5 +112,14 @@ class RawSources:
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return read_extract(spark, self.path(name), name, self.fmt)
 
+    def changed_at(self, spark: SparkSession) -> tuple:
+        """When each extract last changed, None for those that are absent."""
+        times = []
+        for name in BRONZE_LOAD_ORDER:
+            path = spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+            files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+            times.append(files.getFileStatus(path).getModificationTime() if files.exists(path) else None)
+        return tuple(times)
+
     def read_all(self, spark: SparkSession) -> dict[str, DataFrame]:
         return {name: self.read(spark, name) for name in BRONZE_LOAD_ORDER}

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from compare import differences
 from starhouse import entrypoints as jobs
 from starhouse.plans.analytics import cumulative_sales, customer_cohorts
+from starhouse.plans.inventory import column_profile
 from starhouse.plans.loads import LoadError
 from starhouse.schemas import BRONZE_LOAD_ORDER, SOURCE_FILES
-from starhouse.sources.readers import conform
+from starhouse.sources.readers import conform, read_source, write_source
 
 
 @pytest.fixture
@@ -68,6 +69,7 @@ def test_stream_appends_only_what_is_new(spark, data_dir):
         assert jobs.silver_sales_stream(spark, folder).count() == sales.count()
     sales.limit(10).write.mode("append").parquet(f"{folder}/crm_sales_details.parquet")
     assert jobs.silver_sales_stream(spark, folder).count() == sales.count() + 10
+    assert spark.table("silver.sales_stream").count() == sales.count() + 10
 
 
 def test_csv_extracts_give_the_same_dimension(spark, data_dir):
@@ -75,14 +77,37 @@ def test_csv_extracts_give_the_same_dimension(spark, data_dir):
 
     folder = tempfile.mkdtemp(prefix="csv-")
     for name in ("crm_prd_info", "erp_px_cat_g1v2"):
-        (spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
-         .write.option("header", True).option("escape", '"').option("nullValue", "\\N")
-         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-         .csv(f"{folder}/{SOURCE_FILES[name]}"))
+        write_source(spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet"), f"{folder}/{SOURCE_FILES[name]}")
     from_csv = model_for(spark, folder, fmt="csv").gold.dim_products
     assert not differences(from_csv.collect(), jobs.dim_products(spark, f"{data_dir}/sf0.001").collect())
 
 
+def test_csv_keeps_every_text(spark):
+    # Made up for the test: everything that could be mistaken for CSV's own signs.
+    texts = [None, "", " a ", '"', 'a"b,c', "a\nb", "a\r\nb", "\r", "\\", "\\N", '\\"', "#x", "\t", "é中😀", ",", "null"]
+    sent = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "i long, t string, u string")
+    folder = tempfile.mkdtemp(prefix="csv-") + "/texts"
+    write_source(sent, folder)
+    assert sorted(read_source(spark, folder, sent.schema).collect()) == sent.collect()
+
+
+def test_a_changed_extract_is_noticed(spark, data_dir):
+    folder = tempfile.mkdtemp(prefix="changing-")
+    categories = spark.read.parquet(f"{data_dir}/sf0.001/erp_px_cat_g1v2.parquet")
+    categories.write.parquet(f"{folder}/erp_px_cat_g1v2.parquet")
+    assert jobs.silver_categories(spark, folder).count() == 35
+    categories.limit(5).write.mode("append").parquet(f"{folder}/erp_px_cat_g1v2.parquet")
+    assert jobs.silver_categories(spark, folder).count() == 40
+
+
+def test_column_profile_by_hand(spark):
+    table = spark.createDataFrame([("ab", 1), ("", 1), (None, None), ("ab", 2)], "t string, x long")
+    got = column_profile({"a": table, "none": table.limit(0)}).orderBy("table_name", "position").collect()
+    assert [tuple(r) for r in got] == [
+        ("a", "t", 1, 4, 1, 2, 1, 4), ("a", "x", 2, 4, 1, 2, None, None),
+        ("none", "t", 1, 0, 0, 0, 0, 0), ("none", "x", 2, 0, 0, 0, None, None)]
+
+
 def test_report_date_moves_recency(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     early, late = (jobs.report_customers(spark, folder, as_of=d).agg(F.sum("recency"), F.count("*")).first()
