@@ -8,6 +8,7 @@ holds them; a segment tree over the amounts of free room finds that sequence.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -94,19 +95,19 @@ def pack_token_matrices(
         encode = word_ids(tokenizer_file).encode
         sequence_id = TaskContext.get().partitionId() * SEQUENCES_PER_TASK
         id_type, pieces, held = pa.int64(), [], 0
+        counting = np.arange(capacity, dtype="<u2").tobytes()
 
         def rows() -> pa.RecordBatch:
             nonlocal pieces, held, sequence_id
             sequences = best_fit([len(p[2]) // 4 for p in pieces], capacity)
             out = []
             for members in sequences:
-                parts = [pieces[i] for i in members]
-                sizes = np.array([len(p[2]) // 4 for p in parts])
-                bounds = np.concatenate(([0], np.cumsum(sizes)))
-                positions = np.zeros(capacity, "<u2")
-                positions[:bounds[-1]] = np.arange(bounds[-1]) - np.repeat(bounds[:-1], sizes)
-                out.append((sequence_id, b"".join(p[2] for p in parts).ljust(4 * capacity, b"\0"), bounds.tolist(),
-                            positions.tobytes(), [p[0] for p in parts], [p[1] for p in parts]))
+                row_ids, starts, ids = zip(*(pieces[i] for i in members), strict=True)
+                bounds = list(accumulate((len(x) // 4 for x in ids), initial=0))
+                # A segment has half as many bytes of positions as of ids.
+                positions = b"".join(counting[:len(x) // 2] for x in ids)
+                out.append((sequence_id, b"".join(ids).ljust(4 * capacity, b"\0"), bounds,
+                            positions.ljust(2 * capacity, b"\0"), row_ids, starts))
                 sequence_id += 1
             pieces, held = [], 0
             columns = list(zip(*out, strict=True)) or [()] * 6
