@@ -39,7 +39,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of the documents, placed in training sequences."""
+    """Token ids of the documents, piece by piece, placed in training sequences."""
     return pack_documents(docs, tokenizer_file())
 
 

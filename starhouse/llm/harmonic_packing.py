@@ -8,7 +8,6 @@ shuffle, no shared state, and a hot source or group of copies costs nothing.
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -21,6 +20,7 @@ from starhouse.llm.tokens import word_ids
 
 ID_BYTES = 4
 SEQUENCES_PER_TASK = 1 << 40
+BATCH_BYTES = 16 << 20
 
 
 def cut_lengths(total: int, capacity: int, slack: int = 32) -> list[int]:
@@ -53,7 +53,7 @@ class _Packer:
         offset = 0
         for row_id, start, total, ids in pieces:
             length = len(ids) // ID_BYTES
-            self.rows.append((row_id, start, length, zlib.crc32(ids), total, self.sequence, offset))
+            self.rows.append((row_id, start, length, ids, total, self.sequence, offset))
             offset += length
         self.sequence += 1
 
@@ -98,13 +98,14 @@ def pack_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per piece of a document: where it starts in it, and where it lies in which sequence.
+    """One row per piece of a document: its ids, where it starts in the document, and where it lies in which sequence.
 
     Every document is its ids followed by ``end_id``; each id lies in exactly one
     piece. A null or empty text is the end id alone, repeated rows are packed one
     by one, a null id stays null, and an empty table gives no pieces. Other
-    columns are not read. ``ids_crc32`` is the CRC-32 of the piece's ids as
-    little-endian 32-bit integers. Sequence ids are unique, not dense.
+    columns are not read. ``ids`` holds the piece's ids as little-endian 32-bit
+    integers; a sequence is the ids of its pieces in the order of ``offset``.
+    Sequence ids are unique, not dense.
     """
     source = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
     kind = source.schema["doc_id"].dataType.simpleString()
@@ -114,21 +115,25 @@ def pack_documents(
         encode = word_ids(tokenizer_file).encode
         packer = _Packer(capacity, TaskContext.get().partitionId() * SEQUENCES_PER_TASK)
         id_type = pa.int64()
+        most = max(1, BATCH_BYTES // (ID_BYTES * capacity))  # no piece is longer than a sequence
 
-        def rows() -> pa.RecordBatch:
-            columns = list(zip(*packer.rows, strict=True)) or [()] * 7
-            packer.rows = []
-            return pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], id_type), *(pa.array(c, pa.int64()) for c in columns[1:])],
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+        def rows() -> Iterator[pa.RecordBatch]:
+            done, packer.rows = packer.rows, []
+            for i in range(0, len(done), most):
+                columns = zip(*done[i:i + most], strict=True)
+                kinds = [id_type, pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 3]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)],
+                    ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
         for batch in batches:
             id_type = batch.column(0).type
             for row_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 packer.add(row_id, encode(text.as_py() or b"") + end)
-            yield rows()
+                if len(packer.rows) >= most:
+                    yield from rows()
         packer.finish()
-        yield rows()
+        yield from rows()
 
     return source.mapInArrow(
-        pack, f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+        pack, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

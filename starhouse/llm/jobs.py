@@ -36,7 +36,8 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 ids."""
-    return pack_documents(_documents(spark, folder), tokenizer_file())
+    return pack_documents(_documents(spark, folder), tokenizer_file()).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starhouse.llm import jobs
 from starhouse.llm.best_fit_packing import best_fit, pack_token_matrices
 from starhouse.llm.byte_shards import assign_shards
 from starhouse.llm.harmonic_packing import cut_lengths, pack_documents
@@ -33,7 +34,7 @@ def test_harmonic_packing_is_exact_and_tight(documents, ids, tokenizer_path):
     for p in pack_documents(documents, tokenizer_path, capacity=256).collect():
         own = [*ids[p.doc_id], 1]
         data = np.array(own[p.start:p.start + p.length], "<u4").tobytes()
-        assert (p.doc_tokens, p.ids_crc32) == (len(own), zlib.crc32(data))
+        assert (p.doc_tokens, p.ids) == (len(own), data)
         pieces[p.doc_id].append((p.start, p.length))
         sequences[p.sequence_id].append((p.offset, p.length))
     for placed, total in [*((p, len(ids[i]) + 1) for i, p in pieces.items()), *((s, None) for s in sequences.values())]:
@@ -47,6 +48,14 @@ def test_harmonic_packing_is_exact_and_tight(documents, ids, tokenizer_path):
     assert sum(used) > 0.97 * sum(n if n & (n - 1) == 0 else 256 for n in used)
 
 
+def test_packed_job_gives_checksums_of_the_ids(spark, documents, tokenizer_path, tmp_path):
+    documents.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    ids = {(p.doc_id, p.start): p.ids for p in pack_documents(spark.read.parquet(f"{tmp_path}/documents.parquet"), tokenizer_path).collect()}
+    packed = jobs.packed_documents(spark, str(tmp_path))
+    assert packed.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    assert {(p.doc_id, p.start): p.ids_crc32 for p in packed.collect()} == {k: zlib.crc32(v) for k, v in ids.items()}
+
+
 def test_packing_odd_and_empty_tables(odd_documents, tokenizer_path):
     packed = pack_documents(odd_documents, tokenizer_path)
     assert packed.where("start = 0").count() == odd_documents.count()
