@@ -2,8 +2,9 @@
 
 Text that repeats itself compresses far below ordinary prose; random strings
 and encoded data hardly compress. How far a text compresses depends on its
-length, so each length has limits of its own. Fixed chunks are judged as well,
-because a repetitive or encoded passage can hide in an otherwise ordinary text.
+length, so each length has limits of its own. Chunks are judged as well, because
+a repetitive or encoded passage can hide in an otherwise ordinary text; shorter
+texts are cut into smaller chunks, so that such a passage fills some of them.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 # From so many bytes on: least and greatest compressed share of a whole text.
 # Under 256 bytes the format's own overhead outweighs the content.
 BANDS = ((0, 0.0, float("inf")), (256, 0.22, 0.95), (1000, 0.30, 0.75), (10_000, 0.25, 0.70))
-CHUNK_BYTES = 4096
-CHUNK_BAND = (0.22, 0.72)
+# From so many bytes on: bytes of a chunk, least and greatest compressed share of one.
+CHUNKS = ((256, 256, 0.30, 0.88), (2048, 1024, 0.25, 0.72), (8192, 4096, 0.22, 0.72))
 BAD_CHUNK_SHARE = 0.25
 
 SIGNALS = (
@@ -44,6 +45,19 @@ def compressed_share(data: bytes, compressor: zstandard.ZstdCompressor) -> float
     return len(compressor.compress(data)) / len(data) if data else 1.0
 
 
+def judged_chunks(data: bytes, compressor: zstandard.ZstdCompressor) -> tuple[int, int]:
+    """How many chunks a text has, and how many of them are outside their limits.
+
+    All chunks of a text are equally long, so the last one overlaps the one before
+    it where the length is no multiple. Texts too short for CHUNKS have none.
+    """
+    for shortest, size, least, most in reversed(CHUNKS):
+        if len(data) >= shortest:
+            starts = [*range(0, len(data) - size, size), len(data) - size]
+            return len(starts), sum(not least <= compressed_share(data[i:i + size], compressor) <= most for i in starts)
+    return 0, 0
+
+
 def text_signals(text: str, compressor: zstandard.ZstdCompressor) -> tuple:
     """The values of SIGNALS for one text."""
     data = text.encode()
@@ -53,9 +67,8 @@ def text_signals(text: str, compressor: zstandard.ZstdCompressor) -> tuple:
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
     ratio = compressed_share(data, compressor)
     _, least, most = next(b for b in reversed(BANDS) if len(data) >= b[0])
-    chunks = [data[i:i + CHUNK_BYTES] for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    bad = sum(not CHUNK_BAND[0] <= compressed_share(c, compressor) <= CHUNK_BAND[1] for c in chunks)
-    kept = not failed and least <= ratio <= most and bad <= BAD_CHUNK_SHARE * len(chunks)
+    chunks, bad = judged_chunks(data, compressor)
+    kept = not failed and least <= ratio <= most and bad <= BAD_CHUNK_SHARE * chunks
     return (len(words), len(text) - sum(map(text.count, " \t\n\v\f\r")), sum(map(text.count, "#*$%&|<>")),
             len(lines) - len(set(lines)), repeats, failed, kept, ratio, bad)
 

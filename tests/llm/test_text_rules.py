@@ -7,9 +7,10 @@ import random
 import re
 import string
 
+import zstandard
 from pyspark.sql import functions as F
 
-from starhouse.llm.compression_bands import keep_good_text, quality_signals, repeated_window_words
+from starhouse.llm.compression_bands import keep_good_text, quality_signals, repeated_window_words, text_signals
 from starhouse.llm.decontaminate import drop_contaminated, with_contamination
 from starhouse.llm.license_rules import scan_licenses, signature_rules
 from starhouse.llm.preference_format import format_preferences
@@ -40,6 +41,17 @@ def test_compression_bands_reject_extremes_and_keep_prose(spark, documents, text
     assert tuple(row[1])[:6] == (3, 3, 0, 1, 0, True)
 
 
+def test_encoded_passages_are_found_wherever_they_stand(texts):
+    compressor = zstandard.ZstdCompressor(level=1)
+    prose = texts[47].encode().decode("ascii", "ignore")
+    noise = base64.b64encode(random.Random(2).randbytes(6000)).decode()  # made up: encoded random bytes
+    for own, encoded in ((4096, 4000), (1000, 3000), (8192, 4000), (700, 500)):
+        for text in (f"{prose[:own]} {noise[:encoded]}", f"{noise[:encoded]} {prose[:own]}"):
+            assert not text_signals(text, compressor)[6], (own, encoded)
+    for length in (300, 1000, 2047, 2048, 5000, 8191, 8192, 12_000):
+        assert text_signals(prose[:length], compressor)[6::2] == (True, 0), length
+
+
 def test_license_places_and_suppression(spark):
     texts = ["Licensed under the Apache License, Version 2.0. MIT-License", "GNU General Public License v3", "permit license",
              None, "", "nothing here", "SPDX-License-Identifier: ISC license; Apache License apache license"]
