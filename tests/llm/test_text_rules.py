@@ -65,6 +65,27 @@ def test_license_places_and_suppression(spark):
     assert len(signature_rules()) > 200 and scan_licenses(rows.limit(0)).count() == 0
 
 
+def test_licenses_of_real_tags_and_texts(spark):
+    cases = {
+        "SPDX-License-Identifier: MIT": "mit", "// SPDX-License-Identifier: Apache-2.0": "apache-2.0", "Apache-2.0": "apache-2.0",
+        "SPDX-License-Identifier: GPL-3.0-only": "gpl-3.0", "MPL-2.0": "mpl-2.0", "# SPDX-License-Identifier: ISC": "isc",
+        "SPDX-License-Identifier: (Apache-2.0 OR MIT)": "apache-2.0,mit", '{"license": "ISC"}': "isc", "LGPL-2.1-or-later": "lgpl-2.1",
+        "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause", "lessons at MIT in vim and Ruby": "",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software": "boost-1.0",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided": "bsd",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "3. This notice may not be removed. Altered source versions must be plainly marked as such": "zlib",
+    }
+    rows = spark.createDataFrame(list(enumerate(cases)), "doc_id int, text string")
+    got = {r.doc_id: r.labels for r in scan_licenses(rows).collect()}
+    assert {text: got[i] for i, text in enumerate(cases)} == cases
+    patterns = [rule["pattern"] for rule in signature_rules()]
+    assert len(set(patterns)) == len(patterns)
+
+
 def test_contamination_equals_brute_force(spark, odd_documents, texts):
     long, short = words(texts[47]), words(texts[20])
     items = [(1, " ".join(long[100:130])), (2, " ".join(long[120:135]).upper()), (3, " ".join(short[1:3])), (4, None), (5, ","),
