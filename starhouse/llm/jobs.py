@@ -60,7 +60,7 @@ def token_matrices(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Licenses that every document names."""
-    return scan_licenses(_documents(spark, folder))
+    return scan_licenses(_documents(spark, folder)).drop("detections")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -336,7 +336,9 @@ def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe the plain
     phrases (word numbers from 0, null if there are none). ``labels`` adds what the
     rules that were not suppressed say. ``score`` is the greatest certainty among
-    them, 0 without any. Null and empty texts have no words; repeated rows repeat.
+    them, 0 without any. ``detections`` holds every rule match that was not suppressed:
+    the number of its first word, how many words it has, its label, rank (lower is
+    better) and certainty. Null and empty texts have no words; repeated rows repeat.
     """
     rules = signature_rules()
     keywords = F.lit(sorted({r["keyword"] for r in rules}))
@@ -349,10 +351,16 @@ def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
     detected = searched.select(
         "doc_id", "n_words", "joined",
         F.when(F.size("present") > 0, F.flatten(F.transform(tried, lambda rule: _detections(F.col("joined"), rule)))).alias("all"))
-    # A one-element array binds a value that several results share.
+    def spaces(length: Column, start: Column = F.lit(0)) -> Column:
+        return F.length(F.regexp_replace(F.substring(F.col("joined"), start + 1, length), "[^ ]", "")).cast("long")
+
     phrases = F.transform(F.filter("all", lambda d: d["phrase"]), lambda d: F.struct(
-        (F.length(F.regexp_replace(F.substring(F.col("joined"), F.lit(1), d["start"]), "[^ ]", ""))).cast("long").alias("word"), d["label"].alias("label")))
-    results = detected.select("doc_id", "n_words", phrases.alias("phrases"), "joined", _standing(F.col("all")).alias("standing"))
+        spaces(d["start"]).alias("word"), d["label"].alias("label")))
+    standing = F.transform(_standing(F.col("all")), lambda d: F.struct(
+        spaces(d["start"]).alias("word"), (spaces(d["size"], d["start"]) + 1).alias("n_words"), d["label"].alias("label"),
+        d["rank"].alias("rank"), _certainty(F.col("joined"), d).alias("certainty")))
+    results = detected.select("doc_id", "n_words", phrases.alias("phrases"),
+                              F.coalesce(F.array_sort(F.array_distinct(standing)), F.array()).alias("standing"))
     words, base = F.transform("phrases", lambda p: p["word"]), F.transform("phrases", lambda p: p["label"])
     named = F.concat(base, F.transform("standing", lambda d: d["label"]))
 
@@ -363,4 +371,5 @@ def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
         "doc_id", "n_words", F.greatest(F.size("phrases"), F.lit(0)).cast("long").alias("n_base"),
         F.array_min(words).alias("first_word"), F.array_max(words).alias("last_word"),
         joined(base).alias("base_labels"), joined(named).alias("labels"),
-        F.coalesce(F.array_max(F.transform("standing", lambda d: _certainty(F.col("joined"), d))), F.lit(0.0)).alias("score"))
+        F.coalesce(F.array_max(F.transform("standing", lambda d: d["certainty"])), F.lit(0.0)).alias("score"),
+        F.col("standing").alias("detections"))

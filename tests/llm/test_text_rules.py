@@ -56,12 +56,17 @@ def test_license_places_and_suppression(spark):
     texts = ["Licensed under the Apache License, Version 2.0. MIT-License", "GNU General Public License v3", "permit license",
              None, "", "nothing here", "SPDX-License-Identifier: ISC license; Apache License apache license"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
-    got = {r.doc_id: tuple(r)[1:] for r in scan_licenses(rows).collect()}
+    found = scan_licenses(rows).collect()
+    got = {r.doc_id: tuple(r)[1:-1] for r in found}
     assert got[0] == (10, 2, 3, 8, "apache,mit", "apache,apache-2.0,mit", 0.9)
     assert got[1] == (5, 1, 1, 1, "gpl", "gpl,gpl-3.0", 0.6)
     assert got[2] == (2, 0, None, None, "", "", 0.0)
     assert got[3] == got[4] == (0, 0, None, None, "", "", 0.0)
     assert got[6] == (9, 2, 5, 7, "apache", "apache,isc", 1.0)
+    places = {r.doc_id: [(d.word, d.n_words, d.label, d.certainty) for d in r.detections] for r in found}
+    assert places[0] == [(3, 5, "apache-2.0", 0.9), (8, 2, "mit", 0.6)]
+    assert places[6] == [(3, 2, "isc", 1.0), (5, 2, "apache", 0.6), (7, 2, "apache", 0.6)]
+    assert places[3] == places[5] == []
     assert len(signature_rules()) > 200 and scan_licenses(rows.limit(0)).count() == 0
 
 
