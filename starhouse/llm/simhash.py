@@ -164,12 +164,18 @@ def near_duplicate_components(
         "doc_id", "fingerprint", "component_id")
 
 
-def keep_one_per_component(documents: DataFrame, **options) -> DataFrame:
-    """The rows of ``documents`` whose id names their component, with all their columns.
+def keep_one_per_component(
+    documents: DataFrame, shingle: int = 4, distance: int = 4, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """One row of ``documents`` per component, with all its columns: the one with the smallest id.
 
-    Rows without an id are kept, since nothing tells them apart.
+    Rows are told apart by a number of their own, not by their id, so of repeated
+    rows, rows without id and different texts under one id just one per component
+    stays as well. A row without id stays only if no row of its component has one.
     """
-    id_column = options.get("id_column", "doc_id")
-    components = near_duplicate_components(documents, **options)
-    others = components.where("doc_id != component_id").select(F.col("doc_id").alias(id_column)).distinct()
-    return documents.join(others, id_column, "left_anti")
+    # Written once, because the numbers may differ when the rows are read again.
+    rows = staged(documents.withColumn("__row", F.monotonically_increasing_id()), "rows")
+    keyed = rows.select(F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), "__row").alias("key"), text_column)
+    components = near_duplicate_components(keyed, shingle, distance, "key", text_column)
+    others = components.where("doc_id != component_id").select("doc_id.__row")
+    return rows.join(others, "__row", "left_anti").select(*documents.columns)

@@ -45,6 +45,13 @@ def test_near_duplicates_of_odd_and_empty_tables(odd_documents):
     assert near_duplicate_components(odd_documents.limit(0)).count() == 0
 
 
+def test_each_component_keeps_exactly_one_row(spark, texts):
+    one, other = texts[20], texts[47]
+    rows = [(1, one), (1, one), (2, one), (None, one), (None, other), (None, other), (1, other), (3, other)]
+    kept = keep_one_per_component(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(1, one), (1, other)])
+
+
 def test_dense_cells_stay_connected_without_all_pairs():
     rnd = random.Random(5)
     prints = np.array(sorted({sum(1 << rnd.randrange(12) for _ in range(3)) for _ in range(300)}), np.uint64)
