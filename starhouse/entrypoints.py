@@ -2,13 +2,13 @@
 
 The folder holds the six extracts as ``<table>.parquet``. Analytical jobs read
 one snapshot per session and folder (see :func:`starhouse.plans.model.model_for`);
-load jobs build a fresh warehouse under the session's shared folder. Reports
+load jobs build a fresh warehouse under ``spark.sql.warehouse.dir``. Reports
 and checks use the reference date ``DEFAULT_AS_OF``.
 """
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,7 @@ from starhouse.plans.model import model_for
 from starhouse.plans.quarantine import load_sound_sales
 from starhouse.plans.silver import DEFAULT_AS_OF, DEFAULT_LOADED_AT
 from starhouse.schemas import schema
-from starhouse.session import new_folder, shared_folder
+from starhouse.session import kept_folder, warehouse_folder
 from starhouse.sources.readers import RawSources
 from starhouse.sources.warehouse import Warehouse
 from starhouse.streaming import start_silver_sales_stream
@@ -44,7 +44,7 @@ def _layers(spark: SparkSession, sf_dir: str):
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, new_folder(spark, "warehouse"))
+    return Warehouse(spark, f"{warehouse_folder(spark)}/load-{uuid.uuid4().hex[:12]}")
 
 
 # Silver
@@ -98,8 +98,8 @@ def order_date_range(spark: SparkSession, sf_dir: str) -> DataFrame:
     return explore.order_date_range(_gold(spark, sf_dir).fact_sales)
 
 
-def customer_age_range(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return explore.customer_age_range(_gold(spark, sf_dir).dim_customers, DEFAULT_AS_OF)
+def customer_age_range(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return explore.customer_age_range(model_for(spark, sf_dir, as_of).gold.dim_customers, as_of)
 
 
 def sales_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -313,8 +313,8 @@ def check_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.check_amounts(_layers(spark, sf_dir))
 
 
-def check_date_range(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.check_date_range(_layers(spark, sf_dir), DEFAULT_AS_OF)
+def check_date_range(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return quality.check_date_range(model_for(spark, sf_dir, as_of).layers())
 
 
 def reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -333,8 +333,8 @@ def segment_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.segment_distribution(_layers(spark, sf_dir))
 
 
-def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.quality_report(_layers(spark, sf_dir))
+def quality_report(spark: SparkSession, sf_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return quality.quality_report(model_for(spark, sf_dir, as_of).layers())
 
 
 # Loads
@@ -380,15 +380,10 @@ def sales_quarantine(spark: SparkSession, sf_dir: str, loaded_at: datetime = DEF
         _new_warehouse(spark), model.bronze["crm_sales_details"], model.silver.products, model.silver.customers, loaded_at)
 
 
-def _table_for(spark: SparkSession, source: str, kind: str) -> str:
-    """The folder under the shared one that always belongs to ``source``."""
-    return f"{shared_folder(spark)}/starhouse/{kind}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
-
-
 def incremental_silver_sales(spark: SparkSession, sf_dir: str, loaded_at: datetime = DEFAULT_LOADED_AT) -> DataFrame:
     """Clean the sales files that landed in ``sf_dir`` since the last call; returns the whole table."""
     landing = f"{sf_dir.rstrip('/')}/crm_sales_landing.parquet"
-    return update_silver_sales(spark.read.parquet(landing), _table_for(spark, landing, "sales-by-file"), loaded_at)
+    return update_silver_sales(spark.read.parquet(landing), kept_folder(spark, landing, "sales-by-file"), loaded_at)
 
 
 def _refreshed(spark: SparkSession, sf_dir: str) -> Warehouse:
@@ -412,11 +407,13 @@ def column_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
 def silver_sales_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append what is new in the sales extract of ``sf_dir`` to its silver sales table; returns the table.
 
-    Table and progress lie in one place per extract, so a second call adds only new files.
+    Table and progress lie in one place per extract, so a second call adds only new files. An
+    extract grows by new files in its folder; a single file that is replaced under its name
+    is not read again.
     The table can be read by name as ``silver.sales_stream``.
     """
     extract = RawSources(sf_dir).path("crm_sales_details")
-    folder = _table_for(spark, extract, "stream")
+    folder = kept_folder(spark, extract, "stream")
     table = f"{folder}/crm_sales_details"
     # A stream reads folders: that of the extract's parts, or the one in which a single file lies.
     path = spark._jvm.org.apache.hadoop.fs.Path(extract)

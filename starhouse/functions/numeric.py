@@ -24,6 +24,13 @@ def ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
     return F.round(exact_quotient(numerator, denominator), places).cast("double")
 
 
-def round_half_away(value: Column, places: int = 0) -> Column:
-    """Round a decimal or integer half away from zero (Spark rounds decimals HALF_UP)."""
-    return F.round(value.cast("decimal(38,18)"), places)
+def exact_mean(total: Column, count: Column, places: int = 2) -> Column:
+    """total / count rounded half away from zero, as a decimal; for a decimal total of any size.
+
+    A quotient of such a total keeps too few decimal places to round, so only the
+    remainder is divided.
+    """
+    size = F.abs(total)
+    fraction = F.round(exact_quotient(size % count, count), places)
+    whole = ((size - size % count) / count).cast("decimal(38,0)")
+    return F.when(count > 0, F.sign(total).cast("decimal(1,0)") * (whole + fraction).cast(f"decimal(36,{places})"))

@@ -11,12 +11,3 @@ from pyspark.sql import functions as F
 def magnitude(df: DataFrame, dims: Sequence[str], measure: Column, name: str) -> DataFrame:
     """One row per distinct ``dims`` (NULL is a group) with ``measure``, largest first."""
     return df.groupBy(*dims).agg(measure.alias(name)).orderBy(F.col(name).desc_nulls_first())
-
-
-def pre_aggregate(fact: DataFrame, key: str, measures: dict[str, Column]) -> DataFrame:
-    """Additive measures per ``key`` before a join, so the join sees one row per key.
-
-    The partial aggregation runs before the shuffle, so a key holding most of
-    the rows costs one row per task.
-    """
-    return fact.groupBy(key).agg(*[m.alias(n) for n, m in measures.items()])

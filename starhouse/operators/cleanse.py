@@ -144,7 +144,7 @@ def split_key(df: DataFrame, col: str, category_col: str = "cat_id") -> DataFram
 
 def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replace NULL in each column by its default; other values stay."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)) for c, v in defaults.items()})
 
 
 def validity_end(keys: Sequence[str], start: str, tie_breakers: Sequence[str] = ()) -> Column:

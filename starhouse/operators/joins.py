@@ -44,17 +44,21 @@ def skew_safe_join(
     how: str = "left",
     target_rows: int = TARGET_ROWS,
     spread_by: list[str] | None = None,
+    heavy: DataFrame | None = None,
 ) -> DataFrame:
     """``left.join(right, left[left_key] == right[right_key], how)`` with heavy keys spread.
 
     ``how`` is 'left' or 'inner'. Right columns must not clash with left ones.
     ``spread_by`` names the left columns hashed into the salt (default: all);
     naming columns the query reads anyway keeps unused columns out of the scan.
-    Whether a small right side is broadcast is left to Spark.
+    Whether a small right side is broadcast is left to Spark. ``heavy`` takes the
+    :func:`heavy_keys` of ``left`` where they can be counted on a simpler table:
+    a job with several joins counts all keys on its source, so no join runs twice.
     """
     if how not in ("left", "inner"):
         raise ValueError("skew_safe_join supports 'left' and 'inner'")
-    heavy = heavy_keys(left, left_key, target_rows)
+    if heavy is None:
+        heavy = heavy_keys(left, left_key, target_rows)
     repeated = (
         right.join(F.broadcast(heavy), F.col(right_key) == F.col("_heavy"), "left")
         .withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))

@@ -3,10 +3,10 @@
 A global ``row_number()`` with no partitioning runs in a single task, which
 does not scale past one executor. :func:`surrogate_key` gives the same dense
 1..N numbering with the work spread over range buckets: rows are range
-partitioned on the total order and written, with their bucket, to the shared
-folder (which freezes the bucket of every row); bucket sizes give each
-bucket's offset (a table with one row per bucket, so its size is bounded by
-the bucket count), and rows are numbered within their bucket.
+partitioned on the total order, sorted, and written to the shared folder with
+their bucket and position (which freezes both). Bucket sizes give each bucket's
+offset (a table with one row per bucket, so its size is bounded by the bucket
+count), and a key is its bucket's offset plus the row's position.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from starhouse.session import new_folder
 
+# monotonically_increasing_id() holds the partition above these bits and the row's position below.
+_POSITION_BITS = 33
+
 
 def surrogate_key(
     df: DataFrame,
@@ -32,7 +35,7 @@ def surrogate_key(
     of it get distinct keys in an unspecified order. ``buckets`` defaults to
     the session's shuffle partition count. The ranged rows are written to
     ``staging_path`` (default: a new folder under the shared folder), so keys
-    never change when a task is recomputed.
+    never change when a task is recomputed. Rows are shuffled and sorted once.
     """
     spark = df.sparkSession
     if buckets is None:
@@ -40,23 +43,20 @@ def surrogate_key(
     path = staging_path or new_folder(spark, f"keys-{name}")
     (
         df.repartitionByRange(buckets, *order_by)
-        .withColumn("_bucket", F.spark_partition_id())
+        .sortWithinPartitions(*order_by)
+        .withColumn("_place", F.monotonically_increasing_id())
         .write.mode("errorifexists")
         .parquet(path)
     )
-    staged = spark.read.parquet(path)
-    sizes = staged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_rows").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    within = Window.partitionBy("_bucket").orderBy(*order_by)
+    bucket = F.shiftright("_place", _POSITION_BITS)
+    placed = spark.read.parquet(path).withColumn("_bucket", bucket)
+    sizes = placed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    position = F.col("_place").bitwiseAND((1 << _POSITION_BITS) - 1)
     # ``offsets`` has one row per bucket, at most ``buckets`` rows.
-    return staged.join(F.broadcast(offsets), "_bucket").select(
-        (F.col("_offset") + F.row_number().over(within)).cast("bigint").alias(name),
+    return placed.join(F.broadcast(offsets), "_bucket").select(
+        (F.col("_offset") + position + 1).cast("bigint").alias(name),
         *[F.col(c) for c in df.columns],
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.dates import date_literal, month_boundaries, year_boundaries
-from starhouse.functions.numeric import ratio
+from starhouse.functions.numeric import exact_mean, ratio
 from starhouse.functions.ordering import asc_last, desc_first
 from starhouse.functions.text import full_name_or_null
 from starhouse.operators.aggregates import magnitude
@@ -89,11 +89,17 @@ KPI_NAMES = [
 
 
 def kpi_report(fact: DataFrame, cust: DataFrame, prod: DataFrame) -> DataFrame:
-    """The seven headline KPIs as (measure_name, measure_value) rows, from one fact pass."""
+    """The seven headline KPIs as (measure_name, measure_value) rows, from one fact pass.
+
+    Values are exact decimals with two places; sums may exceed the range of a bigint.
+    """
+    def total(column: str) -> Column:
+        return F.sum(F.col(column).cast("decimal(28,0)"))
+
     one_row = fact.agg(
-        F.sum("sales_amount").alias("Total Sales"),
-        F.sum("quantity").alias("Total Quantity"),
-        ratio(F.sum("price"), F.count("price")).alias("Average Price"),
+        total("sales_amount").alias("Total Sales"),
+        total("quantity").alias("Total Quantity"),
+        exact_mean(total("price"), F.count("price")).alias("Average Price"),
         F.count_distinct("order_number").alias("Total Orders"),
         F.count_distinct("customer_key").alias("Ordering Customers"),
     ).select(
@@ -105,7 +111,7 @@ def kpi_report(fact: DataFrame, cust: DataFrame, prod: DataFrame) -> DataFrame:
         cust.agg(F.count_distinct("customer_key")).scalar().alias("Total Customers"),
         "Ordering Customers",
     )
-    values = [F.col(f"`{n}`").cast("double").alias(n) for n in KPI_NAMES]
+    values = [F.col(f"`{n}`").cast("decimal(38,2)").alias(n) for n in KPI_NAMES]
     stacked = ", ".join(f"'{n}', `{n}`" for n in KPI_NAMES)
     return one_row.select(*values).selectExpr(
         f"stack({len(KPI_NAMES)}, {stacked}) AS (measure_name, measure_value)"

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.operators.joins import skew_safe_join
+from starhouse.operators.joins import heavy_keys, skew_safe_join
 from starhouse.operators.keys import prefer_source, surrogate_key
 from starhouse.schemas import column_names
 
@@ -92,7 +92,8 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     # The salt hashes the order number and product, which vary within any heavy key.
     spread_by = ["sls_ord_num", "sls_prd_key"]
     with_product = skew_safe_join(sales, prod, "sls_prd_key", "_product_number", "left", spread_by=spread_by)
-    with_both = skew_safe_join(with_product, cust, "sls_cust_id", "_customer_id", "left", spread_by=spread_by)
+    with_both = skew_safe_join(with_product, cust, "sls_cust_id", "_customer_id", "left", spread_by=spread_by,
+                               heavy=heavy_keys(sales, "sls_cust_id"))
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

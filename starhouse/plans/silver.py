@@ -10,19 +10,22 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.functions.dates import date_literal, parse_int_date, timestamp_ntz_literal
 from starhouse.functions.text import strip_spaces
 from starhouse.operators.cleanse import (
-    category_id,
-    decode,
+    decode_codes,
     dedup_latest,
-    product_number,
-    repaired_amounts,
-    validity_end,
-    without_prefix,
+    derive_validity,
+    fill_defaults,
+    normalize_key,
+    normalize_text,
+    null_future_dates,
+    parse_int_dates,
+    repair_amounts,
+    split_key,
+    with_load_time,
 )
 from starhouse.schemas import SILVER_LOAD_ORDER, column_names
 
@@ -37,46 +40,28 @@ COUNTRY_CODES = {"US": "United States", "USA": "United States", "DE": "Germany"}
 PRODUCT_LINES = {"M": "Mountain", "R": "Road", "S": "Other Sales", "T": "Touring"}
 
 
-def load_time(loaded_at: datetime) -> Column:
-    """The ``dwh_create_date`` stamp: a timestamp without time zone."""
-    return timestamp_ntz_literal(loaded_at).alias("dwh_create_date")
+def _layout(df: DataFrame, name: str, loaded_at: datetime, keep: Sequence[str] = ()) -> DataFrame:
+    return with_load_time(df, loaded_at).select(*keep, *column_names("silver", name))
 
 
-def _layout(df: DataFrame, name: str) -> DataFrame:
-    return df.select(*column_names("silver", name))
-
-
-def silver_customers(raw: DataFrame, loaded_at: datetime = DEFAULT_LOADED_AT) -> DataFrame:
-    """Latest row per ``cst_id`` (an undated row counts as newest); names trimmed; codes decoded.
+def clean_customers(raw: DataFrame) -> DataFrame:
+    """Names trimmed and codes decoded, row by row.
 
     ``cst_key`` is kept as sent, spaces included, because it is the join key.
     """
+    named = normalize_text(raw, ["cst_firstname", "cst_lastname"])
+    return decode_codes(decode_codes(named, "cst_marital_status", MARITAL_STATUS), "cst_gndr", CRM_GENDER)
+
+
+def silver_customers(raw: DataFrame, loaded_at: datetime = DEFAULT_LOADED_AT) -> DataFrame:
+    """Latest row per ``cst_id`` (an undated row counts as newest), cleaned by :func:`clean_customers`."""
     latest = dedup_latest(raw, ["cst_id"], "cst_create_date", undated_wins=True)
-    return _layout(
-        latest.select(
-            "cst_id",
-            "cst_key",
-            strip_spaces(F.col("cst_firstname")).alias("cst_firstname"),
-            strip_spaces(F.col("cst_lastname")).alias("cst_lastname"),
-            decode(F.col("cst_marital_status"), MARITAL_STATUS).alias("cst_marital_status"),
-            decode(F.col("cst_gndr"), CRM_GENDER).alias("cst_gndr"),
-            "cst_create_date",
-            load_time(loaded_at),
-        ),
-        "crm_cust_info",
-    )
+    return _layout(clean_customers(latest), "crm_cust_info", loaded_at)
 
 
 def silver_categories(raw: DataFrame, loaded_at: datetime = DEFAULT_LOADED_AT) -> DataFrame:
     """Category, subcategory and maintenance flag trimmed and upper-cased; ``id`` unchanged."""
-    return _layout(
-        raw.select(
-            "id",
-            *[F.upper(strip_spaces(F.col(c))).alias(c) for c in ("cat", "subcat", "maintenance")],
-            load_time(loaded_at),
-        ),
-        "erp_px_cat_g1v2",
-    )
+    return _layout(normalize_text(raw, ["cat", "subcat", "maintenance"], upper=True), "erp_px_cat_g1v2", loaded_at)
 
 
 def silver_sales(raw: DataFrame, loaded_at: datetime = DEFAULT_LOADED_AT, keep: Sequence[str] = ()) -> DataFrame:
@@ -85,46 +70,24 @@ def silver_sales(raw: DataFrame, loaded_at: datetime = DEFAULT_LOADED_AT, keep:
     This is a single projection, so it also runs unchanged on a streaming
     DataFrame. Columns named in ``keep`` come first, unchanged.
     """
-    sales, price = repaired_amounts(F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price"))
-    return raw.select(
-        *keep,
-        "sls_ord_num",
-        "sls_prd_key",
-        "sls_cust_id",
-        parse_int_date(F.col("sls_order_dt"), guard=True, label="sls_order_dt").alias("sls_order_dt"),
-        parse_int_date(F.col("sls_ship_dt"), label="sls_ship_dt").alias("sls_ship_dt"),
-        parse_int_date(F.col("sls_due_dt"), label="sls_due_dt").alias("sls_due_dt"),
-        sales.alias("sls_sales"),
-        "sls_quantity",
-        price.alias("sls_price"),
-        load_time(loaded_at),
-    )
+    dated = parse_int_dates(parse_int_dates(raw, ["sls_order_dt"], guard=True), ["sls_ship_dt", "sls_due_dt"])
+    repaired = repair_amounts(dated, "sls_sales", "sls_quantity", "sls_price")
+    return _layout(repaired, "crm_sales_details", loaded_at, keep)
 
 
 def silver_demographics(
     raw: DataFrame, as_of: date = DEFAULT_AS_OF, loaded_at: datetime = DEFAULT_LOADED_AT
 ) -> DataFrame:
     """``NAS`` prefix stripped, future birthdates NULL, gender spellings mapped; no dedup."""
-    return raw.select(
-        without_prefix(F.col("cid"), "NAS").alias("cid"),
-        F.when(F.col("bdate") <= date_literal(as_of), F.col("bdate")).alias("bdate"),
-        decode(F.col("gen"), ERP_GENDER, "n/a").alias("gen"),
-        load_time(loaded_at),
-    )
+    born = null_future_dates(normalize_key(raw, "cid", prefix="NAS"), "bdate", as_of)
+    return _layout(decode_codes(born, "gen", ERP_GENDER, "n/a"), "erp_cust_az12", loaded_at)
 
 
 def silver_locations(raw: DataFrame, loaded_at: datetime = DEFAULT_LOADED_AT) -> DataFrame:
     """Dashes removed from ids; country codes spelled out, blanks 'n/a', other names trimmed."""
-    trimmed = strip_spaces(F.col("cntry"))
-    country = (
-        F.when(trimmed.isNull() | (trimmed == ""), F.lit("n/a"))
-        .otherwise(decode(F.col("cntry"), COUNTRY_CODES, trimmed))
-    )
-    return raw.select(
-        F.replace(F.col("cid"), F.lit("-"), F.lit("")).alias("cid"),
-        country.alias("cntry"),
-        load_time(loaded_at),
-    )
+    named = F.coalesce(F.nullif(strip_spaces(F.col("cntry")), F.lit("")), F.lit("n/a"))
+    located = decode_codes(normalize_key(raw, "cid", remove="-"), "cntry", COUNTRY_CODES, named)
+    return _layout(located, "erp_loc_a101", loaded_at)
 
 
 def silver_products(raw: DataFrame, loaded_at: datetime = DEFAULT_LOADED_AT) -> DataFrame:
@@ -133,20 +96,10 @@ def silver_products(raw: DataFrame, loaded_at: datetime = DEFAULT_LOADED_AT) ->
     Validity is computed per raw, unsplit key before the split, ordered by the
     raw start (then ``prd_id`` for equal starts). The source's end date is discarded.
     """
-    return _layout(
-        raw.select(
-            "prd_id",
-            category_id(F.col("prd_key")).alias("cat_id"),
-            product_number(F.col("prd_key")).alias("prd_key"),
-            "prd_nm",
-            F.coalesce(F.col("prd_cost"), F.lit(0).cast("bigint")).alias("prd_cost"),
-            decode(F.col("prd_line"), PRODUCT_LINES, "n/a").alias("prd_line"),
-            F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
-            validity_end(["prd_key"], "prd_start_dt", ["prd_id"]).alias("prd_end_dt"),
-            load_time(loaded_at),
-        ),
-        "crm_prd_info",
-    )
+    versions = derive_validity(raw, ["prd_key"], "prd_start_dt", "prd_end_dt", ["prd_id"])
+    split = split_key(fill_defaults(versions, {"prd_cost": 0}), "prd_key")
+    dated = split.withColumn("prd_start_dt", F.col("prd_start_dt").cast("date"))
+    return _layout(decode_codes(dated, "prd_line", PRODUCT_LINES, "n/a"), "crm_prd_info", loaded_at)
 
 
 class SilverTables:

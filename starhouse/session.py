@@ -1,13 +1,16 @@
 """Where jobs keep intermediate and published data.
 
-Everything a job writes lives under the shared folder the cluster names in
-``spark.checkpoint.dir``, so it survives the loss of any executor. A session
-in local mode that names no folder gets a fresh one on the local disk, which
-is shared by all of its executor threads; a cluster session must name one.
+Intermediate data lies under the shared folder the cluster names in
+``spark.checkpoint.dir``, so it survives the loss of any executor, and may be
+cleared once no job runs. A session in local mode that names no folder gets a
+fresh one on the local disk, which is shared by all of its executor threads; a
+cluster session must name one. Published tables, stored summaries and the progress of
+incremental jobs lie under ``spark.sql.warehouse.dir`` and stay.
 """
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import threading
 import uuid
@@ -45,6 +48,16 @@ def new_folder(spark: SparkSession, kind: str) -> str:
     return f"{shared_folder(spark)}/starhouse/{kind}-{uuid.uuid4().hex[:12]}"
 
 
+def warehouse_folder(spark: SparkSession) -> str:
+    """The folder of everything that outlives a job."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/starhouse"
+
+
+def kept_folder(spark: SparkSession, source: str, kind: str) -> str:
+    """The lasting folder that always belongs to the data at ``source``."""
+    return f"{warehouse_folder(spark)}/{kind}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def staged(df: DataFrame, kind: str) -> DataFrame:
     """``df`` written once to the shared folder and read back: cuts lineage and survives lost executors."""
     folder = new_folder(df.sparkSession, kind)

@@ -42,10 +42,15 @@ def read_source(spark: SparkSession, path: str, table_schema: T.StructType) -> D
     )
 
 
-def write_source(df: DataFrame, path: str) -> None:
-    """Write CSV files that :func:`read_source` reads back value for value."""
+def write_source(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write CSV files that :func:`read_source` reads back value for value.
+
+    A file holds at most ``rows_per_file`` rows, so a large extract becomes many
+    files, each read by a task of its own.
+    """
     (
         df.write.option("header", True)
+        .option("maxRecordsPerFile", rows_per_file)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

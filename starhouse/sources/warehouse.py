@@ -2,7 +2,9 @@
 
 ``refresh_table`` replaces a table's contents without a window in which a
 failed load leaves it empty: the new rows go to a fresh folder first, and the
-catalog entry is switched to that folder only after the write succeeded.
+catalog entry is switched to that folder only after the write succeeded. A
+table whose columns change is published under a second name first and then takes
+the place of the old one, which comes back if that fails.
 """
 
 from __future__ import annotations
@@ -90,10 +92,28 @@ class Warehouse:
                         f"ALTER TABLE {qualified} SET TBLPROPERTIES ('comment' = {_sql_string(comment)})"
                     )
                 return
-            self.spark.sql(f"DROP TABLE {qualified}")
+            self._replace(qualified, path, comment)
+        else:
+            self._create(qualified, path, comment)
+
+    def _create(self, qualified: str, path: str, comment: str | None) -> None:
         clause = f" COMMENT {_sql_string(comment)}" if comment is not None else ""
         self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION {_sql_string(path)}{clause}")
 
+    def _replace(self, qualified: str, path: str, comment: str | None) -> None:
+        """Swap in a table of other columns; any failure leaves the old table under its name."""
+        run = uuid.uuid4().hex[:8]
+        new, old = f"{qualified}_new_{run}", f"{qualified}_old_{run}"
+        self._create(new, path, comment)
+        self.spark.sql(f"ALTER TABLE {qualified} RENAME TO {old}")
+        try:
+            self.spark.sql(f"ALTER TABLE {new} RENAME TO {qualified}")
+        except Exception:
+            self.spark.sql(f"ALTER TABLE {old} RENAME TO {qualified}")
+            raise
+        # The tables are external: only the catalog entry goes, its files stay.
+        self.spark.sql(f"DROP TABLE {old}")
+
     def table(self, layer: str, name: str) -> DataFrame:
         """The table as this warehouse last wrote it, in this session or an earlier one."""
         path = self._published.get((layer, name)) or self._catalog_path(layer, name)

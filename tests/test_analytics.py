@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from starhouse.plans import analytics, ranking, reports
+from starhouse.plans import analytics, explore, ranking, reports
 from starhouse.schemas import schema
 
 D = dt.date
@@ -133,3 +133,61 @@ def test_ship_delay_distribution_by_hand(spark):
     fact = spark.createDataFrame(rows, schema("gold", "fact_sales"))
     got = [tuple(r) for r in analytics.ship_delay_distribution(fact).collect()]
     assert got == [(-3, 1, 33.33), (7, 2, 66.67)]
+
+
+def test_kpis_are_exact_beyond_a_bigint(spark):
+    huge = 9_000_000_000_000_000_000
+    fact = _fact(spark, [("o1", 1, 1, D(2024, 1, 1), huge, 1, huge), ("o2", 1, None, None, huge, 2, huge + 1),
+                         ("o2", None, 2, None, None, None, None)])
+    got = explore.kpi_report(fact, _customers(spark, [(1, "A", "B", None)]), _products(spark, [(1, "P", "C", 1)]))
+    assert got.schema["measure_value"].dataType.simpleString() == "decimal(38,2)"
+    assert {r.measure_name: str(r.measure_value) for r in got.collect()} == {
+        "Total Sales": f"{2 * huge}.00", "Total Quantity": "3.00", "Average Price": f"{huge}.50", "Total Orders": "2.00",
+        "Total Products": "1.00", "Total Customers": "1.00", "Ordering Customers": "2.00"}
+
+
+def test_shares_of_all_sales_by_hand(spark):
+    fact = _fact(spark, [("o1", 1, 1, None, 1, 1, 1), ("o2", 2, 1, D(2024, 1, 1), 199, 1, 1), ("o3", None, 1, None, None, 1, 1)])
+    got = analytics.category_share(fact, _products(spark, [(1, "A", "BIKES", 1), (2, "B", "PARTS", 1)])).collect()
+    assert {tuple(r) for r in got} == {
+        ("BIKES", 1, 200, 0.5, "0.50%"), ("PARTS", 199, 200, 99.5, "99.50%"), (None, None, 200, None, None)}
+
+
+def test_catalog_prices_skip_lines_without_quantity(spark):
+    fact = _fact(spark, [("o1", 1, 1, D(2024, 1, 1), 30, 3, 1), ("o1", 1, 2, D(2024, 3, 1), 10, 4, 1), ("o2", 1, 2, D(2024, 3, 2), 9960, 0, 1),
+                         ("o3", 1, 2, None, 7, 1, 1), ("o4", None, 2, D(2024, 1, 1), 7, 1, 1)])
+    row, = reports.report_products_catalog(fact, _products(spark, [(1, "A", "BIKES", 5)]), D(2024, 5, 1)).collect()
+    assert (row.avg_selling_price, row.product_segment, row.total_sales, row.recency_in_months) == (6.25, "Mid-Range", 10000, 2)
+    assert (row.avg_order_revenue, row.avg_monthly_revenue, row.total_orders, row.total_customers) == (5000.0, 5000.0, 2, 2)
+
+
+def test_approximate_customers_are_within_five_percent(spark):
+    fact = _fact(spark, [(f"o{i}", 1, i % 3000, D(2024, 1 + i % 2, 1), 1, 1, 1) for i in range(6000)])
+    got = analytics.monthly_customers_approx(fact).collect()
+    assert len(got) == 2 and all(abs(r.approx_customers - 1500) <= 75 and r.total_sales == 3000 for r in got)
+
+
+def test_value_domain_and_reconcile_by_hand(spark):
+    from starhouse.plans import quality
+    from starhouse.plans.model import WarehouseLayers
+    from starhouse.plans.silver import SilverTables
+
+    def table(layer, name, rows):
+        """``rows`` fill the named columns; all others are NULL."""
+        full = [tuple(r.get(f.name) for f in schema(layer, name).fields) for r in rows]
+        return spark.createDataFrame(full, schema(layer, name))
+
+    silver = SilverTables(lambda name: table("silver", name, [{"cst_marital_status": "Single", "sls_sales": 5}, {"sls_sales": 5}]))
+    gold = {
+        "dim_customers": table("gold", "dim_customers", [{"gender": "n/a"}, {"gender": "male"}, {}]),
+        "fact_sales": table("gold", "fact_sales", [{"customer_key": 1, "order_date": D(2024, 1, 1), "sales_amount": 5}]),
+        "report_customers": table("gold", "report_customers", [{"customer_key": 1, "total_sales": 4}]),
+        "report_products": table("gold", "report_products", []),
+    }
+    layers = WarehouseLayers({}, silver, gold.__getitem__)
+    found = {(r.target, r.value): (r.row_count, r.allowed) for r in quality.value_domain(layers).collect()}
+    assert found["silver.crm_cust_info.cst_marital_status", None] == (1, None)
+    assert [found["dim_customers.gender", v] for v in ("n/a", "male", None)] == [(1, True), (1, False), (1, False)]
+    assert {r.target: (r.left_value, r.right_value, r.difference) for r in quality.reconcile(layers).collect()} == {
+        "fact_vs_silver_rows": (1, 2, -1), "report_customers_rows": (1, 1, 0), "report_customers_sales": (4, 5, -1),
+        "report_products_rows": (0, 0, 0), "report_products_sales": (None, 5, None)}

@@ -15,7 +15,7 @@ from starhouse.plans.loads import build_gold, load_bronze, load_silver, refresh_
 from starhouse.plans.model import model_for
 from starhouse.plans.quality import SUITE_TARGETS
 from starhouse.schemas import BRONZE_LOAD_ORDER, schema
-from starhouse.sources.readers import RawSources, read_source
+from starhouse.sources.readers import RawSources, read_source, write_source
 from starhouse.sources.warehouse import Warehouse
 
 
@@ -59,6 +59,49 @@ def test_type_mismatch_fails_the_table_and_stops_the_load(spark, data_dir):
     assert wh.row_count("bronze", "crm_cust_info") == audit[0].rows_written
 
 
+def test_a_failed_layout_change_leaves_the_old_table(spark):
+    wh = _warehouse(spark, "layout")
+    name = wh.qualified("silver", "t")
+    wh.refresh_table(spark.range(3), "silver", "t")
+
+    class NoRename:
+        """A session whose catalog refuses to name the new table, made up for the test."""
+
+        def __getattr__(self, attribute):
+            return getattr(spark, attribute)
+
+        def sql(self, text):
+            if "_new_" in text and text.startswith("ALTER"):
+                raise RuntimeError("catalog lost")
+            return spark.sql(text)
+
+    wh.spark = NoRename()
+    with pytest.raises(RuntimeError, match="catalog lost"):
+        wh.refresh_table(spark.range(2).selectExpr("id AS other"), "silver", "t")
+    assert spark.table(name).columns == ["id"] and spark.table(name).count() == 3
+    wh.spark = spark
+    wh.refresh_table(spark.range(2).selectExpr("id AS other"), "silver", "t")
+    assert spark.table(name).columns == ["other"] and spark.table(name).count() == 2
+
+
+def test_published_tables_do_not_lie_with_staging(spark, data_dir):
+    from starhouse import entrypoints as jobs
+    from starhouse.session import shared_folder
+
+    jobs.bronze_load(spark, f"{data_dir}/sf0.001")
+    jobs.incremental_silver_sales(spark, f"{data_dir}/sf0.001").count()
+    staging = shared_folder(spark).split(":")[-1]
+    assert all(staging not in f for name in BRONZE_LOAD_ORDER for f in spark.table(f"bronze.{name}").inputFiles())
+    assert all(staging not in f for f in jobs.incremental_silver_sales(spark, f"{data_dir}/sf0.001").inputFiles())
+
+
+def test_a_large_extract_is_sent_as_many_files(spark):
+    folder = tempfile.mkdtemp(prefix="csv-") + "/numbers"
+    write_source(spark.range(1000).coalesce(1), folder, rows_per_file=100)
+    back = read_source(spark, folder, spark.range(1).schema)
+    assert len(back.inputFiles()) == 10 and back.distinct().count() == 1000
+
+
 def test_silver_and_gold_loads_equal_the_jobs(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     wh = _warehouse(spark, "layers")

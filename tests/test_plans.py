@@ -58,16 +58,31 @@ def test_no_python_udf_and_no_unbounded_single_task_window(spark, data_dir, name
             assert _bounded(node), f"{name}: unpartitioned window over unbounded input\n{node}"
 
 
-def test_surrogate_keys_number_within_buckets(spark, data_dir):
+def test_surrogate_keys_follow_the_order_without_a_second_shuffle(spark, data_dir):
     from pyspark.sql import functions as F
 
     from starhouse.operators.keys import surrogate_key
 
     rows = spark.read.parquet(f"{data_dir}/sf0.001/crm_cust_info.parquet").select("cst_id", "cst_key")
-    keyed = surrogate_key(rows, [F.col("cst_id").asc_nulls_last(), F.col("cst_key").asc_nulls_last()], "k")
-    keyed.collect()
-    windows = [n for n in _walk(keyed._jdf.queryExecution().executedPlan()) if n.nodeName() == "Window"]
-    assert windows and all(not w.partitionSpec().isEmpty() for w in windows if "row_number" in w.toString())
+    keyed = surrogate_key(rows, [F.col("cst_id").asc_nulls_last(), F.col("cst_key").asc_nulls_last()], "k", buckets=5)
+    found = [(r.cst_id, r.cst_key) for r in sorted(keyed.collect(), key=lambda r: r.k)]
+    assert found == sorted(map(tuple, rows.collect()), key=lambda r: (r[0] is None, r[0] or 0, r[1]))
+    assert sorted(r.k for r in keyed.collect()) == list(range(1, len(found) + 1))
+    for node in _walk(keyed._jdf.queryExecution().executedPlan()):
+        if node.nodeName() in ("Exchange", "Sort"):  # only the few bucket sizes are moved
+            assert "cst_id" not in node.output().toString()
+
+
+def test_each_join_of_the_fact_runs_once(spark, data_dir):
+    from starhouse.plans.gold import fact_sales
+    from starhouse.plans.model import model_for
+
+    model = model_for(spark, f"{data_dir}/sf0.001")
+    fact = fact_sales(model.silver.sales, model.gold.dim_products, model.gold.dim_customers)
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert sum("_product_number" in j and "sls_prd_key" in j for j in joins) == 1
+    assert sum("_customer_id" in j and "sls_cust_id" in j for j in joins) == 1
 
 
 def test_scan_prunes_columns(spark, data_dir):
