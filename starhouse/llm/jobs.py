@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.llm.best_fit_packing import pack_token_matrices
@@ -17,6 +17,7 @@ from starhouse.llm.compression_bands import quality_signals
 from starhouse.llm.decontaminate import with_contamination
 from starhouse.llm.harmonic_packing import pack_documents
 from starhouse.llm.license_rules import scan_licenses
+from starhouse.llm.secret_scan import GENERAL_KINDS, scan_secrets
 from starhouse.llm.simhash import near_duplicate_components
 from starhouse.llm.suffix_dedup import remove_repeats
 from starhouse.llm.token_counts import with_token_count
@@ -89,3 +90,18 @@ def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Word statistics, compressed share and verdict of every document."""
     return _documents(spark, folder).select("doc_id", quality_signals(F.col("text")).alias("q")).select("doc_id", "q.*")
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document; a source's documents of one language count as one repository."""
+    found = scan_secrets(_documents(spark, folder), owner=F.col("source"), repository=F.struct("source", "lang"))
+    general = F.filter("secrets", lambda s: s["kind"].isin(*(k.name for k in GENERAL_KINDS)))
+
+    def written(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *(count(k.name) for k in GENERAL_KINDS), F.sha2(written(general), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"),
+                        F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"))
