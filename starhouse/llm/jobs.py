@@ -17,6 +17,7 @@ from starhouse.llm.compression_bands import quality_signals
 from starhouse.llm.decontaminate import with_contamination
 from starhouse.llm.harmonic_packing import pack_documents
 from starhouse.llm.license_rules import scan_licenses
+from starhouse.llm.ranked_search import search_items
 from starhouse.llm.secret_scan import GENERAL_KINDS, scan_secrets
 from starhouse.llm.simhash import near_duplicate_components
 from starhouse.llm.suffix_dedup import remove_repeats
@@ -105,3 +106,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select("doc_id", *(count(k.name) for k in GENERAL_KINDS), F.sha2(written(general), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"),
                         F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search_items(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), k=20)
