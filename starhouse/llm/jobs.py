@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starhouse.llm.best_fit_packing import pack_token_matrices
 from starhouse.llm.byte_shards import assign_shards
+from starhouse.llm.centroid_clusters import cluster_vectors
 from starhouse.llm.compression_bands import quality_signals
 from starhouse.llm.decontaminate import with_contamination
 from starhouse.llm.harmonic_packing import pack_documents
@@ -22,6 +23,7 @@ from starhouse.llm.secret_scan import GENERAL_KINDS, scan_secrets
 from starhouse.llm.simhash import near_duplicate_components
 from starhouse.llm.suffix_dedup import remove_repeats
 from starhouse.llm.token_counts import with_token_count
+from starhouse.session import staged
 
 SHARDS = 8
 TOKEN_LIMIT = 2048
@@ -111,3 +113,12 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that match each benchmark item best."""
     return search_items(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), k=20)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its cluster, how far it lies from the centroid, and how tight the clusters are."""
+    found = staged(cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), clusters=8, rounds=10), "clustered").withColumn(
+        "centroid_sha256", F.sha2(F.array_join("centroid", ","), 256))
+    tightness = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    return found.join(F.broadcast(tightness), "cluster").select(  # one row per cluster
+        "vec_id", "cluster", "distance", "cluster_inertia", found.agg(F.sum("distance")).scalar().alias("inertia"), "centroid_sha256")
