@@ -24,11 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm.components import component_labels
+from starhouse.operators.joins import skew_safe_join
 from starhouse.session import staged
 
 HASH_SEED = 42
 GROUPS = 8  # of eight bits, that is four segments, each
 BLOCK = 1 << 16
+HOT_ROWS = 200_000
 
 
 def text_fingerprint(text: bytes, shingle: int) -> int:
@@ -159,9 +161,12 @@ def near_duplicate_components(
     labels = component_labels(links(nodes, distance))
     reached = nodes.join(labels, nodes["fingerprint"] == labels["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    smallest = reached.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return prints.join(reached.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+    smallest = reached.groupBy(F.col("component").alias("reachable")).agg(F.min("first_id").alias("component_id"))
+    # Members of a large component, and copies of one text, are spread over tasks.
+    named = skew_safe_join(reached, smallest, "component", "reachable", "inner", HOT_ROWS, spread_by=["fingerprint"])
+    return skew_safe_join(
+        prints, named.select(F.col("fingerprint").alias("node"), "component_id"), "fingerprint", "node", "inner", HOT_ROWS,
+        spread_by=["doc_id"]).select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_component(
@@ -174,8 +179,9 @@ def keep_one_per_component(
     stays as well. A row without id stays only if no row of its component has one.
     """
     # Written once, because the numbers may differ when the rows are read again.
-    rows = staged(documents.withColumn("__row", F.monotonically_increasing_id()), "rows")
-    keyed = rows.select(F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), "__row").alias("key"), text_column)
-    components = near_duplicate_components(keyed, shingle, distance, "key", text_column)
-    others = components.where("doc_id != component_id").select("doc_id.__row")
-    return rows.join(others, "__row", "left_anti").select(*documents.columns)
+    rows = staged(documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place")), "rows")
+    own_id, text = F.col("row")[id_column], F.col("row")[text_column].alias("text")
+    keyed = rows.select(F.struct(own_id.isNull().alias("unnamed"), own_id.alias("id"), "place").alias("key"), text)
+    components = near_duplicate_components(keyed, shingle, distance, "key", "text")
+    others = components.where("doc_id != component_id").select("doc_id.place")
+    return rows.join(others, "place", "left_anti").select(*(F.col("row")[c].alias(c) for c in documents.columns))

@@ -2,9 +2,14 @@
 
 A suffix is S-type if it is smaller than the next one, else L-type; an S-type
 suffix after an L-type one is leftmost-smaller (LMS). Once the LMS suffixes are
-in order, one pass over the buckets of first bytes places the L-type suffixes
-and one pass back places the S-type ones. Each pass handles a bucket's entries
-together, so its cost is linear with small constants.
+in order, one pass over the buckets of first symbols places the L-type suffixes
+and one pass back places the S-type ones. To get them in order, the substrings
+from one LMS position to the next are sorted by the same passes and named by
+rank; where names repeat, the string of names is sorted in the same way.
+
+Over bytes, each pass handles a bucket's entries together. Strings of names have
+nearly as many symbols as positions, so there, and in long runs of one byte, each
+entry is handled by itself.
 """
 
 from __future__ import annotations
@@ -16,17 +21,17 @@ def _types(s: np.ndarray) -> np.ndarray:
     """True for S-type positions; ``s`` ends with a unique smallest symbol."""
     last = len(s) - 1
     unequal = np.append(s[:-1] != s[1:], True)
-    decisive = np.minimum.accumulate(np.where(unequal, np.arange(last + 1), last)[::-1])[::-1]
+    decisive = np.minimum.accumulate(np.where(unequal, np.arange(last + 1, dtype=np.int32), np.int32(last))[::-1])[::-1]
     smaller = np.append(s[:-1] < s[1:], True)
     return smaller[decisive]
 
 
 def _induce(s: np.ndarray, is_s: np.ndarray, lms: np.ndarray) -> np.ndarray:
-    """All suffixes in the order that follows from the order of ``lms``."""
+    """All suffixes of a string of bytes in the order that follows from the order of ``lms``."""
     counts = np.bincount(s, minlength=257)
     ends = np.cumsum(counts)
     starts = ends - counts
-    order = np.full(len(s), -1, np.int64)
+    order = np.full(len(s), -1, np.int32)
 
     def grouped(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Suffixes by first symbol, in given order within one; their ranks within it; symbol counts."""
@@ -78,33 +83,52 @@ def _induce(s: np.ndarray, is_s: np.ndarray, lms: np.ndarray) -> np.ndarray:
     return order
 
 
-def _order_of_names(names: np.ndarray) -> np.ndarray:
-    """Order of the suffixes of a string of integers, by doubling the compared length."""
-    rank, step = names.astype(np.int64), 1
-    while True:
-        ahead = np.zeros_like(rank)
-        ahead[:-step] = rank[step:] + 1
-        key = rank * (len(rank) + 1) + ahead
-        order = np.argsort(key)
-        new = np.concatenate(([0], np.cumsum(np.diff(key[order]) != 0)))
-        rank = np.empty_like(rank)
-        rank[order] = new
-        if new[-1] == len(rank) - 1:
-            return order
-        step *= 2
+def _induce_names(s: np.ndarray, is_s: np.ndarray, lms: np.ndarray) -> np.ndarray:
+    """As :func:`_induce`, for a string of many different symbols."""
+    ends = np.cumsum(np.bincount(s))
+    heads, feet = np.concatenate(([0], ends[:-1])).tolist(), ends.tolist()
+    symbols, small, order = s.tolist(), is_s.tolist(), [-1] * len(s)
+    for i in lms[::-1].tolist():
+        feet[symbols[i]] -= 1
+        order[feet[symbols[i]]] = i
+    for i in order:  # also meets the suffixes that it places
+        if i > 0 and not small[i - 1]:
+            c = symbols[i - 1]
+            order[heads[c]] = i - 1
+            heads[c] += 1
+    feet = ends.tolist()
+    feet[0] = 0
+    order[0] = len(s) - 1
+    for at in range(len(s) - 1, -1, -1):
+        i = order[at]
+        if i > 0 and small[i - 1]:
+            c = symbols[i - 1]
+            feet[c] -= 1
+            order[feet[c]] = i - 1
+    return np.array(order, np.int32)
+
+
+LONG_RUN = 500
+
+
+def _has_long_run(text: np.ndarray) -> bool:
+    changes = np.concatenate(([-1], np.flatnonzero(text[1:] != text[:-1]), [len(text) - 1]))
+    return bool(np.diff(changes).max() > LONG_RUN)
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes of ``text`` (bytes) in lexicographic order."""
-    s = np.append(text.astype(np.int16) + 1, np.int16(0))
+    """Start positions of all suffixes of ``text`` (bytes, or names from 0 on) in lexicographic order."""
+    symbol = np.int16 if text.dtype == np.uint8 else np.int32
+    induce = _induce_names if symbol is np.int32 or _has_long_run(text) else _induce
+    s = np.append(text.astype(symbol) + symbol(1), symbol(0))
     is_s = _types(s)
     is_lms = np.append(False, is_s[1:] & ~is_s[:-1])
-    lms = np.flatnonzero(is_lms)
+    lms = np.flatnonzero(is_lms).astype(np.int32)
     if len(lms) > 1:
-        found = _induce(s, is_s, lms)
+        found = induce(s, is_s, lms)
         found = found[is_lms[found]]
         # Name the LMS substrings: equal ones, from one LMS position to the next, share a name.
-        size = np.zeros(len(s), np.int64)
+        size = np.zeros(len(s), np.int32)
         size[lms] = np.append(np.diff(lms) + 1, 1)
         same = size[found[1:]] == size[found[:-1]]
         open_, at = np.flatnonzero(same), 0
@@ -114,10 +138,13 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
             at += 1
             open_ = open_[equal]
             open_ = open_[size[found[1:][open_]] > at]
-        names = np.empty(len(s), np.int64)
-        names[found] = np.concatenate(([0], np.cumsum(~same)))
-        lms = lms[_order_of_names(names[lms])]
-    return _induce(s, is_s, lms)[1:]
+        if same.any():
+            names = np.empty(len(s), np.int32)
+            names[found] = np.concatenate(([0], np.cumsum(~same)))
+            lms = lms[suffix_array(names[lms])]
+        else:
+            lms = found
+    return induce(s, is_s, lms)[1:]
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,21 +154,21 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np
     than that of the position before; only the others are compared.
     """
     n = len(text)
-    before = np.full(n, -1, np.int64)
+    before = np.full(n, -1, np.int32)
     before[order[1:]] = order[:-1]
     padded = np.concatenate((text, np.zeros(8, np.uint8)))
     words = np.ndarray(n + 1, "<u8", padded.tobytes(), strides=(1,))
-    i = np.arange(n)
+    i = np.arange(n, dtype=np.int32)
     known = (i > 0) & (before > 0) & (text[i - 1] == text[np.maximum(before, 1) - 1])
     fresh = np.flatnonzero(~known)
-    length = np.zeros(n, np.int64)
+    length = np.zeros(n, np.int32)
     open_ = fresh[before[fresh] >= 0]
     while len(open_):
         a, b = open_ + length[open_], before[open_] + length[open_]
         room = n - np.maximum(a, b)
         differ = words[a] ^ words[b]
         equal = np.where(differ == 0, 8, np.bitwise_count((differ & (~differ + np.uint64(1))) - np.uint64(1)) // 8)
-        length[open_] += np.minimum(equal, room)
+        length[open_] += np.minimum(equal, room).astype(np.int32)
         open_ = open_[(equal == 8) & (room > 8)]
     last = np.maximum.accumulate(np.where(known, 0, i))
     return before, length[last] - (i - last)

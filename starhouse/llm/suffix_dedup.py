@@ -1,15 +1,21 @@
 """Removal of long passages that occur more than once in a corpus, exact to the byte.
 
 Equal passages must meet in one task. The least hash among the short grams of a
-passage depends on its bytes alone, so it names the shard that all its copies go
-to. Neighbouring passages mostly share it and travel as one segment. Only
-segments whose shard key occurs again are looked at. Equal segments are counted
-as one, and each shard's suffix array shows which passages of the rest repeat.
+passage depends on its bytes alone, so it is the key under which all its copies
+meet. Neighbouring passages mostly share it and travel as one segment. Only
+segments whose key occurs again are looked at. Equal segments are counted as one,
+and the suffix array of each shard of keys shows which passages of the rest repeat.
+
+A key may gather more different text than a shard holds, as in thousands of near
+copies. Its segments are cut anew by the least hash of longer grams, until the
+gram is the whole passage and a key has one text only. So every passage is found
+by comparing bytes, whatever the number of its copies, and no task gets a group whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm.suffix_array import repeated_starts
+from starhouse.operators.joins import skew_safe_join
 from starhouse.session import staged
 
-GRAM = 32
 SCAN_BYTES = 1 << 20
-SHARD_BYTES = 1 << 21
+SHARD_BYTES = 1 << 20
+LONGEST_RUN = 512  # starts of one segment where the gram is the whole passage, so that endless repetition stays small
+HOT_ROWS = 200_000
 BASE = 0x9E3779B97F4A7C15  # odd, so powers of it have inverses modulo 2**64
-DOCUMENT = ["doc_id", "text_hash"]  # rows that repeat an id with another text stay apart
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -53,21 +60,28 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(right[:n], left[width - 1:width - 1 + n])
 
 
-def segments_of(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def gram_sizes(length: int) -> list[int]:
+    """Bytes of the grams whose hashes make the keys, for each time a key is cut anew."""
+    return sorted({max(1, length // 4), max(1, length * 3 // 4), length})
+
+
+def segments_of(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
     """Runs of passage starts with one shard key, over texts laid end to end.
 
     Returns each run's text, first start and end (exclusive, both in its text), key,
     and how often the gram of least hash occurs in it (2 for more than once).
     """
-    width, found = length - GRAM + 1, []
+    width, found = length - gram + 1, []
     last_starts = np.maximum(offsets[1:] - length + 1, offsets[:-1])  # exclusive
     for at in range(int(offsets[0]), int(offsets[-1]) - length + 1, SCAN_BYTES):
-        grams = run_hashes(data[at:min(at + SCAN_BYTES + length - 1, int(offsets[-1]))].astype(np.uint64), GRAM)
+        grams = run_hashes(data[at:min(at + SCAN_BYTES + length - 1, int(offsets[-1]))].astype(np.uint64), gram)
         keys = sliding_minimum(grams, width)
         stop = at + len(keys)
         cuts = np.concatenate(([at, stop], np.flatnonzero(keys[1:] != keys[:-1]) + 1 + at,
                                offsets[(offsets > at) & (offsets < stop)],
                                last_starts[(last_starts > at) & (last_starts < stop)]))
+        if width == 1:
+            cuts = np.append(cuts, np.arange(at, stop, LONGEST_RUN))
         cuts = np.unique(cuts)
         begin, end = cuts[:-1], cuts[1:]
         text = np.searchsorted(offsets, begin, side="right") - 1
@@ -80,17 +94,16 @@ def segments_of(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 5
 
 
-def _scan(length: int):
+def _scan(length: int, gram: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(2).fill_null(b"").cast(pa.large_binary())
+            texts = batch.column(1).fill_null(b"").cast(pa.large_binary())
             offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
             data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-            text, start, stop, key, times = segments_of(data, offsets, length)
+            text, start, stop, key, times = segments_of(data, offsets, length, gram)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(text)), batch.column(1).take(pa.array(text)),
-                 *(pa.array(x.astype(np.int64)) for x in (start, stop, key, times))],
-                [*DOCUMENT, "start", "stop", "key", "times"])
+                [batch.column(0).take(pa.array(text)), *(pa.array(x.astype(np.int64)) for x in (start, stop, key, times))],
+                ["document", "start", "stop", "key", "times"])
     return scan
 
 
@@ -113,7 +126,7 @@ def _shard(length: int):
         digests, texts, held, last = [], [], 0, None
         for batch in batches:
             for key, digest, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if held >= SHARD_BYTES and key != last:
+                if held >= SHARD_BYTES // 2 and key != last:  # a key holds as much again at most
                     yield repeats(digests, texts)
                     digests, texts, held = [], [], 0
                 digests.append(digest)
@@ -124,53 +137,43 @@ def _shard(length: int):
     return search
 
 
-def _count_passages(length: int):
-    """Two independent hashes of every passage of a segment, for keys too large for one shard."""
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for digest, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                for at in range(0, len(text) - length + 1, SCAN_BYTES):
-                    data = np.frombuffer(text, np.uint8)[at:at + SCAN_BYTES + length - 1].astype(np.uint64)
-                    one = run_hashes(data, length)
-                    other = run_hashes((data * data + np.uint64(7)) * np.uint64(0xBF58476D1CE4E5B9), length)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([digest] * len(one)), pa.array(np.arange(at, at + len(one))),
-                         pa.array(one.view(np.int64)), pa.array(other.view(np.int64))], ["digest", "low", "one", "other"])
-    return passages
-
-
-def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """Byte spans covered by repeated passages: doc_id, text_hash, spans (start and stop, may overlap).
+def repeated_spans(texts: DataFrame, length: int, cut_before: int = 0) -> DataFrame:
+    """Byte spans covered by repeated passages: document, spans (start and stop, may overlap).
 
-    ``texts`` has doc_id, text_hash and body (binary).
+    ``texts`` has document (any type) and body (binary). ``cut_before`` counts how
+    often these texts have been cut by shorter grams.
     """
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    segments = staged(texts.select(*DOCUMENT, "body").mapInArrow(
-        _scan(length), f"doc_id {id_type}, text_hash long, start long, stop long, key long, times long"), "segments")
-    again = segments.groupBy("key").agg(F.sum("times").alias("n")).where("n > 1").select("key")
-    wanted = segments.join(again, "key").groupBy(F.struct(*DOCUMENT).alias("document")).agg(
-        F.collect_set(F.struct("start", "stop", "key")).alias("segments"))
+    grams = gram_sizes(length)
+    document = texts.schema["document"].dataType.simpleString()
+    segments = staged(texts.select("document", "body").mapInArrow(
+        _scan(length, grams[cut_before]), f"document {document}, start long, stop long, key long, times long"), "segments")
+    again = segments.groupBy(F.col("key").alias("again")).agg(F.sum("times").alias("n")).where("n > 1").select("again")
+    wanted = (
+        skew_safe_join(segments.drop("times"), again, "key", "again", "inner", HOT_ROWS, spread_by=["document", "start"])
+        .groupBy("document").agg(F.collect_set(F.struct("start", "stop", "key")).alias("segments")))
     cut = staged(
-        texts.select(F.struct(*DOCUMENT).alias("document"), "body").join(wanted, "document")
-        .select("document", "body", F.explode_outer("segments").alias("s"))
-        .select("document", "s.start", "s.stop", "s.key",
+        texts.join(wanted, "document").select("document", "body", F.explode("segments").alias("s"))
+        .select("document", "s.start", "s.key",
                 F.expr(f"substring(body, int(s.start + 1), int(s.stop - s.start + {length - 1}))").alias("text"))
         .withColumn("digest", F.md5("text")), "cut")
 
     distinct = staged(cut.groupBy("key", "digest").agg(F.max("text").alias("text"), F.count("*").alias("n")), "distinct")
-    by_key = distinct.groupBy("key").agg(F.count("*").alias("n_texts"), F.sum(F.length("text")).alias("n_bytes"))
-    sized = distinct.select("key", "digest", "text").join(by_key, "key")
-    in_shards = (sized.where(F.col("n_bytes") <= SHARD_BYTES).select("key", "digest", "text")
-                 .repartition("key").sortWithinPartitions("key")
-                 .mapInArrow(_shard(length), "digest string, low long, high long"))
-    passages = sized.where(F.col("n_bytes") > SHARD_BYTES).select("digest", "text").mapInArrow(
-        _count_passages(length), "digest string, low long, one long, other long")
-    counted = passages.groupBy("one", "other").agg(F.count("*").alias("n")).where("n > 1")
-    in_counts = passages.join(counted, ["one", "other"]).select("digest", "low", (F.col("low") + 1).alias("high"))
-    copies = distinct.where("n > 1").select(
-        "digest", F.lit(0).cast("long").alias("low"), (F.length("text") - length + 1).cast("long").alias("high"))
-    found = in_shards.union(in_counts).union(copies).groupBy("digest").agg(F.collect_set(F.struct("low", "high")).alias("found"))
-    return (cut.select("document", "start", "digest").join(found, "digest")
+    fitting, found = distinct.select("key", "digest", "text"), []
+    if cut_before + 1 < len(grams):
+        size = distinct.groupBy(F.col("key").alias("large")).agg(F.sum(F.length("text")).alias("n_bytes"))
+        large = staged(size.where(F.col("n_bytes") > SHARD_BYTES // 2).select("large"), "large-keys")
+        if not large.isEmpty():
+            sized = skew_safe_join(fitting, large, "key", "large", "left", HOT_ROWS, spread_by=["digest"])
+            fitting = sized.where("large IS NULL").drop("large")
+            deeper = repeated_spans(
+                sized.where("large IS NOT NULL").select(F.col("digest").alias("document"), F.col("text").alias("body")), length, cut_before + 1)
+            found.append(deeper.select(F.col("document").alias("digest"), F.explode("spans").alias("s")).select(
+                "digest", F.col("s.start").alias("low"), (F.col("s.stop") - length + 1).alias("high")))
+    found.append(fitting.repartition("key").sortWithinPartitions("key").mapInArrow(_shard(length), "digest string, low long, high long"))
+    found.append(distinct.where("n > 1").select(
+        "digest", F.lit(0).cast("long").alias("low"), (F.length("text") - length + 1).cast("long").alias("high")))
+    runs = reduce(DataFrame.union, found).groupBy(F.col("digest").alias("same")).agg(F.collect_set(F.struct("low", "high")).alias("found"))
+    return (skew_safe_join(cut.select("document", "start", "digest"), runs, "digest", "same", "inner", HOT_ROWS, spread_by=["document", "start"])
             .select("document", F.transform("found", lambda f: F.struct(
                 (F.col("start") + f["low"]).alias("start"), (F.col("start") + f["high"] + length - 1).alias("stop"))).alias("spans"))
             .groupBy("document").agg(F.flatten(F.collect_list("spans")).alias("spans")))
@@ -194,6 +197,16 @@ def _cut_out(bodies: pa.Array, spans: pa.Array) -> pa.Array:
         [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())], ["kept", "n_removed", "n_spans"])
 
 
+def _cut_rows(documents: DataFrame, length: int, id_column: str, text_column: str) -> DataFrame:
+    """``row``, a whole row of ``documents``, and ``repeats``, what cutting leaves of its text."""
+    # Rows that repeat an id with another text stay apart.
+    document = F.struct(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_hash")).alias("document")
+    spans = repeated_spans(documents.select(document, F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("body")), length)
+    cut = F.arrow_udf(_cut_out, "kept binary, n_removed long, n_spans long")
+    rows = documents.select(F.struct("*").alias("row"), document).join(spans, "document", "left")
+    return rows.select("row", cut(F.coalesce(F.col("row")[text_column].cast("binary"), F.lit(b"")), F.col("spans")).alias("repeats"))
+
+
 def remove_repeats(documents: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``documents`` with a struct ``repeats``: kept (binary), n_removed and n_spans.
 
@@ -202,19 +215,12 @@ def remove_repeats(documents: DataFrame, length: int = 400, id_column: str = "do
     of a passage go. Null and empty texts keep nothing; repeated rows are copies of
     each other; null ids are fine. A column named ``repeats`` is replaced.
     """
-    body = F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
-    texts = documents.select(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_hash"), body.alias("body"))
-    spans = repeated_spans(texts, length)
-    rows = documents.drop("repeats").select(
-        F.struct("*").alias("row"), body.alias("body"),
-        F.struct(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_hash")).alias("document"))
-    cut = F.arrow_udf(_cut_out, "kept binary, n_removed long, n_spans long")
-    return rows.join(spans, "document", "left").select("row.*", cut("body", "spans").alias("repeats"))
+    others = [F.col("row")[c].alias(c) for c in documents.columns if c != "repeats"]
+    return _cut_rows(documents, length, id_column, text_column).select(*others, "repeats")
 
 
-def without_repeats(documents: DataFrame, text_column: str = "text", **options) -> DataFrame:
+def without_repeats(documents: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``documents`` with repeated passages cut out of the text; characters cut in half go as well."""
-    columns = documents.columns
     whole = F.arrow_udf(lambda kept: pa.array([k.as_py().decode(errors="ignore") for k in kept], pa.string()), "string")
-    cut = remove_repeats(documents, text_column=text_column, **options)
-    return cut.withColumn(text_column, whole("repeats.kept")).select(*columns)
+    return _cut_rows(documents, length, id_column, text_column).select(
+        *((whole("repeats.kept") if c == text_column else F.col("row")[c]).alias(c) for c in documents.columns))

@@ -68,8 +68,9 @@ def test_components_of_chains_and_stars(spark):
 
 def test_suffix_array_and_prefixes():
     rnd = random.Random(2)
-    for _ in range(150):
-        text = bytes(rnd.randrange(rnd.randint(1, 4)) for _ in range(rnd.randint(1, 50)))
+    for turn in range(400):
+        text = bytes(rnd.randrange(rnd.randint(1, 4)) for _ in range(rnd.randint(1, 50))) * (1 + turn % 3)
+        text += b"\1" * (turn % 100 == 0) * 600
         data = np.frombuffer(text, np.uint8)
         order = sorted(range(len(text)), key=lambda i, text=text: text[i:])
         assert suffix_array(data).tolist() == order
@@ -82,10 +83,11 @@ def test_suffix_array_and_prefixes():
         assert repeated_starts(data, 3).tolist() == [found[text[i:i + 3]] > 1 for i in range(len(text))]
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 21, 4000])
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 4000])
 def test_repeated_passages_equal_brute_force(odd_documents, shard_bytes, monkeypatch):
-    """Also with keys too large for one shard, whose passages are counted instead."""
+    """Also with keys too large for one shard, which are cut anew, and with hot keys."""
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(suffix_dedup, "HOT_ROWS", shard_bytes // 1000)
     length, expected = 400, []
     bodies = [(r.doc_id, (r.text or "").encode()) for r in odd_documents.collect()]
     found = Counter(b[i:i + length] for _, b in bodies for i in range(len(b) - length + 1))
@@ -101,6 +103,14 @@ def test_repeated_passages_equal_brute_force(odd_documents, shard_bytes, monkeyp
     assert sorted(repr((r[0], bytes(r[1]), r[2], r[3])) for r in rows) == sorted(map(repr, expected))
 
 
+def test_clashing_column_names_stay(spark, texts):
+    rows = [(i, t, "mine", i, "x") for i, t in texts.items()]
+    table = spark.createDataFrame(rows, "doc_id long, text string, repeats string, place long, document string")
+    for result in (suffix_dedup.without_repeats(table, 200), keep_one_per_component(table)):
+        assert result.schema == table.schema
+        assert all((r.repeats, r.place, r.document) == ("mine", r.doc_id, "x") for r in result.collect())
+
+
 def test_passages_of_an_empty_table(odd_documents):
     assert suffix_dedup.without_repeats(odd_documents.limit(0)).columns == odd_documents.columns
     assert suffix_dedup.without_repeats(odd_documents.limit(0)).count() == 0
