@@ -17,6 +17,8 @@ from starhouse.llm.simhash import keep_one_per_component
 from starhouse.llm.suffix_dedup import without_repeats
 from starhouse.session import staged
 
+PASSAGE_BYTES = 200
+
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the word rules and compression bands."""
@@ -29,8 +31,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without passages of 400 bytes that also occur elsewhere."""
-    return without_repeats(docs, length=400)
+    """Documents without passages of 200 bytes, some 40 words, that also occur elsewhere."""
+    return without_repeats(docs, length=PASSAGE_BYTES)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
