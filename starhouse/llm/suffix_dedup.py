@@ -14,7 +14,7 @@ by comparing bytes, whatever the number of its copies, and no task gets a group
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm.suffix_array import repeated_starts
-from starhouse.operators.joins import skew_safe_join
+from starhouse.operators.joins import skew_safe_join, with_salts
 from starhouse.session import staged
 
 SCAN_BYTES = 1 << 20
@@ -102,7 +102,8 @@ def _scan(length: int, gram: int):
             data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
             text, start, stop, key, times = segments_of(data, offsets, length, gram)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(text)), *(pa.array(x.astype(np.int64)) for x in (start, stop, key, times))],
+                [batch.column(0).take(pa.array(text)), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)),
+                 pa.array(key), pa.array(times)],
                 ["document", "start", "stop", "key", "times"])
     return scan
 
@@ -146,10 +147,12 @@ def repeated_spans(texts: DataFrame, length: int, cut_before: int = 0) -> DataFr
     grams = gram_sizes(length)
     document = texts.schema["document"].dataType.simpleString()
     segments = staged(texts.select("document", "body").mapInArrow(
-        _scan(length, grams[cut_before]), f"document {document}, start long, stop long, key long, times long"), "segments")
-    again = segments.groupBy(F.col("key").alias("again")).agg(F.sum("times").alias("n")).where("n > 1").select("again")
+        _scan(length, grams[cut_before]), f"document {document}, start int, stop int, key long, times long"), "segments")
+    again = staged(segments.groupBy(F.col("key").alias("again")).agg(
+        F.sum("times").alias("n"), F.count("*").alias("_rows")).where("n > 1").drop("n"), "keys")
+    hot = with_salts(again.withColumnRenamed("again", "_heavy"), HOT_ROWS)
     wanted = (
-        skew_safe_join(segments.drop("times"), again, "key", "again", "inner", HOT_ROWS, spread_by=["document", "start"])
+        skew_safe_join(segments.drop("times"), again.drop("_rows"), "key", "again", "inner", spread_by=["document", "start"], heavy=hot)
         .groupBy("document").agg(F.collect_set(F.struct("start", "stop", "key")).alias("segments")))
     cut = staged(
         texts.join(wanted, "document").select("document", "body", F.explode("segments").alias("s"))
@@ -197,14 +200,18 @@ def _cut_out(bodies: pa.Array, spans: pa.Array) -> pa.Array:
         [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())], ["kept", "n_removed", "n_spans"])
 
 
-def _cut_rows(documents: DataFrame, length: int, id_column: str, text_column: str) -> DataFrame:
-    """``row``, a whole row of ``documents``, and ``repeats``, what cutting leaves of its text."""
+def _kept_text(bodies: pa.Array, spans: pa.Array) -> pa.Array:
+    """Each text without its spans; characters cut in half go as well."""
+    return pa.array([k.as_py().decode(errors="ignore") for k in _cut_out(bodies, spans).field("kept")], pa.string())
+
+
+def _cut_rows(documents: DataFrame, length: int, id_column: str, text_column: str, cut: Callable, result: str) -> DataFrame:
+    """``row``, a whole row of ``documents``, and ``repeats``, what ``cut`` makes of its text and the repeated spans."""
     # Rows that repeat an id with another text stay apart.
     document = F.struct(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_hash")).alias("document")
     spans = repeated_spans(documents.select(document, F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("body")), length)
-    cut = F.arrow_udf(_cut_out, "kept binary, n_removed long, n_spans long")
     rows = documents.select(F.struct("*").alias("row"), document).join(spans, "document", "left")
-    return rows.select("row", cut(F.coalesce(F.col("row")[text_column].cast("binary"), F.lit(b"")), F.col("spans")).alias("repeats"))
+    return rows.select("row", F.arrow_udf(cut, result)(F.coalesce(F.col("row")[text_column].cast("binary"), F.lit(b"")), F.col("spans")).alias("repeats"))
 
 
 def remove_repeats(documents: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -216,11 +223,11 @@ def remove_repeats(documents: DataFrame, length: int = 400, id_column: str = "do
     each other; null ids are fine. A column named ``repeats`` is replaced.
     """
     others = [F.col("row")[c].alias(c) for c in documents.columns if c != "repeats"]
-    return _cut_rows(documents, length, id_column, text_column).select(*others, "repeats")
+    result = "kept binary, n_removed long, n_spans long"
+    return _cut_rows(documents, length, id_column, text_column, _cut_out, result).select(*others, "repeats")
 
 
 def without_repeats(documents: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``documents`` with repeated passages cut out of the text; characters cut in half go as well."""
-    whole = F.arrow_udf(lambda kept: pa.array([k.as_py().decode(errors="ignore") for k in kept], pa.string()), "string")
-    return _cut_rows(documents, length, id_column, text_column).select(
-        *((whole("repeats.kept") if c == text_column else F.col("row")[c]).alias(c) for c in documents.columns))
+    return _cut_rows(documents, length, id_column, text_column, _kept_text, "string").select(
+        *((F.col("repeats") if c == text_column else F.col("row")[c]).alias(c) for c in documents.columns))
