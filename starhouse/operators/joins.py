@@ -23,9 +23,13 @@ def heavy_keys(df: DataFrame, key: str, target_rows: int = TARGET_ROWS) -> DataF
     At most rows / target_rows keys qualify. Twice the salts that equal groups
     would need leave room for an uneven hash.
     """
-    return (df.groupBy(F.col(key).alias("_heavy")).agg(F.count(F.lit(1)).alias("_rows"))
-            .where(F.col("_rows") > target_rows)
-            .select("_heavy", F.ceil(2 * F.col("_rows") / target_rows).cast("int").alias("_salts")))
+    return with_salts(df.groupBy(F.col(key).alias("_heavy")).agg(F.count(F.lit(1)).alias("_rows")), target_rows)
+
+
+def with_salts(counted: DataFrame, target_rows: int = TARGET_ROWS) -> DataFrame:
+    """:func:`heavy_keys` from rows already counted per key, in the columns _heavy and _rows."""
+    return counted.where(F.col("_rows") > target_rows).select(
+        "_heavy", F.ceil(2 * F.col("_rows") / target_rows).cast("int").alias("_salts"))
 
 
 def salted(df: DataFrame, key: str, heavy: DataFrame, spread_by: list[str] | None = None) -> DataFrame:

@@ -61,5 +61,5 @@ def kept_folder(spark: SparkSession, source: str, kind: str) -> str:
 def staged(df: DataFrame, kind: str) -> DataFrame:
     """``df`` written once to the shared folder and read back: cuts lineage and survives lost executors."""
     folder = new_folder(df.sparkSession, kind)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
