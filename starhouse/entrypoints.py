@@ -12,9 +12,15 @@ import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-
-from starhouse.plans import analytics, explore, inventory, products, quality, ranking, reports
-from starhouse.plans.incremental import update_silver_sales
+from pyspark.sql import functions as F
+
+from starhouse.plans import analytics, explore, inventory, orders, products, quality, ranking, reports
+from starhouse.plans.cube import sales_cube as cube
+from starhouse.plans.customers import lines_of_known_customers, score_repurchase, train_repurchase
+from starhouse.plans.customers import purchase_sequences as frequent_sequences
+from starhouse.plans.history import load_customer_history
+from starhouse.plans.history import month_close_restatement as restated_months
+from starhouse.plans.incremental import update_monthly_sales, update_silver_sales
 from starhouse.plans.loads import (
     audit_frame,
     bronze_tables,
@@ -27,12 +33,13 @@ from starhouse.plans.loads import (
 )
 from starhouse.plans.model import model_for
 from starhouse.plans.quarantine import load_sound_sales
+from starhouse.plans.reach import daily_reach, rolling_reach
 from starhouse.plans.silver import DEFAULT_AS_OF, DEFAULT_LOADED_AT
 from starhouse.schemas import schema
 from starhouse.session import kept_folder, warehouse_folder
 from starhouse.sources.readers import RawSources
 from starhouse.sources.warehouse import Warehouse
-from starhouse.streaming import start_silver_sales_stream
+from starhouse.streaming import start_live_monthly_sales, start_silver_sales_stream
 
 
 def _gold(spark: SparkSession, sf_dir: str):
@@ -386,6 +393,63 @@ def incremental_silver_sales(spark: SparkSession, sf_dir: str, loaded_at: dateti
     return update_silver_sales(spark.read.parquet(landing), kept_folder(spark, landing, "sales-by-file"), loaded_at)
 
 
+def _landing(spark: SparkSession, sf_dir: str) -> tuple[str, DataFrame]:
+    path = f"{sf_dir.rstrip('/')}/crm_sales_landing.parquet"
+    return path, spark.read.parquet(path)
+
+
+def monthly_sales_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Correct the monthly totals kept for ``sf_dir`` by the sales files that landed since the last call."""
+    path, landing = _landing(spark, sf_dir)
+    return update_monthly_sales(landing, kept_folder(spark, path, "monthly-sales"))
+
+
+def month_close_restatement(spark: SparkSession, sf_dir: str, close_days: int = 45) -> DataFrame:
+    return restated_months(_landing(spark, sf_dir)[1], close_days)
+
+
+def customer_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish every version of every customer, and the undated rows apart; returns the versions."""
+    return load_customer_history(_new_warehouse(spark), model_for(spark, sf_dir).bronze["crm_cust_info"])
+
+
+# Orders and customers over time
+def open_orders_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return orders.open_orders_by_day(model_for(spark, sf_dir).silver.sales)
+
+
+def order_value_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return orders.order_value_quantiles(model_for(spark, sf_dir).silver.sales)
+
+
+def sales_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
+    g = _gold(spark, sf_dir)
+    return cube(g.fact_sales, g.dim_customers, g.dim_products)
+
+
+def purchase_sequences(spark: SparkSession, sf_dir: str, min_share: int = 20) -> DataFrame:
+    silver = model_for(spark, sf_dir).silver
+    return frequent_sequences(silver.sales, silver.customers, silver.products, min_share)
+
+
+def customer_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store daily summaries of who ordered as ``gold.customer_reach_days``; returns rolling counts from them."""
+    silver = model_for(spark, sf_dir).silver
+    lines = lines_of_known_customers(silver.sales, silver.customers)
+    warehouse = _new_warehouse(spark)
+    warehouse.refresh_table(daily_reach(lines, "sls_order_dt", "sls_cust_id"), "gold", "customer_reach_days")
+    span = lines.agg(F.min("sls_order_dt").alias("first"), F.max("sls_order_dt").alias("last")).where("first IS NOT NULL")
+    return rolling_reach(warehouse.table("gold", "customer_reach_days"), span.select(F.explode(F.expr("sequence(first, last)")).alias("reach_day")))
+
+
+def repurchase_score(spark: SparkSession, sf_dir: str, cutoff: date = date(2024, 7, 1), months: int = 6) -> DataFrame:
+    """Train on orders before ``cutoff``, keep the model in the warehouse folder, and score all customers with it."""
+    silver = model_for(spark, sf_dir).silver
+    lines = lines_of_known_customers(silver.sales, silver.customers)
+    model = train_repurchase(lines, kept_folder(spark, f"{sf_dir.rstrip('/')} {cutoff} {months}", "repurchase-model"), cutoff, months)
+    return score_repurchase(lines, model, cutoff, months)
+
+
 def _refreshed(spark: SparkSession, sf_dir: str) -> Warehouse:
     """A warehouse fully loaded from ``sf_dir``; any failure raises."""
     warehouse = _new_warehouse(spark)
@@ -412,14 +476,26 @@ def silver_sales_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     is not read again.
     The table can be read by name as ``silver.sales_stream``.
     """
-    extract = RawSources(sf_dir).path("crm_sales_details")
+    extract, landing, pattern = _growing_extract(spark, sf_dir)
     folder = kept_folder(spark, extract, "stream")
     table = f"{folder}/crm_sales_details"
-    # A stream reads folders: that of the extract's parts, or the one in which a single file lies.
-    path = spark._jvm.org.apache.hadoop.fs.Path(extract)
-    single = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isFile()
-    start_silver_sales_stream(
-        spark, sf_dir if single else extract, table, f"{folder}/progress",
-        file_pattern=path.getName() if single else "*.parquet").awaitTermination()
+    start_silver_sales_stream(spark, landing, table, f"{folder}/progress", file_pattern=pattern).awaitTermination()
     Warehouse(spark, folder).publish("silver", "sales_stream", table)
     return spark.read.schema(schema("silver", "crm_sales_details")).parquet(table)
+
+
+def _growing_extract(spark: SparkSession, sf_dir: str) -> tuple[str, str, str]:
+    """The sales extract as a stream sees it: its path, the folder of its files and their names."""
+    extract = RawSources(sf_dir).path("crm_sales_details")
+    path = spark._jvm.org.apache.hadoop.fs.Path(extract)
+    single = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isFile()
+    return (extract, sf_dir, path.getName()) if single else (extract, extract, "*.parquet")
+
+
+def live_monthly_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Add what is new in the sales extract of ``sf_dir`` to its monthly totals, ``gold.live_monthly_sales``; returns them."""
+    extract, landing, pattern = _growing_extract(spark, sf_dir)
+    warehouse = Warehouse(spark, kept_folder(spark, extract, "live-months"))
+    lines = spark.readStream.schema(schema("bronze", "crm_sales_details")).option("pathGlobFilter", pattern).parquet(landing)
+    start_live_monthly_sales(lines, warehouse).awaitTermination()
+    return warehouse.table("gold", "live_monthly_sales")

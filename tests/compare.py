@@ -16,6 +16,7 @@ RAW_TABLES = [
     "erp_cust_az12",
     "erp_loc_a101",
     "erp_px_cat_g1v2",
+    "crm_sales_landing",
 ]
 
 
