@@ -16,10 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 from starhouse.plans.silver import silver_sales
 from starhouse.sources.warehouse import Warehouse
 
-TOTALS = "order_month date, total_sales bigint, total_quantity bigint, total_orders bigint, total_customers bigint"
 PARTS = "order_number string, customer_id bigint, sales bigint, quantity bigint, batch bigint, order_month date"
 
 
+def _totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("order_month").agg(
+        F.sum("sales").alias("total_sales"), F.sum("quantity").alias("total_quantity"),
+        F.count_distinct("order_number").alias("total_orders"), F.count_distinct("customer_id").alias("total_customers"))
+
+
 def start_live_monthly_sales(raw_lines: DataFrame, warehouse: Warehouse, name: str = "live_monthly_sales") -> StreamingQuery:
     """Keep ``gold.name`` current with ``raw_lines``, a stream of raw sales lines; processes what is there and stops.
 
@@ -27,7 +32,9 @@ def start_live_monthly_sales(raw_lines: DataFrame, warehouse: Warehouse, name: s
     """
     spark, parts = warehouse.spark, f"{warehouse.root}/{name}-parts"
     if not warehouse.has_table("gold", name):
-        warehouse.refresh_table(spark.createDataFrame([], TOTALS), "gold", name)
+        # Also where a session has a catalog of its own and only the folder is left from before.
+        spark.createDataFrame([], PARTS).drop("batch", "order_month").write.mode("ignore").parquet(parts)
+        warehouse.refresh_table(_totals(spark.read.schema(PARTS).parquet(parts)), "gold", name)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         silver_sales(batch).where("sls_order_dt IS NOT NULL").groupBy(
@@ -37,10 +44,7 @@ def start_live_monthly_sales(raw_lines: DataFrame, warehouse: Warehouse, name: s
         held = spark.read.schema(PARTS).parquet(parts)
         # Later batches than this one can only be left over from before a restart of the progress.
         months = [r[0] for r in held.where(F.col("batch") == batch_id).select("order_month").distinct().collect()]
-        touched = held.where((F.col("batch") <= batch_id) & F.col("order_month").isin(months))
-        new = touched.groupBy("order_month").agg(
-            F.sum("sales").alias("total_sales"), F.sum("quantity").alias("total_quantity"),
-            F.count_distinct("order_number").alias("total_orders"), F.count_distinct("customer_id").alias("total_customers"))
+        new = _totals(held.where((F.col("batch") <= batch_id) & F.col("order_month").isin(months)))
         others = warehouse.table("gold", name).where(~F.col("order_month").isin(months))
         warehouse.refresh_table(others.union(new).coalesce(1), "gold", name)
 

@@ -61,6 +61,8 @@ def test_live_totals_take_late_lines_and_restarts(spark):
 
     assert run([("o1", 1, 20240105, 5), ("o1", 1, 20240105, 5), ("o2", -1, 0, 9)]) == [(D(2024, 1, 1), 10, 2, 1, 1)]
     assert run([("o3", 2, 20240201, 4)]) == [(D(2024, 1, 1), 10, 2, 1, 1), (D(2024, 2, 1), 4, 1, 1, 1)]
+    spark.sql("DROP TABLE gold_live.live_monthly_sales")  # as in a new session with a catalog of its own
+    warehouse = Warehouse(spark, warehouse.root, warehouse.databases)
     assert run([("o1", 3, 20240131, 1), ("o4", 1, 19990101, 2)]) == [
         (D(1999, 1, 1), 2, 1, 1, 1), (D(2024, 1, 1), 11, 3, 1, 2), (D(2024, 2, 1), 4, 1, 1, 1)]
 
