@@ -1,10 +1,11 @@
 """Benchmark decontamination by a prefix-filtered set join.
 
 A benchmark item is contained in a document where a window of its words occurs
-there. Windows are sets of overlapping word shingles with known offsets. Every
-shingle of a contained window must occur, so it is enough to look for one, the
-rarest. Each place found so proposes where the window would start; bounds on
-position and length and the window's other shingles then decide.
+there. A window is a set of overlapping word shingles, all of which must occur, so
+its prefix in order of rarity is a single shingle. The documents are read twice:
+first to count how often the benchmark's shingles occur, then to look up only the
+rarest shingle of each window. Each place found so proposes where the window would
+start; if it fits into the document, its words are compared.
 """
 
 from __future__ import annotations
@@ -20,14 +21,23 @@ from starhouse.session import staged
 DOCUMENT = ["doc_id", "text_hash"]  # rows that repeat an id with another text stay apart
 
 
-def _shingles(words: str, size: int) -> Column:
-    """Hashes of all runs of ``size`` words, by position."""
-    starts = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(*(F.get(F.col(words), i + n) for n in range(size))))
+def _shingle(words: Column, start: Column, size: Column, most: int) -> Column:
+    """Hash of ``size`` words from ``start`` on; words past the end are null and leave the hash as it is."""
+    return F.xxhash64(size, *(F.get(words, start + n) for n in range(most)))
 
 
-def _shingle_text(words: str, start: Column, size: int) -> Column:
-    return F.array_join(F.slice(F.col(words), start + 1, size), " ")
+def _document_shingles(words: Column, sizes: list[int]) -> Column:
+    """For each size in turn, one hash per word: the shingle that starts there."""
+    def of_size(size: int) -> Column:
+        return F.transform(words, lambda _, i: _shingle(words, i, F.lit(size), size))
+
+    return F.concat(*map(of_size, sizes))
+
+
+def _blocks(rows: DataFrame, most: int) -> list[DataFrame]:
+    """``rows`` dealt into parts of about ``most`` rows, each small enough to broadcast."""
+    n = -(-rows.count() // most)
+    return [rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(n)) == i) for i in range(n)]
 
 
 def benchmark_windows(benchmark: DataFrame, window: int, id_column: str, text_column: str) -> DataFrame:
@@ -57,62 +67,36 @@ def contained_windows(
 ) -> DataFrame:
     """Every place in a document where a benchmark window occurs: doc_id, text_hash, start, length, item_id.
 
-    The benchmark's shingles are broadcast to the documents, at most
-    ``broadcast_shingles`` at a time; a larger benchmark is matched in blocks.
-    Null and empty texts have no words and match nothing; repeated document rows
-    give one set of places.
+    What is looked up is broadcast to the documents, about ``broadcast_shingles`` rows
+    at a time; a larger benchmark is matched in blocks. Null and empty texts have no
+    words and match nothing; repeated document rows give one set of places.
     """
     windows = staged(benchmark_windows(benchmark, window, item_column, item_text_column), "windows")
-    sizes = sorted({min(shingle, r["length"]) for r in windows.select("length").distinct().collect()})
+    size = F.least("length", F.lit(shingle))
+    sizes = sorted(r[0] for r in windows.select(size).distinct().collect())  # at most ``shingle`` rows
     texts = documents.select(
         F.col(id_column).alias("doc_id"), F.xxhash64(F.col(text_column)).alias("text_hash"),
         letter_words(F.col(text_column)).alias("words"))
-
-    places, parts = [], []
-    for size in sizes:
-        own = windows.where(F.least(F.lit(shingle), F.col("length")) == size)
-        part = own.select("item_id", "window", "length", F.posexplode_outer(_shingles("window", size)).alias("offset", "hash"))
-        part = part.withColumn("shingle", _shingle_text("window", F.col("offset"), size))
-        parts.append(part)
-        known = part.select("hash", "shingle").distinct()
-        blocks = -(-known.count() // broadcast_shingles)
-        at = texts.select(*DOCUMENT, "words", _shingles("words", size).alias("hashes"))
-        # The outer form: for the plain one Spark adds a filter that splits the text anew for each position.
-        at = at.select(*DOCUMENT, "words", F.posexplode_outer("hashes").alias("position", "hash"))
-        for block in range(blocks):
-            few = known.where(F.pmod("hash", F.lit(blocks)) == block)
-            places.append(
-                at.join(F.broadcast(few), "hash").where(_shingle_text("words", F.col("position"), size) == F.col("shingle"))
-                .select(*DOCUMENT, "position", "shingle"))
-    if not places:
-        return texts.select(*DOCUMENT, F.lit(0).alias("start"), F.lit(0).alias("length"), F.lit("").alias("item_id")).limit(0)
-    found = staged(reduce(DataFrame.union, places).distinct(), "places")
-
-    # The rarest shingle of each window, by its number of places in the documents.
-    members = reduce(DataFrame.union, [p.select("item_id", "window", "length", "offset", "shingle") for p in parts])
-    frequency = found.groupBy("shingle").agg(F.count("*").alias("frequency"))
-    by_rarity = Window.partitionBy("item_id", "window").orderBy("frequency", "shingle", "offset")
-    whole = F.min(F.coalesce("frequency", F.lit(0))).over(Window.partitionBy("item_id", "window")) > 0
-    ranked = members.join(frequency, "shingle", "left").select("*", whole.alias("possible"), F.row_number().over(by_rarity).alias("nth"))
-    ranked = staged(ranked.where("possible"), "ranked")
-    prefix = ranked.where("nth = 1").select("item_id", "window", "length", "offset", "shingle")
-    proposed = (found.join(prefix, "shingle")
-                .select(*DOCUMENT, (F.col("position") - F.col("offset")).alias("start"), "length", "item_id", "window")
-                .where("start >= 0"))
-
-    # Exact containment: the shingles that tile the window all stand at their places.
-    step = F.least(F.lit(shingle), F.col("length"))
-    tiles = ranked.where((F.col("offset") % step == 0) | (F.col("offset") == F.col("length") - step))
-    needed = tiles.groupBy("item_id", "window").agg(F.collect_list(F.struct("offset", "shingle")).alias("tiles"))
-    checks = (proposed.join(needed, ["item_id", "window"])
-              .select("*", F.size("tiles").alias("n_tiles"), F.explode("tiles").alias("tile"))
-              .select(*DOCUMENT, "start", "length", "item_id", "n_tiles", "window",
-                      (F.col("start") + F.col("tile.offset")).alias("position"), F.col("tile.shingle").alias("shingle")))
-    standing = found.select(F.struct(*DOCUMENT).alias("document"), "position", "shingle")
-    met = checks.withColumn("document", F.struct(*DOCUMENT)).join(standing, ["document", "position", "shingle"])
-    return (met.groupBy(*DOCUMENT, "start", "length", "item_id", "window")
-            .agg((F.count("*") == F.first("n_tiles")).alias("contained")).where("contained")
-            .select(*DOCUMENT, "start", "length", "item_id"))
+    nowhere = texts.select(*DOCUMENT, F.lit(0).alias("start"), F.lit(0).alias("length"), F.lit("").alias("item_id")).limit(0)
+    if not sizes:
+        return nowhere
+    # The outer form: for the plain one Spark adds a filter that splits the text anew for each position.
+    at = texts.select(*DOCUMENT, "words", F.posexplode_outer(_document_shingles(F.col("words"), sizes)).alias("position", "hash"))
+
+    members = windows.select("item_id", "window", F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.col("length") - size), lambda i: _shingle(F.col("window"), i, size, shingle))).alias("offset", "hash"))
+    counts = [at.join(F.broadcast(few), "hash").groupBy("hash").agg(F.count("*").alias("frequency"))
+              for few in _blocks(staged(members.select("hash").distinct(), "shingles"), broadcast_shingles)]
+    rarest = F.min(F.struct(F.coalesce("frequency", F.lit(0)).alias("frequency"), "hash", "offset"))
+    prefixes = (members.join(reduce(DataFrame.union, counts), "hash", "left").groupBy("item_id", "window").agg(rarest.alias("rarest"))
+                .where("rarest.frequency > 0").select("item_id", "window", "rarest.offset", "rarest.hash"))
+
+    start = F.col("position") % F.size("words") - F.col("offset")
+    same = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window")
+    places = [at.join(F.broadcast(few), "hash").where((start >= 0) & same)
+              .select(*DOCUMENT, start.alias("start"), F.size("window").alias("length"), "item_id")
+              for few in _blocks(staged(prefixes, "prefixes"), broadcast_shingles)]
+    return staged(reduce(DataFrame.union, places).distinct(), "places") if places else nowhere
 
 
 def hits_by_document(places: DataFrame) -> DataFrame:
