@@ -27,16 +27,16 @@ def _shingle(words: Column, start: Column, size: Column, most: int) -> Column:
 
 
 def _document_shingles(words: Column, sizes: list[int]) -> Column:
-    """For each size in turn, one hash per word: the shingle that starts there."""
+    """A null that stands for the document, then for each size in turn one hash per word: the shingle that starts there."""
     def of_size(size: int) -> Column:
         return F.transform(words, lambda _, i: _shingle(words, i, F.lit(size), size))
 
-    return F.concat(*map(of_size, sizes))
+    return F.concat(F.array(F.lit(None).cast("long")), *map(of_size, sizes))
 
 
 def _blocks(rows: DataFrame, most: int) -> list[DataFrame]:
-    """``rows`` dealt into parts of about ``most`` rows, each small enough to broadcast."""
-    n = -(-rows.count() // most)
+    """``rows`` dealt into parts of about ``most`` rows, each small enough to broadcast; at least one part."""
+    n = max(1, -(-rows.count() // most))
     return [rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(n)) == i) for i in range(n)]
 
 
@@ -54,7 +54,7 @@ def benchmark_windows(benchmark: DataFrame, window: int, id_column: str, text_co
             .withColumn("length", F.size("window")))
 
 
-def contained_windows(
+def _read_documents(
     documents: DataFrame,
     benchmark: DataFrame,
     window: int = 10,
@@ -65,23 +65,16 @@ def contained_windows(
     item_column: str = "item_id",
     item_text_column: str = "text",
 ) -> DataFrame:
-    """Every place in a document where a benchmark window occurs: doc_id, text_hash, start, length, item_id.
-
-    What is looked up is broadcast to the documents, about ``broadcast_shingles`` rows
-    at a time; a larger benchmark is matched in blocks. Null and empty texts have no
-    words and match nothing; repeated document rows give one set of places.
-    """
+    """doc_id, text_hash, n_words, start, length, item_id: one row per document row without a start, and one per place."""
     windows = staged(benchmark_windows(benchmark, window, item_column, item_text_column), "windows")
     size = F.least("length", F.lit(shingle))
     sizes = sorted(r[0] for r in windows.select(size).distinct().collect())  # at most ``shingle`` rows
     texts = documents.select(
         F.col(id_column).alias("doc_id"), F.xxhash64(F.col(text_column)).alias("text_hash"),
         letter_words(F.col(text_column)).alias("words"))
-    nowhere = texts.select(*DOCUMENT, F.lit(0).alias("start"), F.lit(0).alias("length"), F.lit("").alias("item_id")).limit(0)
-    if not sizes:
-        return nowhere
-    # The outer form: for the plain one Spark adds a filter that splits the text anew for each position.
-    at = texts.select(*DOCUMENT, "words", F.posexplode_outer(_document_shingles(F.col("words"), sizes)).alias("position", "hash"))
+    # Hashes are made in a step of their own, so that the next one is compiled and copies no words.
+    at = (texts.select(*DOCUMENT, "words", _document_shingles(F.col("words"), sizes).alias("hashes"))
+          .select(*DOCUMENT, "words", F.posexplode_outer("hashes").alias("position", "hash")))
 
     members = windows.select("item_id", "window", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.col("length") - size), lambda i: _shingle(F.col("window"), i, size, shingle))).alias("offset", "hash"))
@@ -91,12 +84,32 @@ def contained_windows(
     prefixes = (members.join(reduce(DataFrame.union, counts), "hash", "left").groupBy("item_id", "window").agg(rarest.alias("rarest"))
                 .where("rarest.frequency > 0").select("item_id", "window", "rarest.offset", "rarest.hash"))
 
-    start = F.col("position") % F.size("words") - F.col("offset")
-    same = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window")
-    places = [at.join(F.broadcast(few), "hash").where((start >= 0) & same)
-              .select(*DOCUMENT, start.alias("start"), F.size("window").alias("length"), "item_id")
-              for few in _blocks(staged(prefixes, "prefixes"), broadcast_shingles)]
-    return staged(reduce(DataFrame.union, places).distinct(), "places") if places else nowhere
+    start = F.try_mod(F.col("position") - 1, F.size("words")) - F.col("offset")
+    same = (start >= 0) & (F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window"))
+    found = []
+    for few in _blocks(staged(prefixes, "prefixes"), broadcast_shingles):
+        # The first block also keeps the row that stands for the document.
+        looked_up = at.join(F.broadcast(few), "hash", "inner" if found else "left").where(F.col("hash").isNull() | same)
+        found.append(looked_up.select(*DOCUMENT, F.size("words").alias("n_words"), start.alias("start"),
+                                      F.size("window").alias("length"), "item_id"))
+    return staged(reduce(DataFrame.union, found), "places")
+
+
+def contained_windows(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """Every place in a document where a benchmark window occurs: doc_id, text_hash, start, length, item_id.
+
+    Options, with their defaults: ``window`` (10) words, compared where the rarest of its
+    shingles of ``shingle`` (5) words occurs; ``id_column``, ``text_column``, ``item_column``
+    and ``item_text_column``. What is looked up is broadcast to the documents, about
+    ``broadcast_shingles`` (500,000) rows at a time; a larger benchmark is matched in blocks.
+    Null and empty texts have no words and match nothing; repeated document rows
+    give one set of places.
+    """
+    return _places(_read_documents(documents, benchmark, **options))
+
+
+def _places(found: DataFrame) -> DataFrame:
+    return found.where("start is not null").select(*DOCUMENT, "start", "length", "item_id").distinct()
 
 
 def hits_by_document(places: DataFrame) -> DataFrame:
@@ -110,12 +123,9 @@ def hits_by_document(places: DataFrame) -> DataFrame:
 
 def with_contamination(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """One row per document row: doc_id, n_words, n_hit, items (sorted ids) and contaminated."""
-    hits = hits_by_document(contained_windows(documents, benchmark, **options))
-    rows = documents.select(
-        F.struct(F.col(options.get("id_column", "doc_id")).alias("doc_id"),
-                 F.xxhash64(options.get("text_column", "text")).alias("text_hash")).alias("document"),
-        F.size(letter_words(F.col(options.get("text_column", "text")))).cast("long").alias("n_words"))
-    hits = hits.select(F.struct(*DOCUMENT).alias("document"), "n_hit", "items")
+    found = _read_documents(documents, benchmark, **options)
+    rows = found.where("start is null").select(F.struct(*DOCUMENT).alias("document"), F.col("n_words").cast("long"))
+    hits = hits_by_document(_places(found)).select(F.struct(*DOCUMENT).alias("document"), "n_hit", "items")
     return rows.join(hits, "document", "left").select(
         "document.doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.col("n_hit").isNotNull().alias("contaminated"))
