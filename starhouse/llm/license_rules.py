@@ -278,6 +278,8 @@ CONTEXTS = (
     (0.9, "(licensed|released|distributed|published|available|provided) under (the )?((terms|conditions) of )?(the )?(gnu )?$"),
 )
 CONTEXT_LENGTH = 80
+# A text is searched in parts of so many words, each with the words around it that a pattern and its context may need.
+PART_WORDS, AROUND_WORDS = 1000, 100
 # Phrases whose every place counts, whatever else covers it.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -330,6 +332,33 @@ def _certainty(text: Column, detection: Column) -> Column:
     return F.greatest(detection["certainty"], *(F.when(before.rlike(f"(?<![^ ]){words}"), certainty) for certainty, words in CONTEXTS))
 
 
+def _parts(words: Column, keywords: Column) -> Column:
+    """The text in parts: the words that are its own, and the number, keywords and text of those it shows."""
+    def part(start: Column) -> Column:
+        first = F.greatest(start - AROUND_WORDS, F.lit(0))
+        shown = F.slice(words, first + 1, start - first + PART_WORDS + AROUND_WORDS)
+        return F.struct(start.alias("start"), first.alias("first"), F.array_intersect(keywords, shown).alias("present"),
+                        F.array_join(shown, " ").alias("text"))
+
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(PART_WORDS)), part)
+
+
+def _found_in(part: Column) -> Column:
+    """Places of the plain phrases, and the standing detections, that start in the part's own words."""
+    def n_words_before(length: Column, start: Column | int = 0) -> Column:
+        return F.length(F.regexp_replace(F.substring(part["text"], F.lit(start) + 1, length), "[^ ]", "")).cast("long")
+
+    def own(found: Column) -> Column:
+        return F.filter(found, lambda d: (d["word"] >= part["start"]) & (d["word"] < part["start"] + PART_WORDS))
+
+    phrases = F.transform(F.filter(part["all"], lambda d: d["phrase"]), lambda d: F.struct(
+        (part["first"] + n_words_before(d["start"])).alias("word"), d["label"].alias("label")))
+    standing = F.transform(_standing(part["all"]), lambda d: F.struct(
+        (part["first"] + n_words_before(d["start"])).alias("word"), (n_words_before(d["size"], d["start"]) + 1).alias("n_words"),
+        d["label"].alias("label"), d["rank"].alias("rank"), _certainty(part["text"], d).alias("certainty")))
+    return F.struct(own(phrases).alias("phrases"), own(standing).alias("standing"))
+
+
 def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document row: its words, the places of the plain phrases, and the licenses found.
 
@@ -339,28 +368,23 @@ def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
     them, 0 without any. ``detections`` holds every rule match that was not suppressed:
     the number of its first word, how many words it has, its label, rank (lower is
     better) and certainty. Null and empty texts have no words; repeated rows repeat.
+    Texts are searched part by part, so the time grows with their length and no faster.
     """
     rules = signature_rules()
     keywords = F.lit(sorted({r["keyword"] for r in rules}))
+
+    def detected(part: Column) -> Column:
+        tried = F.filter(F.from_json(F.lit(json.dumps(rules)), RULE_TYPE), lambda rule: F.array_contains(part["present"], rule["keyword"]))
+        return F.struct(part["start"].alias("start"), part["first"].alias("first"), part["text"].alias("text"),
+                        F.flatten(F.transform(tried, lambda rule: _detections(part["text"], rule))).alias("all"))
+
     texts = documents.select(F.col(id_column).alias("doc_id"), letter_words(F.col(text_column)).alias("words"))
-    gated = texts.select("doc_id", F.size("words").cast("long").alias("n_words"),
-                         F.array_intersect(keywords, "words").alias("present"), "words")
-    tried = F.filter(F.from_json(F.lit(json.dumps(rules)), RULE_TYPE),
-                     lambda rule: F.array_contains(F.col("present"), rule["keyword"]))
-    searched = gated.select("doc_id", "n_words", "present", F.when(F.size("present") > 0, F.array_join("words", " ")).alias("joined"))
-    detected = searched.select(
-        "doc_id", "n_words", "joined",
-        F.when(F.size("present") > 0, F.flatten(F.transform(tried, lambda rule: _detections(F.col("joined"), rule)))).alias("all"))
-    def spaces(length: Column, start: Column = F.lit(0)) -> Column:
-        return F.length(F.regexp_replace(F.substring(F.col("joined"), start + 1, length), "[^ ]", "")).cast("long")
-
-    phrases = F.transform(F.filter("all", lambda d: d["phrase"]), lambda d: F.struct(
-        spaces(d["start"]).alias("word"), d["label"].alias("label")))
-    standing = F.transform(_standing(F.col("all")), lambda d: F.struct(
-        spaces(d["start"]).alias("word"), (spaces(d["size"], d["start"]) + 1).alias("n_words"), d["label"].alias("label"),
-        d["rank"].alias("rank"), _certainty(F.col("joined"), d).alias("certainty")))
-    results = detected.select("doc_id", "n_words", phrases.alias("phrases"),
-                              F.coalesce(F.array_sort(F.array_distinct(standing)), F.array()).alias("standing"))
+    parts = texts.select("doc_id", F.size("words").cast("long").alias("n_words"), _parts(F.col("words"), keywords).alias("parts"))
+    searched = parts.select("doc_id", "n_words", F.transform(
+        F.filter("parts", lambda part: F.size(part["present"]) > 0), detected).alias("parts"))
+    found = searched.select("doc_id", "n_words", F.transform("parts", _found_in).alias("found"))
+    results = found.select("doc_id", "n_words", F.flatten("found.phrases").alias("phrases"),
+                           F.array_sort(F.array_distinct(F.flatten("found.standing"))).alias("standing"))
     words, base = F.transform("phrases", lambda p: p["word"]), F.transform("phrases", lambda p: p["label"])
     named = F.concat(base, F.transform("standing", lambda d: d["label"]))
 
@@ -368,7 +392,7 @@ def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
         return F.coalesce(F.array_join(F.array_sort(F.array_distinct(labels)), ","), F.lit(""))
 
     return results.select(
-        "doc_id", "n_words", F.greatest(F.size("phrases"), F.lit(0)).cast("long").alias("n_base"),
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
         F.array_min(words).alias("first_word"), F.array_max(words).alias("last_word"),
         joined(base).alias("base_labels"), joined(named).alias("labels"),
         F.coalesce(F.array_max(F.transform("standing", lambda d: d["certainty"])), F.lit(0.0)).alias("score"),

@@ -70,6 +70,27 @@ def test_license_places_and_suppression(spark):
     assert len(signature_rules()) > 200 and scan_licenses(rows.limit(0)).count() == 0
 
 
+def test_licenses_are_found_wherever_they_stand_in_long_texts(spark):
+    # Made up: phrases at and around the places where long texts are parted, and a text full of them.
+    phrases = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+    texts = []
+    for at in (0, 899, 900, 998, 999, 1000, 1001, 1099, 1100, 1998, 1999, 2500):
+        own = ["word"] * at + "GNU General Public License version 2".split() + ["word"] * 700 + ["MIT", "License"]
+        texts.append(" ".join(own))
+    texts += ["MIT License, apache license; " * 2000, "license " * 3000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for row in scan_licenses(rows).collect():
+        own = words(texts[row.doc_id])
+        places = [(i, label) for phrase, label in phrases.items() for i in range(len(own))
+                  if own[i:i + len(phrase.split())] == phrase.split()]
+        starts = [i for i, _ in places]
+        assert tuple(row)[1:6] == (len(own), len(places), min(starts, default=None), max(starts, default=None),
+                                   ",".join(sorted({label for _, label in places})))
+        if row.doc_id < 12:
+            at = own.index("gnu")
+            assert [(d.word, d.n_words, d.label) for d in row.detections] == [(at, 6, "gpl-2.0"), (at + 706, 2, "mit")]
+
+
 def test_licenses_of_real_tags_and_texts(spark):
     cases = {
         "SPDX-License-Identifier: MIT": "mit", "// SPDX-License-Identifier: Apache-2.0": "apache-2.0", "Apache-2.0": "apache-2.0",
