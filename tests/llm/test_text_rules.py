@@ -6,6 +6,7 @@ import base64
 import random
 import re
 import string
+from collections import Counter
 
 import zstandard
 from pyspark.sql import functions as F
@@ -41,6 +42,25 @@ def test_compression_bands_reject_extremes_and_keep_prose(spark, documents, text
     assert tuple(row[1])[:6] == (3, 3, 0, 1, 0, True)
 
 
+def test_word_statistics_equal_brute_force(spark, odd_documents):
+    more = spark.createDataFrame([(100, "a b c d e\r\na b c d e\n\n \n#$ %&\n#$ %&\u00a0x"), (101, "\u2003 \x0b\x1cq"), (102, "w " * 9)],
+                                 "doc_id long, text string")
+    rows = odd_documents.select("doc_id", "text").union(more)
+    expected = []
+    for doc_id, text in rows.collect():
+        own = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        windows = [tuple(own[i:i + 5]) for i in range(len(own) - 4)]
+        counts = Counter(windows)
+        repeated = {i + n for i, window in enumerate(windows) if counts[window] > 1 for n in range(5)}
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        expected.append((doc_id, len(own), sum(map(len, own)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)),
+                         len(repeated), len(own) < 10 or 100 * len(repeated) > 20 * len(own)))
+    got = rows.select("doc_id", quality_signals(F.col("text")).alias("q")).select("doc_id", "q.*").collect()
+    assert sorted(repr(tuple(r)[:7]) for r in got) == sorted(map(repr, expected))
+    assert not any(r.kept for r in got if r.base_failed)
+    assert keep_good_text(odd_documents.limit(0)).count() == 0
+
+
 def test_encoded_passages_are_found_wherever_they_stand(texts):
     compressor = zstandard.ZstdCompressor(level=1)
     prose = texts[47].encode().decode("ascii", "ignore")
@@ -150,3 +170,22 @@ def test_preferences_share_the_longest_prefix(spark):
     assert [tuple(t) for t in got[7].rejected] == [("assistant: \n", True)]
     assert (got[8].prompt, [tuple(t) for t in got[8].chosen], got[8].rejected) == ("", [("user: x\n", False)], [])
     assert format_preferences(rows.limit(0)).count() == 0
+
+
+def test_preferences_equal_brute_force(spark):
+    # Made-up chat turns of few texts, so that sides often share some.
+    rnd = random.Random(4)
+    pairs = {conv: {side: [(n, rnd.choice(["user", "assistant"]), rnd.choice(["a", "a", "a", None, ""])) for n in range(rnd.randint(0, 5))]
+                    for side in ("chosen", "rejected")} for conv in range(60)}
+    rows = [(conv, side, *turn) for conv, sides in pairs.items() for side, turns in sides.items() for turn in turns]
+    rnd.shuffle(rows)
+    found = format_preferences(spark.createDataFrame(rows, "conv_id long, side string, turn int, role string, text string"), "{role}: {text}|")
+    got = {r.conv_id: (r.prompt, [tuple(t) for t in r.chosen], [tuple(t) for t in r.rejected]) for r in found.collect()}
+    expected = {}
+    for conv, sides in pairs.items():
+        chosen, rejected = sides["chosen"], sides["rejected"]
+        shared = next((i for i, (a, b) in enumerate(zip(chosen, rejected)) if a != b), min(len(chosen), len(rejected)))
+        written = {side: [(f"{role}: {text or ''}|", role == "assistant") for _, role, text in turns] for side, turns in sides.items()}
+        if chosen or rejected:
+            expected[conv] = ("".join(text for text, _ in written["chosen"][:shared]), written["chosen"][shared:], written["rejected"][shared:])
+    assert got == expected

@@ -84,6 +84,7 @@ def test_token_counts_equal_the_library(documents, ids, tokenizer_path):
     counted = with_token_count(documents, tokenizer_path, count_column="shard")
     assert counted.columns == documents.columns
     assert {r.doc_id: r.shard for r in counted.collect()} == {i: len(t) for i, t in ids.items()}
+    assert with_token_count(documents.limit(0), tokenizer_path).count() == 0
 
 
 def test_shards_are_contiguous_balanced_and_gapless(odd_documents):
@@ -99,3 +100,15 @@ def test_shards_are_contiguous_balanced_and_gapless(odd_documents):
         total, largest = sum(r.size or 0 for r in rows), max(r.size or 0 for r in rows)
         assert abs(sum(r.size or 0 for r in own) - total / 4) <= largest
     assert assign_shards(odd_documents.limit(0), size, ["doc_id"], 4).count() == 0
+
+
+def test_shards_equal_running_totals(documents, texts):
+    sizes = {i: len((t or "").encode()) + 1 for i, t in sorted(texts.items())}
+    expected, before, slots = {}, 0, [0] * 8
+    for doc_id, size in sizes.items():
+        shard = (2 * before + size) * 8 // (2 * sum(sizes.values()))
+        expected[doc_id] = (shard, slots[shard])
+        slots[shard] += 1
+        before += size
+    size = F.octet_length(F.coalesce("text", F.lit(""))) + 1
+    assert {r.doc_id: (r.shard, r.slot) for r in assign_shards(documents, size, ["doc_id"], 8).collect()} == expected
