@@ -175,7 +175,9 @@ def repeated_spans(texts: DataFrame, length: int, cut_before: int = 0) -> DataFr
     found.append(fitting.repartition("key").sortWithinPartitions("key").mapInArrow(_shard(length), "digest string, low long, high long"))
     found.append(distinct.where("n > 1").select(
         "digest", F.lit(0).cast("long").alias("low"), (F.length("text") - length + 1).cast("long").alias("high")))
-    runs = reduce(DataFrame.union, found).groupBy(F.col("digest").alias("same")).agg(F.collect_set(F.struct("low", "high")).alias("found"))
+    # Written once: the join below reads it in several branches.
+    runs = staged(reduce(DataFrame.union, found).groupBy(F.col("digest").alias("same"))
+                  .agg(F.collect_set(F.struct("low", "high")).alias("found")), "runs")
     return (skew_safe_join(cut.select("document", "start", "digest"), runs, "digest", "same", "inner", HOT_ROWS, spread_by=["document", "start"])
             .select("document", F.transform("found", lambda f: F.struct(
                 (F.col("start") + f["low"]).alias("start"), (F.col("start") + f["high"] + length - 1).alias("stop"))).alias("spans"))
