@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.dates import date_literal, int_date_in_range
 from starhouse.functions.ordering import asc_last
 from starhouse.functions.text import strip_spaces
-from starhouse.operators.joins import skew_safe_join
+from starhouse.operators.joins import lookup_join
 
 
 def repeated_keys(df: DataFrame, key: str, null_is_violation: bool = False) -> DataFrame:
@@ -70,14 +70,14 @@ def orphans(fact: DataFrame, dims: Mapping[str, DataFrame], spread_by: list[str]
 
     Each dimension must be unique on its key. Both joins spread heavy keys,
     including the NULL key that all unmatched lines share; ``spread_by`` names
-    the fact columns hashed into the salt (see :func:`skew_safe_join`).
+    the fact columns hashed into the salt (see :func:`lookup_join`).
     """
     marked = fact
     flags = []
     for i, (key, dim) in enumerate(dims.items()):
         flag = f"_found_{i}"
         keys = dim.select(F.col(key).alias(f"_dim_key_{i}"), F.lit(True).alias(flag))
-        marked = skew_safe_join(
+        marked = lookup_join(
             marked, keys, key, f"_dim_key_{i}", "left", spread_by=spread_by
         ).drop(f"_dim_key_{i}")
         flags.append(flag)

@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.operators.joins import heavy_keys, skew_safe_join
+from starhouse.operators.joins import lookup_join
 from starhouse.session import staged
 
 COLUMNS = ["country", "category", "order_year"]
@@ -33,9 +33,9 @@ def sales_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> Da
     spread_by = ["order_number", "product_key"]
     countries = customers.select(F.col("customer_key").alias("_customer"), "country")
     categories = products.select(F.col("product_key").alias("_product"), "category")
-    located = skew_safe_join(fact, countries, "customer_key", "_customer", "left", spread_by=spread_by)
+    located = lookup_join(fact, countries, "customer_key", "_customer", "left", spread_by=spread_by)
     lines = staged(
-        skew_safe_join(located, categories, "product_key", "_product", "left", spread_by=spread_by, heavy=heavy_keys(fact, "product_key"))
+        lookup_join(located, categories, "product_key", "_product", "left", spread_by=spread_by, counted_on=fact)
         .select(F.struct("country", "category", F.year("order_date").alias("order_year")).alias("place"), "order_number", "customer_key", "sales_amount"),
         "cube-lines")
 

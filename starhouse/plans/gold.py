@@ -3,7 +3,8 @@
 Dimensions are numbered with distributed dense surrogate keys. The fact swaps
 business keys for surrogate keys with two left joins; both join keys are
 skewed in real sales data (one reseller account, a few best sellers), so the
-joins spread heavy keys over several tasks.
+lines stay where they are while the dimensions' keys fit in every executor, and
+heavy keys are spread over several tasks beyond that.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.operators.joins import heavy_keys, skew_safe_join
+from starhouse.operators.joins import lookup_join
 from starhouse.operators.keys import prefer_source, surrogate_key
 from starhouse.schemas import column_names
 
@@ -91,9 +92,8 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     cust = customers.select(F.col("customer_id").alias("_customer_id"), "customer_key")
     # The salt hashes the order number and product, which vary within any heavy key.
     spread_by = ["sls_ord_num", "sls_prd_key"]
-    with_product = skew_safe_join(sales, prod, "sls_prd_key", "_product_number", "left", spread_by=spread_by)
-    with_both = skew_safe_join(with_product, cust, "sls_cust_id", "_customer_id", "left", spread_by=spread_by,
-                               heavy=heavy_keys(sales, "sls_cust_id"))
+    with_product = lookup_join(sales, prod, "sls_prd_key", "_product_number", "left", spread_by=spread_by)
+    with_both = lookup_join(with_product, cust, "sls_cust_id", "_customer_id", "left", spread_by=spread_by, counted_on=sales)
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

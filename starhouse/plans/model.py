@@ -68,7 +68,7 @@ class SalesModel:
         with self._lock:
             if name not in self._tables:
                 path = new_folder(self.spark, name)
-                build().write.parquet(path)
+                build().write.option("compression", "zstd").parquet(path)
                 self._tables[name] = self.spark.read.parquet(path)
             return self._tables[name]
 

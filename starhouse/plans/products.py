@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.numeric import ratio
-from starhouse.operators.joins import skew_safe_join
+from starhouse.operators.joins import lookup_join
 from starhouse.session import staged
 
 
@@ -58,8 +58,8 @@ def bought_together(sales: DataFrame, products: DataFrame, n: int = 5) -> DataFr
     """
     known = products.select(F.col("prd_key").alias("_known")).distinct()
     items = staged(
-        skew_safe_join(sales.select("sls_ord_num", "sls_prd_key"), known, "sls_prd_key", "_known", "inner",
-                       spread_by=["sls_ord_num"])
+        lookup_join(sales.select("sls_ord_num", "sls_prd_key"), known, "sls_prd_key", "_known", "inner",
+                    spread_by=["sls_ord_num"])
         .select(F.col("sls_ord_num").alias("order_number"), F.col("sls_prd_key").alias("product_number"))
         .distinct(),
         "order-items")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.dates import parse_int_date
 from starhouse.operators.cleanse import repaired_amounts
-from starhouse.operators.joins import heavy_keys, skew_safe_join
+from starhouse.operators.joins import lookup_join
 from starhouse.plans.silver import DEFAULT_LOADED_AT, silver_sales
 from starhouse.schemas import column_names
 from starhouse.session import staged
@@ -27,9 +27,8 @@ def with_broken_rules(raw: DataFrame, products: DataFrame, customers: DataFrame)
     lines = ["sls_ord_num", "sls_prd_key", "sls_cust_id"]
     known_products = products.select(F.col("prd_key").alias("_product")).distinct()
     known_customers = customers.select(F.col("cst_id").alias("_customer")).distinct()
-    matched = skew_safe_join(raw, known_products, "sls_prd_key", "_product", "left", spread_by=lines)
-    matched = skew_safe_join(matched, known_customers, "sls_cust_id", "_customer", "left", spread_by=lines,
-                             heavy=heavy_keys(raw, "sls_cust_id"))
+    matched = lookup_join(raw, known_products, "sls_prd_key", "_product", "left", spread_by=lines)
+    matched = lookup_join(matched, known_customers, "sls_cust_id", "_customer", "left", spread_by=lines, counted_on=raw)
 
     ordered, shipped, due = (
         parse_int_date(F.col(c), guard=True, on_error="null") for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt"))

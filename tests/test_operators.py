@@ -8,7 +8,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starhouse.operators.joins import skew_safe_join
+from starhouse.operators.joins import lookup_join, skew_safe_join
 from starhouse.operators.keys import surrogate_key
 from starhouse.operators.ranking import top_n
 
@@ -59,6 +59,22 @@ def test_skew_safe_join_equals_plain_join(spark):
             assert sorted(map(tuple, plain), key=repr) == sorted(map(tuple, spread.collect()), key=repr)
 
 
+def test_lookup_join_leaves_the_long_table_in_place(spark):
+    left = spark.createDataFrame([(i % 7 or None, i) for i in range(300)], "k bigint, i bigint")
+    right = spark.createDataFrame([(1, "one"), (2, "two"), (2, "deux"), (None, "none")], "rk bigint, name string")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        for how in ("left", "inner"):
+            plain = sorted(map(tuple, left.join(right, F.col("k") == F.col("rk"), how).collect()), key=repr)
+            for rows, moved in ((4, False), (3, True)):
+                joined = lookup_join(left, right, "k", "rk", how, broadcast_rows=rows)
+                assert ("SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()) == moved
+                assert sorted(map(tuple, joined.collect()), key=repr) == plain
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
 def test_no_salted_group_exceeds_the_target(spark):
     from starhouse.operators.joins import heavy_keys, salted
 
