@@ -136,6 +136,16 @@ def test_sequences_equal_brute_force(spark):
     assert {r.sequence: (r.sequence_length, r.customers) for r in got} == expected
 
 
+def test_many_purchases_on_one_day_add_no_sequences(spark):
+    groups = [(f"p{i}", f"C{i:02}") for i in range(30)]
+    lines = [("o", product, customer, D(2024, 1, 1 + customer % 3)) for product, _ in groups for customer in range(40)]
+    lines += [("o", "p7", customer, D(2024, 2, 1)) for customer in range(1, 9)]
+    got = buying.purchase_sequences(
+        spark.createDataFrame(lines, "sls_ord_num string, sls_prd_key string, sls_cust_id long, sls_order_dt date"),
+        spark.createDataFrame([(i,) for i in range(40)], "cst_id long"), spark.createDataFrame(groups, "prd_key string, cat_id string"), 20).collect()
+    assert {r.sequence: r.customers for r in got} == {g: 40 for _, g in groups} | {f"{g} > C07": 8 for _, g in groups}
+
+
 def test_scores_do_not_see_later_lines(spark):
     rnd, cutoff = random.Random(10), D(2024, 7, 1)
     lines = []
