@@ -97,15 +97,15 @@ FEATURES = ["log_orders", "log_recent_orders", "log_days_since", "log_days_known
 
 def _orders_before(lines: DataFrame, at: Column, months: int) -> DataFrame:
     """Per customer with a line before the date ``at``: what is known then, and whether a line follows within ``months``."""
-    before, day = F.col("sls_order_dt") < at, F.col("sls_order_dt")
-
-    def distinct_orders(condition: Column) -> Column:
-        return F.count_distinct(F.when(condition, F.col("sls_ord_num")))
-
-    known = lines.where(day < F.add_months(at, months)).groupBy(F.col("sls_cust_id").alias("customer_id")).agg(
-        distinct_orders(before).alias("total_orders"), distinct_orders(before & (day >= F.add_months(at, -12))).alias("recent_orders"),
-        F.min(F.when(before, day)).alias("first_order_date"), F.max(F.when(before, day)).alias("last_order_date"),
-        F.max((~before).cast("int")).cast("boolean").alias("ordered_again")).where("last_order_date IS NOT NULL")
+    before, day, a_year_ago = F.col("sls_order_dt") < at, F.col("sls_order_dt"), F.add_months(at, -12)
+    # One row per customer and order first: distinct orders are then plain counts, and no line is repeated for them.
+    orders = lines.where(day < F.add_months(at, months)).groupBy(F.col("sls_cust_id").alias("customer_id"), "sls_ord_num").agg(
+        F.min(F.when(before, day)).alias("first"), F.max(F.when(before, day)).alias("last"), F.bool_or(~before).alias("again"))
+    numbered = F.col("sls_ord_num").isNotNull()
+    known = orders.groupBy("customer_id").agg(
+        F.count_if(numbered & F.col("last").isNotNull()).alias("total_orders"), F.count_if(numbered & (F.col("last") >= a_year_ago)).alias("recent_orders"),
+        F.min("first").alias("first_order_date"), F.max("last").alias("last_order_date"),
+        F.bool_or("again").alias("ordered_again")).where("last_order_date IS NOT NULL")
     since, since_first = F.date_diff(at, "last_order_date"), F.date_diff(at, "first_order_date")
     return known.withColumns({
         "log_orders": F.log1p("total_orders"), "log_recent_orders": F.log1p("recent_orders"), "log_days_since": F.log1p(since),

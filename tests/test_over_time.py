@@ -162,3 +162,12 @@ def test_scores_do_not_see_later_lines(spark):
     assert not any(r.ordered_again for r in again)
     assert min(r.score for r in scored if r.customer_id % 2) > 0.8
     assert buying.train_repurchase(table.limit(0), path, cutoff) is None
+
+
+def test_scoring_counts_orders_without_repeating_lines(spark):
+    cutoff = D(2024, 7, 1)
+    lines = [("a", 1, D(2023, 1, 5)), ("a", 1, D(2024, 1, 5)), ("b", 1, D(2023, 2, 1)), (None, 1, D(2024, 6, 30)), ("b", 1, cutoff),
+             ("c", 2, D(2024, 6, 1)), ("c", 2, D(2024, 6, 1)), ("d", 2, D(2025, 1, 1)), ("e", 3, cutoff)]
+    scored = buying.score_repurchase(spark.createDataFrame(lines, "sls_ord_num string, sls_cust_id long, sls_order_dt date"), None, cutoff)
+    assert {tuple(r) for r in scored.collect()} == {(1, 2, D(2024, 6, 30), 0.5, True), (2, 1, D(2024, 6, 1), 0.5, False)}
+    assert "Expand" not in scored._jdf.queryExecution().optimizedPlan().toString()
