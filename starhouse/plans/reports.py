@@ -23,54 +23,46 @@ from starhouse.schemas import column_names
 
 
 def _per_key(
-    fact: DataFrame, key: str, other_key: str, distinct_name: str, selling_price: bool = False
+    fact: DataFrame, key: str, other_key: str, distinct_name: str, selling_price: bool = False, long_keys: bool = False
 ) -> DataFrame:
     """Per ``key`` of the dated lines: distinct orders, sums, first and last order, distinct ``other_key``.
 
     Lines are reduced to one row per (key, order) and, separately, to the
     distinct (key, other_key) pairs; both shuffle partially aggregated rows
     spread over orders or pairs, so a key holding a large share of the lines
-    is split across tasks. The two results are stacked and grouped once by
+    is split across tasks. The results are stacked and grouped once by
     key, so no join is needed and the NULL key is simply one more group.
+    Sums travel with the orders, or, where keys have many lines (``long_keys``), by
+    themselves: each task then holds few of them, and nothing but its key per order.
     With ``selling_price`` the mean of sales / quantity over the lines is added.
     """
     lines = dated(fact)
     unit_price = F.try_divide(F.col("sales_amount"), F.col("quantity"))
-    per_order = lines.groupBy(key, "order_number").agg(
+    sums = [
         F.sum("sales_amount").alias("_sales"),
         F.sum("quantity").alias("_quantity"),
         F.min("order_date").alias("_first"),
         F.max("order_date").alias("_last"),
         F.sum(unit_price).alias("_price_sum"),
         F.count(unit_price).alias("_price_n"),
-    ).select(
-        key,
-        F.col("order_number").isNotNull().cast("bigint").alias("_orders"),
-        F.lit(0).cast("bigint").alias("_others"),
-        "_sales", "_quantity", "_first", "_last", "_price_sum", "_price_n",
-    )
-    pairs = lines.select(key, other_key).distinct().select(
-        key,
-        F.lit(0).cast("bigint").alias("_orders"),
-        F.col(other_key).isNotNull().cast("bigint").alias("_others"),
-        F.lit(None).cast("bigint").alias("_sales"),
-        F.lit(None).cast("bigint").alias("_quantity"),
-        F.lit(None).cast("date").alias("_first"),
-        F.lit(None).cast("date").alias("_last"),
-        F.lit(None).cast("double").alias("_price_sum"),
-        F.lit(None).cast("bigint").alias("_price_n"),
-    )
+    ]
+    if long_keys:
+        per_order = lines.select(key, "order_number").distinct().unionByName(
+            lines.groupBy(key).agg(*sums), allowMissingColumns=True)
+    else:
+        per_order = lines.groupBy(key, "order_number").agg(*sums)
+    pairs = lines.select(key, other_key).distinct()
     measures = [
-        F.sum("_orders").alias("total_orders"),
+        F.count("order_number").alias("total_orders"),
         F.sum("_sales").alias("total_sales"),
         F.sum("_quantity").alias("total_quantity"),
         F.min("_first").alias("_first_order"),
         F.max("_last").alias("_last_order"),
-        F.sum("_others").alias(distinct_name),
+        F.count(other_key).alias(distinct_name),
     ]
     if selling_price:
         measures.append((F.sum("_price_sum") / F.sum("_price_n")).alias("avg_selling_price"))
-    return per_order.unionByName(pairs).groupBy(key).agg(*measures)
+    return per_order.unionByName(pairs, allowMissingColumns=True).groupBy(key).agg(*measures)
 
 
 def age_group(age: Column) -> Column:
@@ -139,7 +131,7 @@ def product_segment(total_sales: Column) -> Column:
 
 
 def _product_rows(fact: DataFrame, prod: DataFrame, selling_price: bool = False) -> DataFrame:
-    per_key = _per_key(fact, "product_key", "customer_key", "total_customers", selling_price)
+    per_key = _per_key(fact, "product_key", "customer_key", "total_customers", selling_price, long_keys=True)
     attrs = prod.select(
         F.col("product_key").alias("_dim_key"), "product_name", "category", "subcategory", "cost"
     )

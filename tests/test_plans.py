@@ -93,3 +93,14 @@ def test_scan_prunes_columns(spark, data_dir):
     for scan in scans:
         read = scan.split("ReadSchema:")[1] if "ReadSchema:" in scan else scan
         assert "product_key" not in read and "price" not in read
+
+
+def test_product_report_holds_no_sums_per_order(spark, data_dir):
+    from starhouse.plans.model import model_for
+    from starhouse.plans.reports import report_products
+    from starhouse.plans.silver import DEFAULT_AS_OF
+
+    gold = model_for(spark, f"{data_dir}/sf0.001").gold
+    plan = report_products(gold.fact_sales, gold.dim_products, DEFAULT_AS_OF)._jdf.queryExecution().optimizedPlan().toString()
+    per_order = [line for line in plan.splitlines() if "Aggregate [" in line and "order_number" in line.split("]")[0]]
+    assert per_order and not any("sum(" in line for line in per_order)
