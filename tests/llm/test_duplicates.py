@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -103,6 +104,24 @@ def test_repeated_passages_equal_brute_force(odd_documents, shard_bytes, monkeyp
     assert sorted(repr((r[0], bytes(r[1]), r[2], r[3])) for r in rows) == sorted(map(repr, expected))
 
 
+def test_periodic_texts_take_one_row_per_passage():
+    bodies = [b"0123456789" * 50, b"x" * 60, b"no repeats at all in here", b""]
+    batch = pa.RecordBatch.from_pydict({"document": range(4), "body": bodies})
+    rows = [r for found in suffix_dedup._scan(20, 20)(iter([batch])) for r in found.to_pylist()]
+    starts = {}
+    for r in rows:
+        for at in (r["start"], *r["more"]):
+            assert bodies[r["document"]][at:at + 20] == bodies[r["document"]][r["start"]:r["start"] + 20]
+            starts.setdefault(r["document"], []).extend(range(at, at + r["stop"] - r["start"]))
+    assert {d: sorted(s) for d, s in starts.items()} == {0: list(range(481)), 1: list(range(41)), 2: list(range(6))}
+    assert sum(r["document"] == 0 for r in rows) == 10
+
+
+def test_hashes_alone_make_no_passages_equal():
+    data, at = np.frombuffer(b"abcdabcdabce", np.uint8), np.array([0, 4, 8])
+    assert suffix_dedup.equal_passages(data, at, np.array([False, True, True]), 4).tolist() == [False, True, False]
+
+
 def test_clashing_column_names_stay(spark, texts):
     rows = [(i, t, "mine", i, "x") for i, t in texts.items()]
     table = spark.createDataFrame(rows, "doc_id long, text string, repeats string, place long, document string")
